@@ -16,7 +16,7 @@ from carelake.operators.profiles import PATIENT_VIEW_COLUMNS
 from carelake.plans import jobs
 from carelake.plans.publish import exists, publish_table
 from carelake.session import run_folder, use_utc
-from carelake.sources.schemas import MESSAGE_SCHEMA
+from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA, MESSAGE_SCHEMA
 from carelake.streaming import operators as ops
 from carelake.streaming.sinks import append_files, per_batch_table, run_to_end, upsert_table
 from carelake.streaming.sources import message_stream
@@ -80,11 +80,12 @@ def stream_late_message_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_patient_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Latest message per patient: the stream keeps one row per (patient,
+    message) in its sink, and the result aggregates that table per patient."""
     out = _prepare(spark, "stream_patient_last_seen")
-    seen = ops.patient_last_seen(messages(spark, root))
-    run_to_end(upsert_table(seen, f"{out}/sink", f"{out}/_checkpoint", ["patient_id"]))
-    cols = ["patient_id", "last_event_time", "last_message_type", "last_facility", "messages"]
-    return _upserted(spark, out, cols, seen)
+    per_message = ops.latest_per_patient_message(messages(spark, root))
+    run_to_end(upsert_table(per_message, f"{out}/sink", f"{out}/_checkpoint", ["patient_id", "message_id"]))
+    return ops.patient_last_seen(_upserted(spark, out, ["patient_id", "message_id", "_last"], per_message))
 
 
 def stream_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +109,46 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     features = spark.readStream.schema(view.schema).option("maxFilesPerTrigger", 2).parquet(f"{out}/gold/patient_360")
     run_to_end(append_files(ops.risk_alert_stream(features.select(*PATIENT_VIEW_COLUMNS)), f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts")
+
+
+def ingest_landing(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Ingest JSON-lines message files from ``landing`` into the raw events table.
+
+    The checkpoint remembers consumed files, so a restart resumes after the last
+    committed batch and a file already consumed is not read again, even when it
+    is rewritten under the same name.
+    """
+    use_utc(spark)
+    stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, fmt="json", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(append_files(ops.stamp_ingestion(stream), table, checkpoint))
+    return spark.read.parquet(table)
+
+
+def ingest_with_quarantine(
+    spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = 1, bad_record_column: str = "bad_line"
+) -> DataFrame:
+    """Ingest JSON-lines files that may hold malformed lines.
+
+    Good lines go to ``out/events`` and malformed ones, with their raw text, to
+    ``out/quarantine``; each batch writes both under its batch id, so a retried
+    batch replaces its own output.  Returns both tables together.
+    """
+    use_utc(spark)
+    stream = message_stream(
+        spark, landing, MESSAGE_PAYLOAD_SCHEMA, fmt="json",
+        max_files_per_trigger=max_files_per_trigger, bad_record_column=bad_record_column,
+    )
+    split = ops.split_bad_lines(stream, bad_record_column)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.filter(F.col("bad_line").isNull()).write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
+        batch.filter(F.col("bad_line").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
+
+    query = split.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
+    run_to_end(query)
+    cols = [f.name for f in MESSAGE_PAYLOAD_SCHEMA.fields] + ["bad_line"]
+    return spark.read.parquet(f"{out}/events").select(*cols).unionByName(spark.read.parquet(f"{out}/quarantine").select(*cols))

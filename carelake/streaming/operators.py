@@ -47,14 +47,14 @@ def with_event_ts(stream: DataFrame) -> DataFrame:
 def messages_per_minute(stream: DataFrame) -> DataFrame:
     """Distinct messages per one-minute event-time window and message type.
 
-    Redeliveries carry the same payload, so dropping repeated message ids
-    before counting gives the distinct count per window and type.
+    A repeated (message id, window, type) is dropped before counting, so a
+    redelivery counts once while a message id seen in two windows or with two
+    types counts in each.
     """
     timed = with_event_ts(stream).filter(F.col("event_ts").isNotNull())
-    unique = timed.dropDuplicates(["message_id"])
-    return unique.groupBy(F.window("event_ts", "1 minute").start.alias("window_start"), "message_type").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
+    keyed = timed.withColumn("window_start", F.window("event_ts", "1 minute").start)
+    unique = keyed.dropDuplicates(["message_id", "window_start", "message_type"])
+    return unique.groupBy("window_start", "message_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def windowed_counts_with_watermark(stream: DataFrame, delay: str = "10 minutes", width: str = "1 minute") -> DataFrame:
@@ -71,13 +71,21 @@ def windowed_counts_with_watermark(stream: DataFrame, delay: str = "10 minutes",
     )
 
 
-def patient_last_seen(stream: DataFrame) -> DataFrame:
-    """Per patient: latest parsed event time with that message's type and
-    facility (ties: greatest message id) and the distinct messages seen."""
+def latest_per_patient_message(stream: DataFrame) -> DataFrame:
+    """Per (patient, message id): the latest parsed event time with that row's
+    type and facility (update mode; one state row per pair)."""
     timed = with_event_ts(stream).filter(F.col("patient_id").isNotNull() & F.col("event_ts").isNotNull())
-    unique = timed.dropDuplicates(["message_id"])
     latest = F.max(F.struct("event_ts", "message_id", "message_type", "facility")).alias("_last")
-    return unique.groupBy("patient_id").agg(latest, F.count(F.lit(1)).alias("messages")).select(
+    return timed.groupBy("patient_id", "message_id").agg(latest)
+
+
+def patient_last_seen(per_message: DataFrame) -> DataFrame:
+    """Per patient: latest event time with that message's type and facility
+    (ties: greatest message id) and the number of distinct messages, from the
+    per-message table of ``latest_per_patient_message``."""
+    return per_message.groupBy("patient_id").agg(
+        F.max("_last").alias("_last"), F.count(F.lit(1)).alias("messages")
+    ).select(
         "patient_id",
         F.col("_last.event_ts").alias("last_event_time"),
         F.col("_last.message_type").alias("last_message_type"),
