@@ -54,12 +54,18 @@ def facility_rolling_7day(encounters: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_patients(encounters: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_unique_patients(encounters: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Exact encounter count and a HyperLogLog estimate of distinct patients per
-    (date, facility); memory per group is fixed by ``rsd``, not by the data."""
+    (date, facility).
+
+    The DataSketches HLL sketch keeps an exact list of hashed values while a
+    group is small and switches to 2^lg_config_k registers when it grows, so
+    small groups are counted exactly and large ones within about 1.6% (k = 12)
+    in fixed memory.  Sketches merge, so daily sketches can be rolled up later.
+    """
     return encounters.groupBy("event_date", "facility").agg(
         F.count(F.lit(1)).alias("encounters"),
-        F.approx_count_distinct("patient_id", rsd).alias("approx_patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).alias("approx_patients"),
     )
 
 

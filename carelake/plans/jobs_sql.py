@@ -301,7 +301,6 @@ CDC_APPLY = f"WITH {MERGED} SELECT * FROM merged"
 CDC_LATEST_WINS = f"WITH {LATEST} SELECT {ENC_COLS} FROM latest"
 CDC_INCREMENTAL_PARTITIONS = CDC_APPLY
 CDC_REPLAY_IDEMPOTENT = CDC_LATEST_WINS
-COMPACT_TABLE = SILVER_ENCOUNTERS
 AMENDED_OR_CANCELLED_ENCOUNTERS = f"WITH {MERGED} SELECT * FROM merged WHERE status IN ('AMENDED', 'CANCELLED')"
 LINEAGE_TAG = f"WITH {MERGED} SELECT *, 'silver/encounters' AS _lineage_source FROM merged"
 
@@ -328,14 +327,6 @@ r AS (
   FROM encounter_changes)
 SELECT * FROM r WHERE reason IS NOT NULL"""
 
-READ_CHANGE_FEED = """SELECT op, encounter_id, patient_id, event_time, facility, encounter_type, provider_id, status, seq
-FROM encounter_changes"""
-
-READ_FEED_AS_TEXT = """SELECT nullif(encounter_id, '') AS encounter_id, nullif(patient_id, '') AS patient_id,
-  nullif(event_time, '') AS event_time, nullif(facility, '') AS facility, nullif(encounter_type, '') AS encounter_type,
-  nullif(provider_id, '') AS provider_id, nullif(status, '') AS status
-FROM encounters"""
-
 DQ_FRESHNESS = f"""WITH {MERGED}
 SELECT max(event_date) AS latest_event_date, CAST(DATE '2024-06-01' - max(event_date) AS INTEGER) AS age_days, 'OK' AS status
 FROM merged"""
@@ -471,35 +462,3 @@ SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*)
 FROM lat GROUP BY 1"""
 
 STREAM_RISK_ALERTS = HIGH_RISK_ALERTS
-
-STREAM_MALFORMED_LINES = """SELECT
-  CASE WHEN NOT suffix(message_id, '777') THEN message_id END AS message_id,
-  CASE WHEN NOT suffix(message_id, '777') THEN event_time END AS event_time,
-  CASE WHEN NOT suffix(message_id, '777') THEN patient_id END AS patient_id,
-  CASE WHEN NOT suffix(message_id, '777') THEN message_type END AS message_type,
-  CASE WHEN NOT suffix(message_id, '777') THEN facility END AS facility,
-  CASE WHEN suffix(message_id, '777') THEN '{"message_id":"' || substring(message_id, 1, 5) END AS bad_line
-FROM hl7_messages"""
-
-# Stand-in jobs: row counts of what they land and build.
-
-BRONZE_LAND_FEEDS = """SELECT 'demographics' AS feed, count(*) AS rows_landed FROM demographics
-UNION ALL SELECT 'providers', count(*) FROM providers UNION ALL SELECT 'encounters', count(*) FROM encounters
-UNION ALL SELECT 'claims', count(*) FROM claims UNION ALL SELECT 'billing', count(*) FROM billing
-UNION ALL SELECT 'labs', count(*) FROM labs"""
-
-SILVER_BUILD = f"""WITH {CLEAN}
-SELECT 'silver/encounters' AS table_name, count(*) AS rows FROM clean
-UNION ALL SELECT 'silver/demographics', count(*) FROM demographics UNION ALL SELECT 'silver/providers', count(*) FROM providers
-UNION ALL SELECT 'silver/claims', count(*) FROM claims UNION ALL SELECT 'silver/billing', count(*) FROM billing
-UNION ALL SELECT 'silver/labs', count(*) FROM labs"""
-
-LAKEHOUSE_RUN_SUMMARY = f"""WITH {MERGED}
-SELECT 'bronze/demographics' AS table_name, count(*) AS rows FROM demographics
-UNION ALL SELECT 'bronze/providers', count(*) FROM providers UNION ALL SELECT 'bronze/encounters', count(*) FROM encounters
-UNION ALL SELECT 'bronze/claims', count(*) FROM claims UNION ALL SELECT 'bronze/billing', count(*) FROM billing
-UNION ALL SELECT 'bronze/labs', count(*) FROM labs
-UNION ALL SELECT 'silver/encounters', count(*) FROM merged
-UNION ALL SELECT 'gold/encounter_daily', count(*) FROM (SELECT DISTINCT event_date, facility, encounter_type FROM merged)
-UNION ALL SELECT 'gold/patient_360', count(*) FROM demographics
-UNION ALL SELECT 'checks/slo_report', 7"""
