@@ -152,9 +152,16 @@ def op_presence(changes: DataFrame) -> DataFrame:
 def ignored_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Change rows the merge ignores, with the first applicable reason:
     ``invalid_op``, ``unknown_key`` (U or D on a key in neither the base nor any
-    insert) or ``null_status`` (U without a status)."""
-    known = base.select(KEY).unionByName(changes.filter(F.col("op") == "I").select(KEY)).distinct()
-    flagged = changes.join(known.withColumn("_known", F.lit(True)), KEY, "left")
+    insert) or ``null_status`` (U without a status).
+
+    Known keys are resolved for the feed's distinct keys only (a semi-join with
+    the base), so the per-row lookup joins a table no larger than the feed.
+    """
+    feed_keys = changes.select(KEY).distinct()
+    in_base = feed_keys.join(base.select(KEY), KEY, "left_semi")
+    inserted = changes.filter(F.col("op") == "I").select(KEY)
+    known = in_base.unionByName(inserted).distinct().withColumn("_known", F.lit(True))
+    flagged = changes.join(known, KEY, "left")
     reason = (
         F.when(~is_valid_op(), "invalid_op")
         .when(F.col("op").isin("U", "D") & F.col("_known").isNull(), "unknown_key")

@@ -1,7 +1,9 @@
 """A learned deterioration-risk model on patient-view features.
 
 Training and scoring run on Spark ML (distributed logistic regression over
-assembled, standardised features), so they scale with the patient count.
+assembled, standardised features), so they scale with the patient count.  The
+feature table is checkpointed once, so the optimiser's passes read it instead
+of recomputing the patient view on every iteration.
 Labels come from care outcomes: copies count once and a patient with
 conflicting labels counts as deteriorated.  A deterministic hash of the patient
 id holds a quarter of the labelled patients out of training, so the split does
@@ -51,10 +53,9 @@ def train_and_score(view: DataFrame, outcomes: DataFrame, reg: float = 0.01) ->
     Output: patient_id, probability of deterioration, predicted_high
     (probability >= 0.5) and held_out (labelled and held out of training).
     """
-    feats = feature_frame(view)
+    feats = feature_frame(view).checkpoint(eager=True)
     labels = outcome_labels(outcomes)
-    labelled = feats.join(labels, "patient_id")
-    train = labelled.filter(~is_held_out())
+    train = feats.join(labels, "patient_id").filter(~is_held_out()).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_raw"),

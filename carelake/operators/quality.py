@@ -209,18 +209,24 @@ def duplicate_keys(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def orphan_facts(registry: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     """Per fact feed: rows, rows without a patient, rows and distinct ids whose
-    patient id matches no registry entry exactly."""
+    patient id matches no registry entry exactly.
+
+    Facts are counted per patient id before they meet the registry, so the join
+    sees one row per id and a placeholder id holding a large share of the rows
+    costs one row, not a skewed partition.
+    """
     ids = registry.select("patient_id").distinct().withColumn("_registered", F.lit(True))
     parts = []
     for feed, df in feeds.items():
-        flagged = df.select("patient_id").join(ids, "patient_id", "left")
+        per_id = df.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_rows"))
+        flagged = per_id.join(ids, "patient_id", "left")
         orphan = F.col("patient_id").isNotNull() & F.col("_registered").isNull()
         parts.append(
             flagged.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("patient_id").isNull()).alias("null_patient_rows"),
-                F.count_if(orphan).alias("orphan_rows"),
-                F.count_distinct(F.when(orphan, F.col("patient_id"))).alias("orphan_patients"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("patient_id").isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("null_patient_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_patients"),
             ).select(F.lit(feed).alias("feed"), "*")
         )
     out = parts[0]
