@@ -24,14 +24,17 @@ from carelake.plans.publish import publish_table
 from carelake.plans.refresh import read_patient_view, refresh_patient_view, store_patient_view
 from carelake.session import run_folder, use_utc
 from carelake.sources.feeds import read_table
-from carelake.sources.schemas import SILVER_ENCOUNTER_COLUMNS
+from carelake.sources.schemas import CHANGE_FEED_SCHEMA, MESSAGE_SCHEMA, SILVER_ENCOUNTER_COLUMNS
 
 LINEAGE_SOURCE = "silver/encounters"
 
+# Tables read with a declared schema rather than the one stored in the files.
+DECLARED = {"encounter_changes": CHANGE_FEED_SCHEMA, "hl7_messages": MESSAGE_SCHEMA}
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, name)
+    return read_table(spark, root, name, DECLARED.get(name))
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:

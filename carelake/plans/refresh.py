@@ -28,7 +28,13 @@ def bucket_of(c: Column | str, buckets: int) -> Column:
 def store_patient_view(view: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """Store the patient view in ``buckets`` hash buckets of patient_id."""
     bucketed = view.withColumn(BUCKET_COL, bucket_of("patient_id", buckets))
-    return publish_table(bucketed.repartition(BUCKET_COL), target, partition_by=[BUCKET_COL])
+    return publish_table(_layout(bucketed), target, partition_by=[BUCKET_COL])
+
+
+def _layout(df: DataFrame) -> DataFrame:
+    """Balanced write layout: range-partitioned by (bucket, patient), so no task
+    holds a whole bucket and files hold sorted patient ranges."""
+    return df.repartitionByRange(BUCKET_COL, "patient_id").sortWithinPartitions(BUCKET_COL, "patient_id")
 
 
 def read_patient_view(spark: SparkSession, target: str) -> DataFrame:
@@ -68,5 +74,5 @@ def refresh_patient_view(
     fresh = patient_view(only_affected(demographics), only_affected(merged), only_affected(claims), only_affected(labs))
     new_rows = kept.unionByName(fresh).withColumn(BUCKET_COL, bucket_of("patient_id", buckets))
     return publish_partitions(
-        new_rows.repartition(BUCKET_COL), target, BUCKET_COL, [partition_dir(BUCKET_COL, b) for b in touched]
+        _layout(new_rows), target, BUCKET_COL, [partition_dir(BUCKET_COL, b) for b in touched]
     )

@@ -18,9 +18,11 @@ from carelake.sources.schemas import CHANGE_FEED_SCHEMA
 CSV_NULL_MARKER = "\u0000"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` under ``root`` (``root/name.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` under ``root`` (``root/name.parquet``),
+    with ``schema`` declared when given (no schema is taken from the files then)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_feed_text(

@@ -84,7 +84,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
             rows = kept.unionByName(batch)
         else:
             rows = batch
-        publish_partitions(rows.repartition(SINK_BUCKET), path, SINK_BUCKET, [partition_dir(SINK_BUCKET, b) for b in touched])
+        laid_out = rows.repartitionByRange(SINK_BUCKET, *keys)
+        publish_partitions(laid_out, path, SINK_BUCKET, [partition_dir(SINK_BUCKET, b) for b in touched])
     finally:
         batch.unpersist()
 

@@ -65,3 +65,25 @@ def test_bad_lines_are_set_aside(spark):
     rows = sorted(got.collect(), key=lambda r: (r.bad_line is not None, r.message_id or ""))
     assert [r.message_id for r in rows[:2]] == ["MSG0001", "MSG0002"]
     assert rows[2].message_id is None and rows[2].bad_line == '{"message_id":"MSG00'
+
+
+def test_watermark_drops_only_messages_behind_it(spark):
+    from carelake.streaming.operators import windowed_counts_with_watermark
+    from carelake.streaming.sinks import append_files
+    out = run_folder(spark, "test_stream_watermark")
+    landing = _local(f"{out}/landing")
+    on_time = [dict(_msg(i), event_time=f"2024-01-01T10:{m:02d}:00") for i, m in enumerate((0, 0, 5, 30))]
+    _write(landing, "1.json", on_time)
+    late = [dict(_msg(10), event_time="2024-01-01T10:01:00"), dict(_msg(11), event_time="2024-01-01T10:31:00"),
+            dict(_msg(12), event_time="2024-01-01T11:00:00")]
+    stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
+    counts = windowed_counts_with_watermark(stream, delay="10 minutes")
+    q = append_files(counts, f"{out}/sink", f"{out}/_ck")
+    run_to_end(q)
+    _write(landing, "2.json", late)
+    run_to_end(append_files(windowed_counts_with_watermark(
+        message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1), delay="10 minutes"),
+        f"{out}/sink", f"{out}/_ck"))
+    got = {str(r.window_start)[11:16]: r.messages for r in spark.read.parquet(f"{out}/sink").collect()}
+    assert got.get("10:00") == 2 and got.get("10:05") == 1
+    assert "10:01" not in got
