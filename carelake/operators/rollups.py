@@ -133,3 +133,22 @@ def last_encounter(encounters: DataFrame) -> DataFrame:
         F.col("_last.facility").alias("last_facility"),
         F.col("_last.encounter_type").alias("last_type"),
     )
+
+
+def daily_patient_sketches(encounters: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (facility, date): exact encounters and a mergeable HLL sketch of the
+    distinct patients.  The table is tiny (one row per facility and day) and any
+    longer period's distinct count is a union of its days' sketches."""
+    return encounters.groupBy("facility", "event_date").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.hll_sketch_agg("patient_id", lg_config_k).alias("patient_sketch"),
+    )
+
+
+def weekly_unique_patients(sketches: DataFrame) -> DataFrame:
+    """Per facility and week (starting Monday): encounters and the estimated
+    distinct patients of the week, merged from the daily sketches."""
+    return sketches.groupBy("facility", F.date_trunc("week", "event_date").cast("date").alias("week_start")).agg(
+        F.sum("encounters").cast("long").alias("encounters"),
+        F.hll_sketch_estimate(F.hll_union_agg("patient_sketch")).alias("approx_patients"),
+    )

@@ -202,6 +202,19 @@ def patient_identity_links(spark: SparkSession, root: str) -> DataFrame:
     return identity_clusters(_table(spark, root, "demographics"))
 
 
+def identity_patient_360(spark: SparkSession, root: str) -> DataFrame:
+    """The patient view per identity cluster of the registry."""
+    clusters = identity_clusters(_table(spark, root, "demographics")).checkpoint(eager=True)
+    return profiles.identity_view(clusters, merged(spark, root), _table(spark, root, "claims"), _table(spark, root, "labs"))
+
+
+def weekly_unique_patients_per_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily distinct-patient sketches per facility, then merge them by week."""
+    target = f"{run_folder(spark, 'weekly_unique_patients')}/gold/facility_daily_sketches"
+    store_rollup(rollups.daily_patient_sketches(clean(spark, root).filter(F.col("facility").isNotNull())), target)
+    return rollups.weekly_unique_patients(spark.read.parquet(target))
+
+
 def learned_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_score(view(spark, root), _table(spark, root, "care_outcomes"))
 

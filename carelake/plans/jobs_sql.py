@@ -153,7 +153,7 @@ scored_tier AS (
 ALERT_COLS = "patient_id, risk_score, total_encounters, facilities_visited, total_claim_amount, total_labs, alert"
 
 MESSAGES_LAT = f"""lat AS (
-  SELECT *, (epoch_us(received_at) - epoch_us(CAST({_f(MESSAGE_TIME, 'event_time')} AS TIMESTAMPTZ))) / 1000000.0 AS latency_seconds
+  SELECT *, CAST(epoch_us(received_at) - epoch_us(CAST({_f(MESSAGE_TIME, 'event_time')} AS TIMESTAMPTZ)) AS DOUBLE) / 1000000.0 AS latency_seconds
   FROM hl7_messages)"""
 
 ROLLUP = "event_date, facility, encounter_type, count(*) AS encounters, count(DISTINCT patient_id) AS unique_patients"
@@ -359,7 +359,7 @@ AVAILABILITY_SLO = """WITH u AS (SELECT DISTINCT * FROM uptime_log),
 a AS (SELECT service, coalesce(sum(uptime_minutes), 0.0) AS uptime_total, CAST(sum(window_minutes) AS BIGINT) AS window_total
       FROM u GROUP BY service)
 SELECT service, uptime_total, window_total,
-  CASE WHEN window_total = 0 THEN 0.0 ELSE round(uptime_total / window_total, 6) END AS availability, 0.9999 AS slo,
+  CASE WHEN window_total = 0 THEN 0.0 ELSE round(uptime_total / window_total, 6) END AS availability, CAST(0.9999 AS DOUBLE) AS slo,
   CASE WHEN window_total > 0 AND uptime_total / window_total >= 0.9999 THEN 'MET' ELSE 'BREACHED' END AS status
 FROM a"""
 
@@ -412,7 +412,7 @@ ORPHAN_FACT_REPORT = f"WITH {CLEAN} " + " UNION ALL ".join(
     _ORPHAN.format(feed=f, src=s) for f, s in (("encounters", "clean"), ("claims", "claims"), ("billing", "billing"), ("labs", "labs"))
 )
 
-PATIENT_IDENTITY_LINKS = """WITH RECURSIVE k AS (
+IDENTITY_CTES = """k AS (
   SELECT patient_id, regexp_replace(ssn, '[^0-9]', '', 'g') AS s,
          lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS n, date_of_birth AS b
   FROM demographics),
@@ -424,14 +424,35 @@ reach(node, label) AS (
   SELECT patient_id, patient_id FROM demographics
   UNION
   SELECT e.b, r.label FROM reach r JOIN e ON r.node = e.a),
-c AS (SELECT node AS patient_id, min(label) AS cluster_id FROM reach GROUP BY node)
+c AS (SELECT node AS patient_id, min(label) AS cluster_id FROM reach GROUP BY node)"""
+
+PATIENT_IDENTITY_LINKS = f"""WITH RECURSIVE {IDENTITY_CTES}
 SELECT patient_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c"""
 
+IDENTITY_PATIENT_360 = f"""WITH RECURSIVE {IDENTITY_CTES},
+ids AS (SELECT patient_id, cluster_id FROM c),
+{MERGED},
+ea AS (
+  SELECT i.cluster_id, count(*) AS n, max(m.event_time) AS last_encounter, count(DISTINCT m.facility) AS f,
+         count(DISTINCT m.provider_id) AS p
+  FROM merged m JOIN ids i ON m.patient_id = i.patient_id GROUP BY 1),
+ic AS (
+  SELECT i.cluster_id, count(*) AS n, sum({_f(AMOUNT, 'x.claim_amount')}) AS amount
+  FROM claims x JOIN ids i ON x.patient_id = i.patient_id GROUP BY 1),
+il AS (SELECT i.cluster_id, count(*) AS n FROM labs x JOIN ids i ON x.patient_id = i.patient_id GROUP BY 1),
+sp AS (SELECT cluster_id, count(*) AS patients FROM ids GROUP BY 1)
+SELECT sp.cluster_id, sp.patients, CAST(coalesce(ea.n, 0) AS BIGINT) AS total_encounters, ea.last_encounter,
+       CAST(coalesce(ea.f, 0) AS BIGINT) AS facilities_visited, CAST(coalesce(ea.p, 0) AS BIGINT) AS providers_seen,
+       CAST(coalesce(ic.n, 0) AS BIGINT) AS total_claims, {_f(MONEY, 'ic.amount')} AS total_claim_amount,
+       CAST(coalesce(il.n, 0) AS BIGINT) AS total_labs
+FROM sp LEFT JOIN ea ON sp.cluster_id = ea.cluster_id LEFT JOIN ic ON sp.cluster_id = ic.cluster_id
+LEFT JOIN il ON sp.cluster_id = il.cluster_id"""
+
 # Stream jobs: the final sink contents.
 
 STREAM_BATCH_METRICS = "SELECT message_type, count(*) AS messages FROM hl7_messages GROUP BY message_type"
 
-STREAM_DEDUP_MESSAGES = """SELECT message_id, event_time, patient_id, message_type, facility, received_at, source_file
+STREAM_DEDUP_MESSAGES = """SELECT message_id, event_time, patient_id, message_type, facility, timezone('UTC', received_at) AS received_at, source_file
 FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at, source_file) AS rn FROM hl7_messages)
 WHERE rn = 1"""
 
@@ -448,7 +469,7 @@ SELECT patient_id, ts AS last_event_time, message_type AS last_message_type, fac
 FROM r WHERE rn = 1"""
 
 STREAM_INVALID_MESSAGES = f"""WITH r AS (
-  SELECT message_id, received_at, source_file,
+  SELECT message_id, timezone('UTC', received_at) AS received_at, source_file,
     CASE WHEN {_f(MESSAGE_TIME, 'event_time')} IS NULL THEN 'bad_event_time'
          WHEN patient_id IS NULL OR patient_id = '' THEN 'missing_patient'
          WHEN upper(trim(message_type, ' ')) IS NULL OR upper(trim(message_type, ' ')) NOT IN ('ADT', 'ORU', 'ORM') THEN 'unknown_type'

@@ -23,6 +23,19 @@ def test_approx_unique_within_15_percent(spark, sf001):
         assert abs(r.approx_patients - r.exact) <= 0.15 * r.exact
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_unique_within_15_percent(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    approx = jobs.weekly_unique_patients_per_facility(spark, folder)
+    clean = jobs.clean(spark, folder).filter("facility IS NOT NULL")
+    exact = clean.groupBy("facility", F.date_trunc("week", "event_date").cast("date").alias("week_start")).agg(
+        F.count_distinct("patient_id").alias("exact"), F.count(F.lit(1)).alias("n"))
+    joined = approx.join(exact, ["facility", "week_start"]).collect()
+    assert len(joined) == exact.count() == approx.count()
+    for r in joined:
+        assert r.encounters == r.n and abs(r.approx_patients - r.exact) <= 0.15 * r.exact
+
+
 def _rank_ok(values, v, p, slack):
     values = np.asarray(values)
     return (values <= v).mean() >= p - slack and (values >= v).mean() >= 1 - p - slack and v in values

@@ -61,6 +61,7 @@ PAIRS = {
     "duplicate_key_report": (jobs.duplicate_key_report, sql.DUPLICATE_KEY_REPORT),
     "orphan_fact_report": (jobs.orphan_fact_report, sql.ORPHAN_FACT_REPORT),
     "patient_identity_links": (jobs.patient_identity_links, sql.PATIENT_IDENTITY_LINKS),
+    "identity_patient_360": (jobs.identity_patient_360, sql.IDENTITY_PATIENT_360),
     "stream_batch_metrics": (stream_jobs.stream_batch_metrics, sql.STREAM_BATCH_METRICS),
     "stream_dedup_messages": (stream_jobs.stream_dedup_messages, sql.STREAM_DEDUP_MESSAGES),
     "stream_messages_per_minute": (stream_jobs.stream_messages_per_minute, sql.STREAM_MESSAGES_PER_MINUTE),
