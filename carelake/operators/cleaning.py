@@ -45,17 +45,10 @@ def normalize_encounters(df: DataFrame) -> DataFrame:
     Ids stay as given.  A time that is already a timestamp passes through, so
     normalising the cleaned table again changes nothing.
     """
-    time_type = df.schema["event_time"].dataType
-    event_time = F.col("event_time") if isinstance(time_type, T.TimestampType) else parse_event_time("event_time")
-    return df.select(
-        F.col("encounter_id"),
-        F.col("patient_id"),
-        event_time.alias("event_time"),
-        normalize_code("facility").alias("facility"),
-        title_case("encounter_type").alias("encounter_type"),
-        F.col("provider_id"),
-        normalize_code("status").alias("status"),
-    )
+    exprs = _normalized_exprs()
+    if isinstance(df.schema["event_time"].dataType, T.TimestampType):
+        exprs[2] = F.col("event_time")
+    return df.select(*[e.alias(c) for c, e in zip(ENCOUNTER_COLUMNS, exprs)])
 
 
 def has_patient() -> Column:
@@ -83,29 +76,32 @@ def gate_encounters(df: DataFrame) -> DataFrame:
     ``missing_patient`` (null or empty id), ``duplicate`` (a valid row that is
     not its key's survivor).  Exactly one row per key with a valid row is
     accepted, and it is the row ``clean_encounters`` keeps.
+
+    Raw rows get a row tag once (checkpointed, so recomputation sees the same
+    tags).  Survivors come from the partially limited per-key ranking, so even
+    a key with millions of copies is reduced on every executor before the
+    shuffle, and acceptance is joined back on the unique tag.
     """
-    raw = df.select(*ENCOUNTER_COLUMNS)
-    norm = normalize_encounters(raw)
-    staged = raw.select(
+    raw = df.select(*ENCOUNTER_COLUMNS).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    norm = raw.select(
+        "_row",
         *[F.col(c).alias(f"raw_{c}") for c in ENCOUNTER_COLUMNS],
-        *[norm_expr.alias(c) for c, norm_expr in zip(ENCOUNTER_COLUMNS, _normalized_exprs(raw))],
+        *[e.alias(c) for c, e in zip(ENCOUNTER_COLUMNS, _normalized_exprs())],
     )
     bad_time = F.col("event_time").isNull()
     missing = ~has_patient()
-    valid = ~bad_time & ~missing
-    w = Window.partitionBy("encounter_id").orderBy(valid.desc(), *survivor_order())
-    ranked = staged.withColumn("_rank", F.row_number().over(w))
+    survivors = keep_survivor(norm.filter(~bad_time & ~missing), order=survivor_order() + [F.col("_row").asc()])
+    accepted = survivors.select("_row", F.lit(True).alias("_accepted"))
+    flagged = norm.join(accepted, "_row", "left")
     reason = (
         F.when(bad_time, "bad_time")
         .when(missing, "missing_patient")
-        .when(F.col("_rank") > 1, "duplicate")
-    )
-    return ranked.select(
-        *[F.col(f"raw_{c}").alias(c) for c in ENCOUNTER_COLUMNS], reason.alias("reason")
+        .when(F.col("_accepted").isNull(), "duplicate")
     )
+    return flagged.select(*[F.col(f"raw_{c}").alias(c) for c in ENCOUNTER_COLUMNS], reason.alias("reason"))
 
 
-def _normalized_exprs(df: DataFrame) -> list[Column]:
+def _normalized_exprs() -> list[Column]:
     return [
         F.col("encounter_id"),
         F.col("patient_id"),

@@ -69,7 +69,11 @@ def exact_percentile(
     Only two rows per group are ever gathered.
     """
     vals = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ordered = vals.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
+    # A tie-breaker lets range partitioning split long runs of equal values
+    # (which would otherwise all land in one partition); ties do not change
+    # the order statistics.
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = vals.repartitionByRange(*keys, "_v", "_tie").sortWithinPartitions(*keys, "_v", "_tie")
     tagged = _tag_rows(ordered)
 
     blocks = tagged.groupBy(_part().alias("_part"), *keys).agg(
