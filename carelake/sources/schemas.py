@@ -1,4 +1,4 @@
-"""Declared schemas and column contracts of the feeds and layer tables."""
+"""Declared schemas and column layouts of the feeds and layer tables."""
 
 from __future__ import annotations
 
