@@ -75,7 +75,8 @@ def gate_encounters(df: DataFrame) -> DataFrame:
     Reasons, first that applies: ``bad_time`` (time does not parse),
     ``missing_patient`` (null or empty id), ``duplicate`` (a valid row that is
     not its key's survivor).  Exactly one row per key with a valid row is
-    accepted, and it is the row ``clean_encounters`` keeps.
+    accepted, and it is the row ``clean_encounters`` keeps; among rows that
+    are equal after normalising, the smallest raw values win.
 
     Raw rows get a row tag once (checkpointed, so recomputation sees the same
     tags).  Survivors come from the partially limited per-key ranking, so even
@@ -90,7 +91,10 @@ def gate_encounters(df: DataFrame) -> DataFrame:
     )
     bad_time = F.col("event_time").isNull()
     missing = ~has_patient()
-    survivors = keep_survivor(norm.filter(~bad_time & ~missing), order=survivor_order() + [F.col("_row").asc()])
+    # Rows equal after normalising differ only in raw text; the raw values,
+    # ascending, decide among them, and the row tag among exact copies.
+    raw_order = [F.col(f"raw_{c}").asc_nulls_last() for c in ("event_time", "facility", "encounter_type", "status")]
+    survivors = keep_survivor(norm.filter(~bad_time & ~missing), order=survivor_order() + raw_order + [F.col("_row").asc()])
     accepted = survivors.select("_row", F.lit(True).alias("_accepted"))
     flagged = norm.join(accepted, "_row", "left")
     reason = (

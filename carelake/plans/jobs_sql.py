@@ -290,7 +290,8 @@ DQ_GATE_ENCOUNTERS = f"""WITH g AS (
 r AS (
   SELECT *, t IS NOT NULL AND patient_id IS NOT NULL AND patient_id <> '' AS ok,
     row_number() OVER (PARTITION BY encounter_id ORDER BY (t IS NOT NULL AND patient_id IS NOT NULL AND patient_id <> '') DESC,
-      t DESC NULLS LAST, patient_id ASC NULLS LAST, nf ASC NULLS LAST, nt ASC NULLS LAST, provider_id ASC NULLS LAST, ns ASC NULLS LAST) AS rn
+      t DESC NULLS LAST, patient_id ASC NULLS LAST, nf ASC NULLS LAST, nt ASC NULLS LAST, provider_id ASC NULLS LAST, ns ASC NULLS LAST,
+      event_time ASC NULLS LAST, facility ASC NULLS LAST, encounter_type ASC NULLS LAST, status ASC NULLS LAST) AS rn
   FROM g)
 SELECT encounter_id, patient_id, event_time, facility, encounter_type, provider_id, status,
   CASE WHEN t IS NULL THEN 'bad_time' WHEN patient_id IS NULL OR patient_id = '' THEN 'missing_patient'
@@ -453,7 +454,8 @@ LEFT JOIN il ON sp.cluster_id = il.cluster_id"""
 STREAM_BATCH_METRICS = "SELECT message_type, count(*) AS messages FROM hl7_messages GROUP BY message_type"
 
 STREAM_DEDUP_MESSAGES = """SELECT message_id, event_time, patient_id, message_type, facility, timezone('UTC', received_at) AS received_at, source_file
-FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at, source_file) AS rn FROM hl7_messages)
+FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at, source_file NULLS FIRST, event_time NULLS FIRST,
+  patient_id NULLS FIRST, message_type NULLS FIRST, facility NULLS FIRST) AS rn FROM hl7_messages)
 WHERE rn = 1"""
 
 STREAM_MESSAGES_PER_MINUTE = f"""WITH t AS (SELECT message_id, message_type, {_f(MESSAGE_TIME, 'event_time')} AS ts FROM hl7_messages)
@@ -463,7 +465,8 @@ FROM t WHERE ts IS NOT NULL GROUP BY ALL"""
 STREAM_PATIENT_LAST_SEEN = f"""WITH t AS (
   SELECT DISTINCT message_id, patient_id, message_type, facility, {_f(MESSAGE_TIME, 'event_time')} AS ts FROM hl7_messages),
 v AS (SELECT * FROM t WHERE patient_id IS NOT NULL AND ts IS NOT NULL),
-r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC, message_id DESC) AS rn,
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC, message_id DESC, message_type DESC NULLS LAST,
+             facility DESC NULLS LAST) AS rn,
              count(DISTINCT message_id) OVER (PARTITION BY patient_id) AS messages FROM v)
 SELECT patient_id, ts AS last_event_time, message_type AS last_message_type, facility AS last_facility, messages
 FROM r WHERE rn = 1"""
