@@ -112,17 +112,34 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_landing(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1,
+    run_seconds: float | None = None,
+    trigger_interval: str = "1 second",
 ) -> DataFrame:
     """Ingest JSON-lines message files from ``landing`` into the raw events table.
 
-    The checkpoint remembers consumed files, so a restart resumes after the last
-    committed batch and a file already consumed is not read again, even when it
-    is rewritten under the same name.
+    By default the stream consumes what is available and stops.  With
+    ``run_seconds`` it runs continuously, one micro-batch per
+    ``trigger_interval``, and is stopped after that time.  The checkpoint
+    remembers consumed files, so a restart resumes after the last committed
+    batch and a file already consumed is not read again, even when it is
+    rewritten under the same name.
     """
     use_utc(spark)
     stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, fmt="json", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(append_files(ops.stamp_ingestion(stream), table, checkpoint))
+    stamped = ops.stamp_ingestion(stream)
+    if run_seconds is None:
+        run_to_end(append_files(stamped, table, checkpoint))
+    else:
+        query = append_files(stamped, table, checkpoint, available_now=False, processing_time=trigger_interval)
+        query.awaitTermination(run_seconds)
+        query.stop()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
     return spark.read.parquet(table)
 
 

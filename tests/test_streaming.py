@@ -87,3 +87,12 @@ def test_watermark_drops_only_messages_behind_it(spark):
     got = {str(r.window_start)[11:16]: r.messages for r in spark.read.parquet(f"{out}/sink").collect()}
     assert got.get("10:00") == 2 and got.get("10:05") == 1
     assert "10:01" not in got
+
+
+def test_continuous_ingest_stops_after_its_run_time(spark):
+    out = run_folder(spark, "test_stream_continuous")
+    landing = _local(f"{out}/landing")
+    _write(landing, "a.json", [_msg(1), _msg(2)])
+    _write(landing, "b.json", [_msg(3)])
+    got = ingest_landing(spark, landing, f"{out}/events", f"{out}/_ck", max_files_per_trigger=1, run_seconds=8)
+    assert sorted(r.message_id for r in got.collect()) == ["MSG0001", "MSG0002", "MSG0003"]
