@@ -18,7 +18,7 @@ from carelake.plans.publish import exists, publish_table
 from carelake.session import run_folder, use_utc
 from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA, MESSAGE_SCHEMA
 from carelake.streaming import operators as ops
-from carelake.streaming.sinks import append_files, per_batch_table, run_to_end, upsert_table
+from carelake.streaming.sinks import append_files, per_batch_table, read_latest, run_to_end, upsert_table
 from carelake.streaming.sources import message_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,9 +37,9 @@ def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     )
 
 
-def _upserted(spark, out: str, columns: list[str], schema_of: DataFrame) -> DataFrame:
+def _upserted(spark, out: str, keys: list[str], columns: list[str], schema_of: DataFrame) -> DataFrame:
     if exists(spark, f"{out}/sink"):
-        return spark.read.parquet(f"{out}/sink").select(*columns)
+        return read_latest(spark, f"{out}/sink", keys, columns)
     return spark.createDataFrame([], schema_of.schema).select(*columns)
 
 
@@ -62,14 +62,14 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     first = ops.first_delivery(messages(spark, root))
     run_to_end(upsert_table(first, f"{out}/sink", f"{out}/_checkpoint", ["message_id"]))
     cols = ["message_id", "event_time", "patient_id", "message_type", "facility", "received_at", "source_file"]
-    return _upserted(spark, out, cols, first)
+    return _upserted(spark, out, ["message_id"], cols, first)
 
 
 def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_messages_per_minute")
     counts = ops.messages_per_minute(messages(spark, root))
     run_to_end(upsert_table(counts, f"{out}/sink", f"{out}/_checkpoint", ["window_start", "message_type"]))
-    return _upserted(spark, out, ["window_start", "message_type", "messages"], counts)
+    return _upserted(spark, out, ["window_start", "message_type"], ["window_start", "message_type", "messages"], counts)
 
 
 def stream_late_message_drop(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_patient_last_seen(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_patient_last_seen")
     per_message = ops.latest_per_patient_message(messages(spark, root))
     run_to_end(upsert_table(per_message, f"{out}/sink", f"{out}/_checkpoint", ["patient_id", "message_id"]))
-    return ops.patient_last_seen(_upserted(spark, out, ["patient_id", "message_id", "_last"], per_message))
+    return ops.patient_last_seen(_upserted(spark, out, ["patient_id", "message_id"], ["patient_id", "message_id", "_last"], per_message))
 
 
 def stream_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_latency_per_hour(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_latency_per_hour")
     hourly = ops.latency_per_hour(messages(spark, root))
     run_to_end(upsert_table(hourly, f"{out}/sink", f"{out}/_checkpoint", ["hour_start"]))
-    return _upserted(spark, out, ["hour_start", "messages", "late_messages", "max_latency_seconds"], hourly)
+    return _upserted(spark, out, ["hour_start"], ["hour_start", "messages", "late_messages", "max_latency_seconds"], hourly)
 
 
 def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:

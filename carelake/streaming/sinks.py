@@ -6,23 +6,18 @@
 * ``per_batch_table`` - each batch writes its own folder keyed by batch id,
   overwriting it on a retry.
 * ``upsert_table``   - for aggregates in update mode: every batch carries the
-  full new value of each changed key, so replacing those keys is idempotent.
-  The table is bucketed by a hash of the key and a batch rewrites only the
-  buckets its keys fall in.
+  full new value of each changed key and is stored under its batch id; readers
+  take the newest value per key (merge on read).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.plans.publish import exists, partition_dir, publish_partitions
-
-SINK_BUCKET = "sink_bucket"
-DEFAULT_SINK_BUCKETS = 16
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -59,55 +54,36 @@ def per_batch_table(
     return writer.start()
 
 
-def _key_match(keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Replace the rows of ``batch``'s keys in the bucketed table at ``path``."""
-    batch = batch.withColumn(SINK_BUCKET, _bucket(keys, buckets)).persist()
-    try:
-        touched = [r[0] for r in batch.select(SINK_BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if exists(spark, path):
-            stored = spark.read.parquet(path).filter(F.col(SINK_BUCKET).isin(touched))
-            kept = stored.alias("s").join(batch.alias("b"), _key_match(keys), "left_anti")
-            rows = kept.unionByName(batch)
-        else:
-            rows = batch
-        laid_out = rows.repartitionByRange(SINK_BUCKET, *keys)
-        publish_partitions(laid_out, path, SINK_BUCKET, [partition_dir(SINK_BUCKET, b) for b in touched])
-    finally:
-        batch.unpersist()
-
-
 def upsert_table(
     df: DataFrame,
     path: str,
     checkpoint: str,
     keys: list[str],
-    buckets: int = DEFAULT_SINK_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``path`` equal to the latest value of every key of an update-mode stream."""
-    spark = df.sparkSession
+    """Keep the latest value of every key of an update-mode stream (merge on read).
+
+    Each batch writes only its changed keys, with their full new values, to
+    ``path/batch_id=<id>`` (a retry overwrites its own folder), so a batch costs
+    its own size however large the state grows.  ``read_latest`` resolves the
+    newest row per key.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, path, keys, buckets)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """The newest row of every key across the batch folders of ``path``.
+
+    One aggregate per key (partial, map-side), so a key updated in every batch
+    is reduced before the shuffle.
+    """
+    deltas = spark.read.parquet(path)
+    values = [c for c in columns if c not in keys]
+    latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*columns)

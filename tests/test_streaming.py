@@ -96,3 +96,31 @@ def test_continuous_ingest_stops_after_its_run_time(spark):
     _write(landing, "b.json", [_msg(3)])
     got = ingest_landing(spark, landing, f"{out}/events", f"{out}/_ck", max_files_per_trigger=1, run_seconds=8)
     assert sorted(r.message_id for r in got.collect()) == ["MSG0001", "MSG0002", "MSG0003"]
+
+
+def test_latest_value_per_key_across_batches(spark):
+    from carelake.streaming.sinks import read_latest
+    out = run_folder(spark, "test_stream_latest")
+    rows = [(0, "A", 1), (0, "B", 5), (1, "A", 2), (2, None, 7), (3, None, 8), (3, "B", 6)]
+    df = spark.createDataFrame(rows, "batch_id int, k string, v long")
+    df.write.partitionBy("batch_id").parquet(out)
+    got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["k", "v"]).collect()}
+    assert got == {"A": 2, "B": 6, None: 8}
+
+
+def test_windowed_counts_exact_across_batches(spark):
+    from carelake.streaming.operators import messages_per_minute
+    from carelake.streaming.sinks import read_latest, upsert_table
+    out = run_folder(spark, "test_stream_minutes")
+    landing = _local(f"{out}/landing")
+    first = [dict(_msg(1), event_time="2024-01-01T10:00:05"), dict(_msg(2), event_time="2024-01-01T10:00:50")]
+    second = [dict(_msg(1), event_time="2024-01-01T10:00:05"), dict(_msg(3), event_time="2024-01-01T10:00:59Z"),
+              dict(_msg(4), event_time="2024-01-01T10:01:00"), dict(_msg(5), event_time="not-a-time")]
+    _write(landing, "1.json", first)
+    _write(landing, "2.json", second)
+    stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
+    run_to_end(upsert_table(messages_per_minute(stream), f"{out}/sink", f"{out}/_ck", ["window_start", "message_type"]))
+    assert spark.read.parquet(f"{out}/sink").select("batch_id").distinct().count() == 2
+    got = {str(r.window_start)[11:16]: r.messages for r in read_latest(
+        spark, f"{out}/sink", ["window_start", "message_type"], ["window_start", "message_type", "messages"]).collect()}
+    assert got == {"10:00": 3, "10:01": 1}
