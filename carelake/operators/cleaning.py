@@ -158,9 +158,13 @@ def quarantine_claims(claims: DataFrame, demographics: DataFrame) -> DataFrame:
     Reasons: ``missing_patient`` (null or blank id), ``unknown_patient`` (no
     registry entry with that exact id), ``bad_amount`` (not a plain decimal),
     ``bad_status`` (not PAID, DENIED or PENDING after normalising).
+
+    Registration is resolved for the distinct claim patient ids first, so the
+    row-level lookup joins a table no larger than the claims' distinct ids.
     """
-    registry = demographics.select("patient_id").distinct().withColumn("_registered", F.lit(True))
-    joined = claims.join(registry, "patient_id", "left")
+    claim_ids = claims.select("patient_id").distinct()
+    registered = claim_ids.join(demographics.select("patient_id"), "patient_id", "left_semi")
+    joined = claims.join(registered.withColumn("_registered", F.lit(True)), "patient_id", "left")
     status = normalize_code("claim_status")
     reason = (
         F.when(F.col("patient_id").isNull() | (strip_spaces("patient_id") == ""), "missing_patient")

@@ -30,6 +30,7 @@ def read_feed_text(
     path: str,
     columns: list[str] | tuple[str, ...] | None = None,
     keep_empty_strings: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a header CSV feed with every column as a string and no inference.
 
@@ -37,11 +38,14 @@ def read_feed_text(
     job runs to discover it.  Without it the names come from the header line.
     Leading and trailing white space is kept.  By default empty fields read as
     null; with ``keep_empty_strings`` a quoted empty field reads as "".
+    Quoted values may span lines; a multi-line file is read by one task, so
+    for large single files known to hold no line breaks in values, pass
+    ``multiline=False`` to let Spark split them.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
