@@ -57,6 +57,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, updatable: tuple[str, ...
       and receives no update; several inserts keep the cleaning survivor.
     """
     valid = changes.filter(is_valid_op())
+    updatable = tuple(c for c in updatable if c in changes.columns)
     aggs = [F.max(F.when(F.col("op") == "U", F.col(c))).alias(f"_new_{c}") for c in updatable]
     aggs += [
         F.max(F.col("op") == "D").alias("_deleted"),

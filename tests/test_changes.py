@@ -63,6 +63,12 @@ def test_feed_without_insert_columns(spark):
     assert presence.has_updates and not presence.has_inserts and not presence.insert_columns
 
 
+def test_delete_only_feed_without_status(spark):
+    b = base(spark, ["A", "B"])
+    changes = spark.createDataFrame([("D", "A")], ["op", "encounter_id"])
+    assert [r.encounter_id for r in apply_changes(b, changes).collect()] == ["B"]
+
+
 def _replay(base_rows, changes):
     """Brute force: apply each key's changes one by one in commit order."""
     state = {k: dict(v) for k, v in base_rows.items()}
