@@ -38,20 +38,24 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
+    """Clean encounters: typed, normalised, validated, one survivor per encounter id."""
     return cleaning.clean_encounters(_table(spark, root, "encounters"))
 
 
 def merged(spark: SparkSession, root: str) -> DataFrame:
+    """Clean encounters with the change feed applied (phased, order ignored)."""
     return ch.apply_changes(clean(spark, root), _table(spark, root, "encounter_changes"))
 
 
 def view(spark: SparkSession, root: str) -> DataFrame:
+    """The patient view over the merged encounters and the raw claims and labs."""
     return profiles.patient_view(
         _table(spark, root, "demographics"), merged(spark, root), _table(spark, root, "claims"), _table(spark, root, "labs")
     )
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
+    """The patient view with risk score, tier and alert text."""
     return scoring.score_patients(view(spark, root))
 
 
@@ -66,12 +70,14 @@ def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_claims_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Claims with exact copies collapsed, amounts typed and statuses normalised, stored and read back."""
     target = f"{run_folder(spark, 'silver_claims_typed')}/silver/claims_typed"
     publish_table(cleaning.typed_claims(_table(spark, root, "claims")), target)
     return spark.read.parquet(target)
 
 
 def silver_labs_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Lab results with exact copies collapsed, canonical test names and typed results, stored and read back."""
     target = f"{run_folder(spark, 'silver_labs_typed')}/silver/labs_typed"
     publish_table(cleaning.typed_labs(_table(spark, root, "labs")), target)
     return spark.read.parquet(target)
@@ -87,6 +93,7 @@ def dq_gate_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claims_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Claims failing a rule (patient, amount, status) with the first reason, stored and read back."""
     target = f"{run_folder(spark, 'claims_quarantine')}/quarantine/claims"
     publish_table(cleaning.quarantine_claims(_table(spark, root, "claims"), _table(spark, root, "demographics")), target)
     return spark.read.parquet(target)
@@ -96,50 +103,61 @@ def claims_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_encounter_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and distinct patients per date, facility and type, stored partitioned by date."""
     target = f"{run_folder(spark, 'gold_encounter_daily')}/gold/encounter_daily"
     store_rollup(rollups.encounter_daily(clean(spark, root)), target)
     return spark.read.parquet(target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
 
 
 def gold_encounter_daily_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup over the merged encounters, stored partitioned by date."""
     target = f"{run_folder(spark, 'gold_encounter_daily_after_changes')}/gold/encounter_daily"
     store_rollup(rollups.encounter_daily(merged(spark, root)), target)
     return spark.read.parquet(target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
 
 
 def daily_rollup_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup numbered in date, facility and type order (nulls first)."""
     return rollups.encounter_daily_sorted(rollups.encounter_daily(clean(spark, root)))
 
 
 def facility_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and day: encounters that day and over the trailing seven days."""
     return rollups.facility_rolling_7day(clean(spark, root))
 
 
 def approx_unique_patients_per_facility_day(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and a sketch estimate of distinct patients per date and facility."""
     return rollups.approx_unique_patients(clean(spark, root))
 
 
 def encounter_provider_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Clean encounters with provider name and specialty attached."""
     return rollups.with_provider(clean(spark, root), _table(spark, root, "providers"))
 
 
 def provider_specialty_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters, patients and providers per facility and normalised specialty."""
     return rollups.specialty_volume(clean(spark, root), _table(spark, root, "providers"))
 
 
 def provider_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: encounters, patients, facilities and first and last encounter."""
     return rollups.provider_workload(clean(spark, root), _table(spark, root, "providers"))
 
 
 def encounters_missing_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Clean encounters without a provider, for the data steward."""
     return rollups.missing_provider(clean(spark, root))
 
 
 def last_encounter_per_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's encounter count and most recent encounter."""
     return rollups.last_encounter(clean(spark, root))
 
 
 def return_visits_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility, the share of encounters followed by a return of the patient within 30 days."""
     return return_visits(clean(spark, root))
 
 
@@ -147,6 +165,7 @@ def return_visits_30d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_360(spark: SparkSession, root: str) -> DataFrame:
+    """The patient view, stored in patient hash buckets and read back."""
     target = f"{run_folder(spark, 'patient_360')}/gold/patient_360"
     store_patient_view(view(spark, root), target)
     return read_patient_view(spark, target)
@@ -163,42 +182,51 @@ def patient_360_refresh_after_changes(spark: SparkSession, root: str) -> DataFra
 
 
 def patient_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient of the view with rule-based risk score, tier and alert text."""
     return scored(spark, root)
 
 
 def risk_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Patients and mean score per risk tier; all three tiers always appear."""
     return scoring.tier_counts(spark, scored(spark, root))
 
 
 def high_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """HIGH-tier patients, published to the care-team alert table and read back."""
     target = f"{run_folder(spark, 'high_risk_alerts')}/alerts/high_risk"
     publish_table(scoring.high_risk_alerts(scored(spark, root)), target)
     return spark.read.parquet(target)
 
 
 def top_patients_by_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """The five patients with most encounters, ranked."""
     return scoring.top_by_encounters(view(spark, root), 5)
 
 
 def claim_totals_per_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Claim counts and exact amount totals per patient id and status."""
     return profiles.claim_totals(_table(spark, root, "claims"))
 
 
 def billing_claims_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered patient: billed, claimed and paid totals and their difference."""
     return profiles.billing_reconciliation(
         _table(spark, root, "demographics"), _table(spark, root, "billing"), _table(spark, root, "claims")
     )
 
 
 def lab_result_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and numeric result statistics per normalised lab test."""
     return profiles.lab_stats(_table(spark, root, "labs"))
 
 
 def approx_lab_result_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of numeric results per test."""
     return profiles.lab_quantiles(_table(spark, root, "labs"))
 
 
 def patient_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    """Identity clusters of registry entries linked by SSN or by name and birth date."""
     return identity_clusters(_table(spark, root, "demographics"))
 
 
@@ -216,6 +244,7 @@ def weekly_unique_patients_per_facility(spark: SparkSession, root: str) -> DataF
 
 
 def learned_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Deterioration probability per patient from a model trained on outcome labels."""
     return train_and_score(view(spark, root), _table(spark, root, "care_outcomes"))
 
 
@@ -223,20 +252,24 @@ def learned_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed applied to the clean encounters, ignoring feed order."""
     return merged(spark, root)
 
 
 def cdc_latest_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed applied in commit order, latest change per key winning."""
     return ch.apply_changes_ordered(clean(spark, root), _table(spark, root, "encounter_changes"))
 
 
 def cdc_merge_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean encounters, merge the change feed into the stored table and report counts."""
     target = f"{run_folder(spark, 'cdc_merge_stats')}/silver/encounters"
     store_encounters(clean(spark, root), target)
     return merge_stored(spark, target, _table(spark, root, "encounter_changes"))
 
 
 def cdc_incremental_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean encounters, then merge the change feed rewriting only touched date partitions."""
     target = f"{run_folder(spark, 'cdc_incremental_partitions')}/silver/encounters"
     store_encounters(clean(spark, root), target)
     merge_partitions(spark, target, _table(spark, root, "encounter_changes"))
@@ -255,18 +288,22 @@ def cdc_replay_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_feed_op_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Changes and distinct keys per operation value as given."""
     return ch.op_counts(_table(spark, root, "encounter_changes"))
 
 
 def change_feed_has_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the batch holds inserts, updates and deletes, and carries the insert columns."""
     return ch.op_presence(_table(spark, root, "encounter_changes"))
 
 
 def changes_ignored_report(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows the merge ignores, with the reason."""
     return ch.ignored_changes(clean(spark, root), _table(spark, root, "encounter_changes"))
 
 
 def amended_or_cancelled_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Merged encounters whose status is AMENDED or CANCELLED."""
     return ch.amended_or_cancelled(merged(spark, root))
 
 
@@ -274,14 +311,17 @@ def amended_or_cancelled_encounters(spark: SparkSession, root: str) -> DataFrame
 
 
 def mask_demographics(spark: SparkSession, root: str, role: str = "analyst") -> DataFrame:
+    """The registry as a role sees it: protected columns masked unless privileged."""
     return governance.mask_columns(_table(spark, root, "demographics"), role)
 
 
 def mask_patient_360(spark: SparkSession, root: str, role: str = "analyst") -> DataFrame:
+    """The patient view as a role sees it: birth date masked unless privileged."""
     return governance.mask_columns(view(spark, root), role)
 
 
 def lineage_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The merged encounters tagged with the name of the producing table."""
     return governance.lineage_tag(merged(spark, root), LINEAGE_SOURCE)
 
 
@@ -289,40 +329,49 @@ def lineage_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest event date of the merged encounters and its freshness status."""
     return quality.freshness(merged(spark, root))
 
 
 def dq_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unexpected columns of the merged encounters against the cleaned layout."""
     return quality.schema_drift(spark, merged(spark, root))
 
 
 def dq_null_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Null rate of the key columns against the 2% limit."""
     return quality.null_rates(merged(spark, root))
 
 
 def dq_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the merged encounters and an alert when empty."""
     return quality.row_count(merged(spark, root))
 
 
 def dq_slo_report(spark: SparkSession, root: str) -> DataFrame:
+    """All checks and the overall verdict from one scan, published as the check report."""
     target = f"{run_folder(spark, 'dq_slo_report')}/checks/slo_report"
     publish_table(quality.slo_report(merged(spark, root)).coalesce(1), target)
     return spark.read.parquet(target)
 
 
 def availability_slo(spark: SparkSession, root: str) -> DataFrame:
+    """Availability per service over the whole uptime log against 99.99%."""
     return quality.availability(_table(spark, root, "uptime_log"))
 
 
 def availability_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Availability per service and UTC day against 99.99%."""
     return quality.daily_availability(_table(spark, root, "uptime_log"))
 
 
 def ingest_latency_p95(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 95th percentile of message arrival latency per facility against 45 s."""
     return quality.latency_p95(_table(spark, root, "hl7_messages"))
 
 
 def ingest_latency_p95_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based 95th percentile of arrival latency per facility."""
     return quality.latency_p95_approx(_table(spark, root, "hl7_messages"))
 
 
@@ -330,14 +379,17 @@ def ingest_latency_p95_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw facility, type and status value with its normalised form and rows."""
     return quality.code_mappings(_table(spark, root, "encounters"))
 
 
 def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw encounter time with how it parses."""
     return quality.event_time_audit(_table(spark, root, "encounters"))
 
 
 def parse_money_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw claim or bill amount with how it converts."""
     return quality.amount_audit(
         {
             "claims": (_table(spark, root, "claims"), "claim_amount"),
@@ -347,6 +399,7 @@ def parse_money_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys repeated in the raw fact feeds and how many distinct versions they have."""
     return quality.duplicate_keys(
         {
             "encounters": (_table(spark, root, "encounters"), "encounter_id"),
@@ -358,6 +411,7 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_fact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact feed: rows and ids that reference no registered patient."""
     return quality.orphan_facts(
         _table(spark, root, "demographics"),
         {

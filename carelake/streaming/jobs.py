@@ -32,6 +32,7 @@ def _prepare(spark: SparkSession, job: str) -> str:
 
 
 def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The message landing table as a stream, at most one file per batch by default."""
     return message_stream(
         spark, root, MESSAGE_SCHEMA, fmt="parquet", max_files_per_trigger=max_files_per_trigger, file_pattern=MESSAGES_FILE
     )
@@ -58,6 +59,7 @@ def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery (earliest arrival) per message id, kept by a stateful aggregate."""
     out = _prepare(spark, "stream_dedup_messages")
     first = ops.first_delivery(messages(spark, root))
     run_to_end(upsert_table(first, f"{out}/sink", f"{out}/_checkpoint", ["message_id"]))
@@ -66,6 +68,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages per one-minute event-time window and type."""
     out = _prepare(spark, "stream_messages_per_minute")
     counts = ops.messages_per_minute(messages(spark, root))
     run_to_end(upsert_table(counts, f"{out}/sink", f"{out}/_checkpoint", ["window_start", "message_type"]))
@@ -73,6 +76,7 @@ def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_message_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Windowed counts with a 10-minute watermark; messages behind it are dropped."""
     out = _prepare(spark, "stream_late_message_drop")
     counts = ops.windowed_counts_with_watermark(messages(spark, root))
     run_to_end(append_files(counts, f"{out}/sink", f"{out}/_checkpoint"))
@@ -89,12 +93,14 @@ def stream_patient_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages with an unusable time, no patient or an unknown type, appended to a quarantine sink."""
     out = _prepare(spark, "stream_invalid_messages")
     run_to_end(append_files(ops.invalid_messages(messages(spark, root)), f"{out}/quarantine", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def stream_latency_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, late messages and worst latency per arrival hour."""
     out = _prepare(spark, "stream_latency_per_hour")
     hourly = ops.latency_per_hour(messages(spark, root))
     run_to_end(upsert_table(hourly, f"{out}/sink", f"{out}/_checkpoint", ["hour_start"]))

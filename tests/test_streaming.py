@@ -60,6 +60,7 @@ def test_batch_metrics_overwrite_on_retry(spark):
 def test_bad_lines_are_set_aside(spark):
     out = run_folder(spark, "test_stream_bad")
     landing = _local(f"{out}/landing")
+    # The middle line is deliberately cut, made up for the test.
     _write(landing, "a.json", [_msg(1), '{"message_id":"MSG00', _msg(2)])
     got = ingest_with_quarantine(spark, landing, f"{out}/ingest")
     rows = sorted(got.collect(), key=lambda r: (r.bad_line is not None, r.message_id or ""))
