@@ -23,6 +23,8 @@ from carelake.streaming.sources import message_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGES_FILE = "hl7_messages.parquet"
+# Update-mode sinks fold their per-batch deltas into a base every this many batches.
+FOLD_EVERY = 20
 
 
 def _prepare(spark: SparkSession, job: str) -> str:
@@ -62,7 +64,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     """First delivery (earliest arrival) per message id, kept by a stateful aggregate."""
     out = _prepare(spark, "stream_dedup_messages")
     first = ops.first_delivery(messages(spark, root))
-    run_to_end(upsert_table(first, f"{out}/sink", f"{out}/_checkpoint", ["message_id"]))
+    run_to_end(upsert_table(first, f"{out}/sink", f"{out}/_checkpoint", ["message_id"], fold_every=FOLD_EVERY))
     cols = ["message_id", "event_time", "patient_id", "message_type", "facility", "received_at", "source_file"]
     return _upserted(spark, out, ["message_id"], cols, first)
 
@@ -71,7 +73,7 @@ def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages per one-minute event-time window and type."""
     out = _prepare(spark, "stream_messages_per_minute")
     counts = ops.messages_per_minute(messages(spark, root))
-    run_to_end(upsert_table(counts, f"{out}/sink", f"{out}/_checkpoint", ["window_start", "message_type"]))
+    run_to_end(upsert_table(counts, f"{out}/sink", f"{out}/_checkpoint", ["window_start", "message_type"], fold_every=FOLD_EVERY))
     return _upserted(spark, out, ["window_start", "message_type"], ["window_start", "message_type", "messages"], counts)
 
 
@@ -88,7 +90,7 @@ def stream_patient_last_seen(spark: SparkSession, root: str) -> DataFrame:
     message) in its sink, and the result aggregates that table per patient."""
     out = _prepare(spark, "stream_patient_last_seen")
     per_message = ops.latest_per_patient_message(messages(spark, root))
-    run_to_end(upsert_table(per_message, f"{out}/sink", f"{out}/_checkpoint", ["patient_id", "message_id"]))
+    run_to_end(upsert_table(per_message, f"{out}/sink", f"{out}/_checkpoint", ["patient_id", "message_id"], fold_every=FOLD_EVERY))
     return ops.patient_last_seen(_upserted(spark, out, ["patient_id", "message_id"], ["patient_id", "message_id", "_last"], per_message))
 
 
@@ -103,7 +105,7 @@ def stream_latency_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Messages, late messages and worst latency per arrival hour."""
     out = _prepare(spark, "stream_latency_per_hour")
     hourly = ops.latency_per_hour(messages(spark, root))
-    run_to_end(upsert_table(hourly, f"{out}/sink", f"{out}/_checkpoint", ["hour_start"]))
+    run_to_end(upsert_table(hourly, f"{out}/sink", f"{out}/_checkpoint", ["hour_start"], fold_every=FOLD_EVERY))
     return _upserted(spark, out, ["hour_start"], ["hour_start", "messages", "late_messages", "max_latency_seconds"], hourly)
 
 

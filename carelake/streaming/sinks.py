@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.plans.publish import exists, mark_written, publish_table
+
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -54,29 +56,53 @@ def per_batch_table(
     return writer.start()
 
 
+BASE_BATCH = -1
+
+
 def upsert_table(
     df: DataFrame,
     path: str,
     checkpoint: str,
     keys: list[str],
     available_now: bool = True,
+    fold_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest value of every key of an update-mode stream (merge on read).
 
     Each batch writes only its changed keys, with their full new values, to
     ``path/batch_id=<id>`` (a retry overwrites its own folder), so a batch costs
     its own size however large the state grows.  ``read_latest`` resolves the
-    newest row per key.
+    newest row per key.  With ``fold_every``, every that many batches the
+    resolved rows replace all folders as one base folder (batch id -1), so
+    reads stop growing with the number of batches.
     """
+    spark = df.sparkSession
+    columns = df.columns
+    made_here = not exists(spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if made_here:
+            mark_written(path)
+        if fold_every and batch_id > 0 and batch_id % fold_every == 0:
+            fold_deltas(spark, path, keys, columns)
 
     writer = df.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def fold_deltas(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> None:
+    """Replace the delta folders of ``path`` by one base folder of resolved rows.
+
+    Runs between batches (from the batch handler), so no delta is written while
+    the table is swapped; a later retry of the last batch rewrites only its own
+    delta, which still resolves above the base.
+    """
+    resolved = read_latest(spark, path, keys, columns).withColumn("batch_id", F.lit(BASE_BATCH))
+    publish_table(resolved.repartitionByRange(*keys), path, partition_by=["batch_id"])
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The newest row of every key across the batch folders of ``path``.
 

@@ -125,3 +125,19 @@ def test_windowed_counts_exact_across_batches(spark):
     got = {str(r.window_start)[11:16]: r.messages for r in read_latest(
         spark, f"{out}/sink", ["window_start", "message_type"], ["window_start", "message_type", "messages"]).collect()}
     assert got == {"10:00": 3, "10:01": 1}
+
+
+def test_folding_deltas_keeps_latest_values(spark):
+    from carelake.streaming.operators import messages_per_minute
+    from carelake.streaming.sinks import read_latest, upsert_table
+    out = run_folder(spark, "test_stream_fold")
+    landing = _local(f"{out}/landing")
+    for i in range(4):
+        _write(landing, f"{i}.json", [dict(_msg(10 + i), event_time=f"2024-01-01T10:0{i % 2}:00"), dict(_msg(1), event_time="2024-01-01T10:00:30")])
+    stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
+    keys = ["window_start", "message_type"]
+    run_to_end(upsert_table(messages_per_minute(stream), f"{out}/sink", f"{out}/_ck", keys, fold_every=2))
+    ids = sorted(r.batch_id for r in spark.read.parquet(f"{out}/sink").select("batch_id").distinct().collect())
+    assert ids == [-1, 3]
+    got = {str(r.window_start)[11:16]: r.messages for r in read_latest(spark, f"{out}/sink", keys, keys + ["messages"]).collect()}
+    assert got == {"10:00": 3, "10:01": 2}
