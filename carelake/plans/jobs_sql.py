@@ -259,7 +259,7 @@ FROM demographics d LEFT JOIN b ON d.patient_id = b.patient_id LEFT JOIN c ON d.
 LAB_RESULT_STATS = f"""SELECT {_f(CODE, 'test_name')} AS test, count(*) AS tests, count(DISTINCT patient_id) AS patients,
   count({_f(AMOUNT, 'result_value')}) AS numeric_results,
   CAST(min({_f(AMOUNT, 'result_value')}) AS DOUBLE) AS min_result,
-  CAST(avg({_f(AMOUNT, 'result_value')}) AS DOUBLE) AS avg_result,
+  CAST(sum({_f(AMOUNT, 'result_value')}) AS DOUBLE) / count({_f(AMOUNT, 'result_value')}) AS avg_result,
   CAST(max({_f(AMOUNT, 'result_value')}) AS DOUBLE) AS max_result
 FROM labs GROUP BY 1"""
 
@@ -373,10 +373,18 @@ SELECT service, report_date, uptime_total, window_total,
   CASE WHEN window_total > 0 AND uptime_total / window_total >= 0.9999 THEN 'MET' ELSE 'BREACHED' END AS status
 FROM a"""
 
-INGEST_LATENCY_P95 = f"""WITH {MESSAGES_LAT}
-SELECT facility, count(*) AS messages, quantile_cont(latency_seconds, 0.95) AS p95_seconds,
-       quantile_cont(latency_seconds, 0.95) < 45 AS within_target
-FROM lat WHERE latency_seconds IS NOT NULL GROUP BY facility"""
+INGEST_LATENCY_P95 = f"""WITH {MESSAGES_LAT},
+v AS (SELECT facility, latency_seconds AS x FROM lat WHERE latency_seconds IS NOT NULL),
+r AS (SELECT facility, x, row_number() OVER (PARTITION BY facility ORDER BY x) - 1 AS i,
+             count(*) OVER (PARTITION BY facility) AS n FROM v),
+p AS (SELECT DISTINCT facility, n, CAST(0.95 AS DOUBLE) * (n - 1) AS pos FROM r),
+q AS (
+  SELECT p.facility, p.n,
+    CASE WHEN lo.x = hi.x THEN lo.x ELSE (ceil(p.pos) - p.pos) * lo.x + (p.pos - floor(p.pos)) * hi.x END AS p95
+  FROM p
+  JOIN r lo ON lo.facility IS NOT DISTINCT FROM p.facility AND lo.i = floor(p.pos)
+  JOIN r hi ON hi.facility IS NOT DISTINCT FROM p.facility AND hi.i = ceil(p.pos))
+SELECT facility, n AS messages, p95 AS p95_seconds, p95 < 45 AS within_target FROM q"""
 
 NORMALIZE_CODES = f"""SELECT 'facility' AS column_name, facility AS raw_value, {_f(CODE, 'facility')} AS normalized_value, count(*) AS rows FROM encounters GROUP BY facility
 UNION ALL SELECT 'encounter_type', encounter_type, {_f(TITLE, 'encounter_type')}, count(*) FROM encounters GROUP BY encounter_type
