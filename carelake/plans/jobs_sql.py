@@ -153,7 +153,7 @@ scored_tier AS (
 ALERT_COLS = "patient_id, risk_score, total_encounters, facilities_visited, total_claim_amount, total_labs, alert"
 
 MESSAGES_LAT = f"""lat AS (
-  SELECT *, CAST(epoch_us(received_at) - epoch_us(CAST({_f(MESSAGE_TIME, 'event_time')} AS TIMESTAMPTZ)) AS DOUBLE) / 1000000.0 AS latency_seconds
+  SELECT *, CAST(epoch_us(received_at) - epoch_us(timezone('UTC', {_f(MESSAGE_TIME, 'event_time')})) AS DOUBLE) / 1000000.0 AS latency_seconds
   FROM hl7_messages)"""
 
 ROLLUP = "event_date, facility, encounter_type, count(*) AS encounters, count(DISTINCT patient_id) AS unique_patients"

@@ -14,9 +14,9 @@ TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str):
+def duckdb_rows(folder: str, sql: str, time_zone: str = "UTC"):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
@@ -54,9 +54,9 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, folder: str, sql: str):
+def assert_same(spark_df, folder: str, sql: str, time_zone: str = "UTC"):
     """The Spark result equals the statement's rows as a bag, columns in order."""
-    cols, expected = duckdb_rows(folder, sql)
+    cols, expected = duckdb_rows(folder, sql, time_zone)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalized(tuple(r) for r in spark_df.collect())
     want = normalized(expected)

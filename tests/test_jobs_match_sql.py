@@ -82,3 +82,9 @@ def test_sf001(spark, sf001, name):
 def test_odd_rows(spark, odd, name):
     job, statement = PAIRS[name]
     assert_same(job(spark, odd), odd, statement)
+
+
+@pytest.mark.parametrize("name", ["ingest_latency_p95", "stream_latency_per_hour", "availability_daily", "stream_dedup_messages"])
+def test_statements_do_not_depend_on_the_sql_time_zone(spark, sf001, name):
+    job, statement = PAIRS[name]
+    assert_same(job(spark, sf001), sf001, statement, time_zone="America/New_York")
