@@ -29,8 +29,22 @@ def batch_type_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("message_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def first_delivery_within(stream: DataFrame, horizon: str = "7 days") -> DataFrame:
+    """Redeliveries dropped with state bounded by time (append mode).
+
+    A message id is remembered for ``horizon`` of arrival time after the newest
+    arrival seen, so state holds only recent ids; a copy arriving later than
+    that is kept again.  Within one micro-batch the kept copy is any of them.
+    Use ``first_delivery`` when the exact earliest delivery must win.
+    """
+    return stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["message_id"])
+
+
 def first_delivery(stream: DataFrame) -> DataFrame:
-    """Per message id, the delivery with the earliest arrival (update mode)."""
+    """Per message id, the delivery with the earliest arrival (update mode).
+
+    Exact whatever the batches hold; the state keeps one row per message id.
+    """
     first = F.min(F.struct("received_at", "source_file", *PAYLOAD[1:])).alias("_first")
     return stream.groupBy("message_id").agg(first).select(
         "message_id",

@@ -141,3 +141,17 @@ def test_folding_deltas_keeps_latest_values(spark):
     assert ids == [-1, 3]
     got = {str(r.window_start)[11:16]: r.messages for r in read_latest(spark, f"{out}/sink", keys, keys + ["messages"]).collect()}
     assert got == {"10:00": 3, "10:01": 2}
+
+
+def test_bounded_dedup_drops_redeliveries_within_horizon(spark):
+    from carelake.streaming.operators import first_delivery_within
+    from carelake.streaming.sinks import append_files
+    from carelake.sources.schemas import MESSAGE_SCHEMA
+    out = run_folder(spark, "test_stream_bounded_dedup")
+    landing = _local(f"{out}/landing")
+    _write(landing, "1.json", [dict(_msg(1), received_at="2024-01-01T00:00:10Z"), dict(_msg(2), received_at="2024-01-01T00:00:20Z")])
+    _write(landing, "2.json", [dict(_msg(1), received_at="2024-01-01T02:00:00Z"), dict(_msg(3), received_at="2024-01-01T02:00:05Z")])
+    stream = message_stream(spark, landing, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(append_files(first_delivery_within(stream, "1 day"), f"{out}/sink", f"{out}/_ck"))
+    got = sorted(r.message_id for r in spark.read.parquet(f"{out}/sink").collect())
+    assert got == ["MSG0001", "MSG0002", "MSG0003"]
