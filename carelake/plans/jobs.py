@@ -156,9 +156,9 @@ def last_encounter_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return rollups.last_encounter(clean(spark, root))
 
 
-def return_visits_30d(spark: SparkSession, root: str) -> DataFrame:
-    """Per facility, the share of encounters followed by a return of the patient within 30 days."""
-    return return_visits(clean(spark, root))
+def return_visits_30d(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per facility, the share of encounters followed by a return of the patient within ``days`` days."""
+    return return_visits(clean(spark, root), days)
 
 
 # ------------------------------------------------------------------ patient views
@@ -198,9 +198,9 @@ def high_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def top_patients_by_encounters(spark: SparkSession, root: str) -> DataFrame:
-    """The five patients with most encounters, ranked."""
-    return scoring.top_by_encounters(view(spark, root), 5)
+def top_patients_by_encounters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` patients with most encounters, ranked."""
+    return scoring.top_by_encounters(view(spark, root), k)
 
 
 def claim_totals_per_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -320,17 +320,20 @@ def mask_patient_360(spark: SparkSession, root: str, role: str = "analyst") -> D
     return governance.mask_columns(view(spark, root), role)
 
 
-def lineage_tag(spark: SparkSession, root: str) -> DataFrame:
+def lineage_tag(spark: SparkSession, root: str, source: str = LINEAGE_SOURCE) -> DataFrame:
     """The merged encounters tagged with the name of the producing table."""
-    return governance.lineage_tag(merged(spark, root), LINEAGE_SOURCE)
+    return governance.lineage_tag(merged(spark, root), source)
 
 
 # ------------------------------------------------------------------ checks
 
 
-def dq_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Latest event date of the merged encounters and its freshness status."""
-    return quality.freshness(merged(spark, root))
+def dq_freshness(
+    spark: SparkSession, root: str, check_date=quality.DEFAULT_CHECK_DATE, max_age_days: int | None = None
+) -> DataFrame:
+    """Latest event date of the merged encounters, its age at ``check_date`` and
+    its freshness status (alerting only when ``max_age_days`` is given)."""
+    return quality.freshness(merged(spark, root), check_date, max_age_days)
 
 
 def dq_schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -365,14 +368,14 @@ def availability_daily(spark: SparkSession, root: str) -> DataFrame:
     return quality.daily_availability(_table(spark, root, "uptime_log"))
 
 
-def ingest_latency_p95(spark: SparkSession, root: str) -> DataFrame:
-    """Exact 95th percentile of message arrival latency per facility against 45 s."""
-    return quality.latency_p95(_table(spark, root, "hl7_messages"))
+def ingest_latency_p95(spark: SparkSession, root: str, target: float = quality.LATENCY_TARGET_SECONDS) -> DataFrame:
+    """Exact 95th percentile of message arrival latency per facility against ``target`` seconds."""
+    return quality.latency_p95(_table(spark, root, "hl7_messages"), target)
 
 
-def ingest_latency_p95_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch-based 95th percentile of arrival latency per facility."""
-    return quality.latency_p95_approx(_table(spark, root, "hl7_messages"))
+def ingest_latency_p95_approx(spark: SparkSession, root: str, target: float = quality.LATENCY_TARGET_SECONDS) -> DataFrame:
+    """Sketch-based 95th percentile of arrival latency per facility against ``target`` seconds."""
+    return quality.latency_p95_approx(_table(spark, root, "hl7_messages"), target)
 
 
 # ------------------------------------------------------------------ audits

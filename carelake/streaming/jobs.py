@@ -46,10 +46,12 @@ def _upserted(spark, out: str, keys: list[str], columns: list[str], schema_of: D
     return spark.createDataFrame([], schema_of.schema).select(*columns)
 
 
-def stream_hl7_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Append every delivered message, stamped with its batch time, to the raw events table."""
+def stream_hl7_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Append every delivered message, stamped with its batch time, to the raw
+    events table; ``max_files_per_trigger`` is the rate limit per batch."""
     out = _prepare(spark, "stream_hl7_ingest")
-    run_to_end(append_files(ops.stamp_ingestion(messages(spark, root)), f"{out}/bronze/hl7_events", f"{out}/_checkpoint"))
+    stream = messages(spark, root, max_files_per_trigger)
+    run_to_end(append_files(ops.stamp_ingestion(stream), f"{out}/bronze/hl7_events", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/bronze/hl7_events")
 
 

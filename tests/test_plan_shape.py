@@ -43,3 +43,18 @@ def test_change_feed_probe_reads_one_column(spark, sf001):
     plan = _plan(jobs.change_feed_has_inserts(spark, sf001))
     scan = next(line for line in plan.splitlines() if "encounter_changes.parquet" in line)
     assert "ReadSchema: struct<op:string>" in scan
+
+
+def test_survivor_is_limited_before_the_shuffle(spark, sf001):
+    for df in (jobs.clean(spark, sf001), jobs.cdc_apply(spark, sf001)):
+        lines = _plan(df).splitlines()
+        limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(encounter_id" in line]
+        assert exchanges and any(i > exchanges[0] for i in limits), "no partial limit below the shuffle"
+
+
+def test_gate_ranks_no_full_group(spark, sf001):
+    from carelake.operators.cleaning import gate_encounters
+    plan = _plan(gate_encounters(spark.read.parquet(f"{sf001}/encounters.parquet")))
+    windows = [line for line in plan.splitlines() if "Window [" in line or "Window(" in line]
+    assert windows and "WindowGroupLimit" in plan

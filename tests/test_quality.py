@@ -63,3 +63,11 @@ def test_availability_edges(spark):
     assert got["B"].availability == 0.0 and got["B"].status == "BREACHED"
     assert got["C"].availability == 0.9999 and got["C"].status == "BREACHED"
     assert got["D"].uptime_total == 0.0 and got["D"].status == "BREACHED"
+
+
+def test_job_parameters(spark, sf001):
+    from carelake.plans import jobs
+    fresh = jobs.dq_freshness(spark, sf001, dt.date(2024, 6, 1), max_age_days=1).collect()[0]
+    assert fresh.status == ("OK" if fresh.age_days <= 1 else "ALERT")
+    assert jobs.top_patients_by_encounters(spark, sf001, k=2).count() == 2
+    assert jobs.lineage_tag(spark, sf001, "x").select("_lineage_source").distinct().collect()[0][0] == "x"
