@@ -29,8 +29,8 @@ from carelake.sources.schemas import FEEDS
 STEPS = ("land", "clean", "merge", "rollup", "patient_view", "checks")
 
 
-def _step(spark: SparkSession, root: str, name: str, work: Callable[[], None]) -> bool:
-    marker = f"{root}/_run/{name}"
+def _step(spark: SparkSession, root: str, run_id: str, name: str, work: Callable[[], None]) -> bool:
+    marker = f"{root}/_run/{run_id}/{name}"
     if exists(spark, marker):
         return False
     work()
@@ -44,11 +44,14 @@ def run_lakehouse(
     changes: DataFrame,
     root: str,
     stop_after: str | None = None,
+    run_id: str = "current",
 ) -> DataFrame:
     """Run (or resume) every layer under ``root``; rows per written table.
 
     ``feeds`` maps each feed name to its header CSV location.  ``stop_after``
-    ends the run after the named step, as an interrupted run would.
+    ends the run after the named step, as an interrupted run would.  Steps
+    committed under the same ``run_id`` are skipped on a restart; a new load of
+    the feeds takes a new ``run_id`` and runs every step again.
     """
     use_utc(spark)
     root = root.rstrip("/")
@@ -66,7 +69,7 @@ def run_lakehouse(
         "checks": lambda: publish_table(slo_report(read(f"{silver}/encounters")).coalesce(1), f"{root}/checks/slo_report"),
     }
     for name in STEPS:
-        _step(spark, root, name, work[name])
+        _step(spark, root, run_id, name, work[name])
         if name == stop_after:
             break
     return run_summary(spark, root)
