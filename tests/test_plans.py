@@ -91,3 +91,17 @@ def test_refresh_rewrites_only_affected_buckets(spark, sf001):
     assert untouched and all(after[d] == before[d] for d in untouched)
     want = patient_view(demo, apply_changes(base, changes), claims, labs)
     assert sorted(read_patient_view(spark, target).collect()) == sorted(want.collect())
+
+
+def test_previous_versions_are_deleted_only_when_written_here(spark):
+    out = run_folder(spark, "test_previous")
+    foreign = f"{out}/foreign"
+    spark.range(3).write.parquet(foreign)
+    publish_table(spark.range(4), foreign)
+    kept = os.listdir(os.path.join(_local(out), "_previous"))
+    assert len(kept) == 1 and spark.read.parquet(foreign).count() == 4
+    own = f"{out}/own"
+    publish_table(spark.range(2), own)
+    publish_table(spark.range(5), own)
+    assert len(os.listdir(os.path.join(_local(out), "_previous"))) == 1
+    assert spark.read.parquet(own).count() == 5
