@@ -105,3 +105,20 @@ def test_previous_versions_are_deleted_only_when_written_here(spark):
     publish_table(spark.range(5), own)
     assert len(os.listdir(os.path.join(_local(out), "_previous"))) == 1
     assert spark.read.parquet(own).count() == 5
+
+
+def test_compaction_plans_files_from_the_target_size(spark, sf001):
+    import math
+    clean = clean_encounters(spark.read.parquet(f"{sf001}/encounters.parquet"))
+    table = f"{run_folder(spark, 'test_compact_target')}/silver/encounters"
+    clean.repartition(12).write.partitionBy("event_date").parquet(table)
+    before = file_sizes(spark, table)
+    target = 16384
+    planned = sum(max(1, math.ceil(sum(v) / target)) for v in before.values())
+    stats = compact(spark, table, target_file_bytes=target)
+    after = file_sizes(spark, table)
+    assert set(after) == set(before)
+    # Range boundaries can split a partition's rows over two tasks, and sampled
+    # boundaries are not exactly even, so allow one file per boundary and a margin.
+    assert stats["files_after"] <= 1.25 * (planned + len(after))
+    assert stats["files_after"] < stats["files_before"]
