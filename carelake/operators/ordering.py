@@ -85,9 +85,12 @@ def exact_percentile(
         F.coalesce(F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
         F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    pos = F.lit(p) * (F.col("_total") - 1)
+
+    def position() -> Column:
+        return F.lit(p) * (F.col("_total") - 1)
+
     targets = (
-        blocks.select("*", F.explode(F.array_distinct(F.array(F.floor(pos), F.ceil(pos)))).alias("_rank"))
+        blocks.select("*", F.explode(F.array_distinct(F.array(F.floor(position()), F.ceil(position())))).alias("_rank"))
         .filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_n")))
         .select(
             (F.shiftleft(F.col("_part"), _RECORD_BITS) + F.col("_first") + F.col("_rank") - F.col("_start")).alias("_row_id"),
@@ -96,14 +99,12 @@ def exact_percentile(
         )
     )
     picked = tagged.join(targets, "_row_id")
-    pos = F.lit(p) * (F.col("_total") - 1)
-    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
     agg = picked.groupBy(*keys).agg(
         F.first("_total").alias("_total"),
-        F.max(F.when(F.col("_rank") == lo_rank, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("_hi"),
+        F.max(F.when(F.col("_rank") == F.floor(position()), F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == F.ceil(position()), F.col("_v"))).alias("_hi"),
     )
-    pos = F.lit(p) * (F.col("_total") - 1)
+    pos = position()
     interpolated = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
         (F.ceil(pos) - pos) * F.col("_lo") + (pos - F.floor(pos)) * F.col("_hi")
     )
