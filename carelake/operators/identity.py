@@ -6,12 +6,8 @@ dates are equal and non-null.  Clusters are the connected components of the
 links, so links chain.
 
 Each link rule defines match groups (one per SSN, one per name and birth date).
-Components are found by min-label propagation over the bipartite graph of
-entries and groups: every round, a group takes the smallest label of its
-members and every entry the smallest label of its groups.  A round is two
-aggregations and two joins, never a pairing of group members, so a group of a
-million entries costs a million rows, not a trillion pairs.  Rounds continue
-until no label changes; each round's labels are checkpointed to cut lineage.
+Components come from ``carelake.operators.components``, which never pairs the
+members of a group.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import digits_only, normalize_name
+from carelake.operators.components import connected_labels
 
 
 def match_groups(demographics: DataFrame) -> DataFrame:
@@ -39,27 +36,10 @@ def match_groups(demographics: DataFrame) -> DataFrame:
     return members.join(sizes.select("group"), "group").select("patient_id", "group")
 
 
-def connected_labels(members: DataFrame) -> DataFrame:
-    """Smallest member id of each entry's component, for entries in any group."""
-    labels = members.select("patient_id").distinct().withColumn("label", F.col("patient_id")).checkpoint(eager=True)
-    while True:
-        group_min = members.join(labels, "patient_id").groupBy("group").agg(F.min("label").alias("_g"))
-        offered = members.join(group_min, "group").groupBy("patient_id").agg(F.min("_g").alias("_offer"))
-        updated = labels.join(offered, "patient_id", "left").select(
-            "patient_id",
-            F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = updated.filter("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-
-
 def identity_clusters(demographics: DataFrame) -> DataFrame:
     """One row per registry entry: its cluster (smallest patient id of the
     component, itself when unlinked) and the cluster's number of entries."""
-    labels = connected_labels(match_groups(demographics))
+    labels = connected_labels(match_groups(demographics), "patient_id")
     entries = demographics.select("patient_id").join(labels, "patient_id", "left").select(
         "patient_id", F.coalesce("label", "patient_id").alias("cluster_id")
     )
