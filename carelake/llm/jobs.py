@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelake.llm.folds import checksum_is
 from carelake.llm.near_duplicates import near_duplicate_groups
 from carelake.llm.quality_classifier import score_quality
+from carelake.llm.repeated_passages import cut_repeats
 from carelake.llm.toxicity import score_toxicity
 
 
@@ -40,3 +41,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 85% alike."""
     return near_duplicate_groups(_table(spark, root, "documents"), similarity=0.85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once 100-byte repeats are cut, as a digest."""
+    cut = cut_repeats(_table(spark, root, "documents").select("doc_id", "text"), length=100)
+    return cut.select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -9,7 +9,7 @@ text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +51,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[:n], _inverses[:n]
 
 
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the strings ``data[start:end]`` of given starts and
+    ends, equal for equal bytes, from prefix sums computed once."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
+    return lambda start, end: mixed((sums[end] - sums[start]) * inverse[start])
+
+
 @dataclass
 class Words:
     """Words of several texts: text ``i`` owns words ``first[i]`` to ``first[i + 1]``."""
@@ -62,10 +71,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash for each word, equal for equal bytes."""
-        power, inverse = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-        return mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        return prefix_hashes(self.data)(self.starts, self.ends)
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
