@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.benchmark_leaks import benchmark_hits
 from carelake.llm.folds import checksum_is
 from carelake.llm.near_duplicates import near_duplicate_groups
 from carelake.llm.quality_classifier import score_quality
 from carelake.llm.repeated_passages import cut_repeats
+from carelake.llm.source_mixing import mix_sources
 from carelake.llm.toxicity import score_toxicity
 
 
@@ -53,3 +55,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, one row for each pair."""
+    items = _table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
+    found = _table(spark, root, "documents").select("doc_id", F.explode(benchmark_hits(items)).alias("hit"))
+    return found.select("doc_id", "hit.*")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    mix = mix_sources(_table(spark, root, "documents"), weights=(3.0, 1.0, 2.0), total=1.5, most=2.0, with_text=False)
+    taken = mix.blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
+    return mix.documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"
+    )
