@@ -42,7 +42,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 85% alike."""
-    return near_duplicate_groups(_table(spark, root, "documents"), similarity=0.85)
+    return near_duplicate_groups(_table(spark, root, "documents"), similarity=0.85).drop("mark")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

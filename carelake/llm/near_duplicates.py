@@ -39,7 +39,7 @@ SKETCH_BITS = 256
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_000_000
 
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
+_SIGNATURE = "doc_id long, mark long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 
 
 def _multipliers() -> np.ndarray:
@@ -93,13 +93,14 @@ def _signatures(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(start, end - start),
+                        batch.column("mark").slice(start, end - start),
                         pa.array(sizes),
                         pa.array(whole[0].view(np.int64)),
                         pa.array(whole[1].view(np.int64)),
                         pa.ListArray.from_arrays(lists, hashed.ravel().view(np.int64)),
                         pa.array(drawn, pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+                    names=["doc_id", "mark", "n_shingles", "set_a", "set_b", "bands", "sketch"],
                 )
 
     return run
@@ -213,8 +214,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     """One row per document: its shingle count and its group of near duplicates.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
-    reachable over links) and ``kept`` (the document is that one).  Two
+    ``doc_id``, ``mark`` (a hash of the text, telling rows apart that share an
+    id), ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
+    links) and ``kept`` (the document is that one).  Two
     documents are linked when their sets of ``width``-word shingles, after
     lowering A-Z, have a Jaccard similarity of at least ``similarity`` (read in
     whole percent).  A text with fewer words is one shingle; null and empty
@@ -224,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     """
     workspace(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures(width), _SIGNATURE).checkpoint(eager=True)
+    signed = texts.withColumn("mark", F.xxhash64("text")).mapInArrow(_signatures(width), _SIGNATURE).checkpoint(eager=True)
     same_set = ["n_shingles", "set_a", "set_b"]
     linkable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = linkable.groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
@@ -255,6 +257,23 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
 
     # Only classes that are linked, or hold several documents, differ from their own id.
     named = classes.join(labels, "rep", "left").select(*same_set, F.coalesce("label", "rep").alias("component_id"))
-    alone = signed.filter("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    grouped = linkable.join(named, same_set).select("doc_id", "n_shingles", "component_id")
+    alone = signed.filter("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "mark", "n_shingles", F.col("doc_id").alias("component_id"))
+    grouped = linkable.join(named, same_set).select("doc_id", "mark", "n_shingles", "component_id")
     return grouped.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns kept.
+
+    The document with the smallest id stays.  Of several rows of a group that
+    share that id one stays.
+    """
+    groups = near_duplicate_groups(docs, similarity, width).filter("kept").select("doc_id", "mark", "component_id")
+    groups = groups.checkpoint(eager=True)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.select("row", F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("row.text").cast("string")).alias("mark"))
+    # Null ids never meet in the join; such rows always stay.
+    known = rows.filter("doc_id IS NOT NULL").join(groups.dropna().distinct(), ["doc_id", "mark"])
+    if groups.dropna().groupBy("doc_id", "component_id").count().filter("count > 1").limit(1).count():
+        known = known.groupBy("doc_id", "component_id").agg(F.min_by("row", "mark").alias("row"))
+    return known.select("row.*").unionByName(docs.filter(F.col("doc_id").isNull()))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.llm.tokens import text_slices, words_of
 from carelake.session import workspace
@@ -160,18 +161,23 @@ def fit_discriminant(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discr
     return Discriminant(prior, means, np.linalg.inv(factors), -np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1))
 
 
+def fit_quality(measured: DataFrame, labels: DataFrame) -> Discriminant:
+    """The discriminant of the rows of ``measured`` that ``labels`` (``doc_id``,
+    ``label``) marks 0 or 1; other and null labels are ignored, and a repeated
+    label row counts again."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
+    return fit_discriminant(measured.join(known.filter("label IN (0, 1)"), "doc_id"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold`` on).
 
-    ``labels`` holds ``doc_id`` and ``label`` (0 or 1) of the rows to learn from;
-    other labels, and null ones, are ignored, and a repeated label row counts
-    again.  Null and empty texts are scored like any other.  Columns of ``docs``
-    other than ``doc_id`` and ``text`` are neither used nor returned.
+    Null and empty texts are scored like any other.  Columns of ``docs`` other
+    than ``doc_id`` and ``text`` are neither used nor returned.
     """
     workspace(docs.sparkSession)
     measured = text_statistics(docs).checkpoint(eager=True)
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
-    model = fit_discriminant(measured.join(known.filter("label IN (0, 1)"), "doc_id"))
+    model = fit_quality(measured, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,3 +189,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
             )
 
     return measured.mapInArrow(run, "doc_id long, score double, predicted int")
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` whose quality score reaches ``threshold``, all columns kept."""
+    model = fit_quality(text_statistics(docs), labels)
+
+    @F.arrow_udf(T.BooleanType())
+    def good(texts: pa.Array) -> pa.Array:
+        found = [model.score(statistics(data, offsets)) >= threshold for _, _, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate(found) if found else [], pa.bool_())
+
+    return docs.filter(good(F.col("text").cast("string")))

@@ -313,3 +313,19 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows = docs.select(*keys, F.struct(*others).alias("row"), _pack(F.col("text").cast("string")).alias("packed"))
     cut = rows.join(places, ["doc", "version"], "left").select("row", _cut(length)("packed", "places").alias("_cut"))
     return cut.select("row", "_cut.*")
+
+
+@F.arrow_udf(T.StringType())
+def _decoded(kept: pa.Array) -> pa.Array:
+    return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+
+def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``; every row stays.
+
+    A character that loses some of its bytes goes as a whole.  ``n_chars``, where
+    there is such a column, follows the new text.
+    """
+    cut = cut_repeats(docs, length).select("row", _decoded("kept").alias("text"))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return cut.select(*[(own[c] if c in own else F.col("row").getField(c)).alias(c) for c in docs.columns])

@@ -214,22 +214,22 @@ def mix_sources(
 
     known = placed.join(parts.withColumnRenamed("source", "_s").withColumnRenamed("part", "_p"), (F.col("part") == F.col("_p")) & F.col("source").eqNullSafe(F.col("_s")))
     known = known.join(F.broadcast(shares.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
-    pieces = known.select("source_no", "row", F.explode(_pieces(block_words)(F.col("before") + F.col("start"), "size", "text")).alias("_piece"))
+    pieces = known.select("source_no", "row", "doc_id", F.explode(_pieces(block_words)(F.col("before") + F.col("start"), "size", "text")).alias("_piece"))
     packed = pieces.groupBy("source_no", F.col("_piece.block").alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("_piece.at", "row", "_piece.words", "_piece.text"))).alias("parts")
+        F.sort_array(F.collect_list(F.struct("_piece.at", "row", "doc_id", "_piece.words", "_piece.text"))).alias("parts")
     )
     packed = packed.join(slot, ["source_no", "block"])
 
     def within(part):
         words = F.greatest(F.lit(0), F.least(part["words"], F.col("limit") - part["at"])).cast("int")
         cut = F.when(words == part["words"], part["text"]).otherwise(F.call_function("substring_index", part["text"], F.lit(" "), words))
-        return F.struct(part["row"].alias("row"), words.alias("words"), cut.alias("text"))
+        return F.struct(part["row"].alias("row"), part["doc_id"].alias("doc_id"), words.alias("words"), cut.alias("text"))
 
     taken = F.filter(F.transform("parts", within), lambda part: part["words"] > 0)
     mix = packed.select("source_no", "shard", "position", taken.alias("_taken")).join(F.broadcast(shares.select("source_no", "source")), "source_no")
     columns = [
         F.aggregate("_taken", F.lit(0), lambda total, part: total + part["words"]).alias("n_words"),
-        F.transform("_taken", lambda part: F.struct(part["row"].alias("row"), part["words"].alias("words"))).alias("parts"),
+        F.transform("_taken", lambda part: part.dropFields("text")).alias("parts"),
     ]
     if with_text:
         columns.append(F.concat_ws(" ", F.transform("_taken", lambda part: part["text"])).alias("text"))
