@@ -13,6 +13,7 @@ from carelake.llm.benchmark_leaks import benchmark_hits
 from carelake.llm.folds import checksum_is
 from carelake.llm.near_duplicates import near_duplicate_groups
 from carelake.llm.quality_classifier import score_quality
+from carelake.llm.quality_rules import judge_quality
 from carelake.llm.repeated_passages import cut_repeats
 from carelake.llm.source_mixing import mix_sources
 from carelake.llm.toxicity import score_toxicity
@@ -71,3 +72,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix.documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"
     )
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether the rules keep it."""
+    return judge_quality(_table(spark, root, "documents"))

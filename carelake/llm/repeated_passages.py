@@ -76,6 +76,18 @@ def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, i
         yield 0, 1, start, min(start + CHUNK + length - 1, int(offsets[-1]))
 
 
+def _later(name: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Marks the rows that come after another one with their name and content."""
+    order = np.lexsort((place, doc, content, name))
+    n, c, d, p = name[order], content[order], doc[order], place[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (n[1:] != n[:-1]) | (c[1:] != c[:-1])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = (d != d[first]) | (p != p[first])
+    return later
+
+
 def _name_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,6 +96,10 @@ def _name_stretches(length: int):
                 for _, _, low, high in _pieces(offsets, length):
                     name, content, text, start, count = _stretches(data[low:high], np.clip(offsets, low, high) - low, length)
                     place = (start + low - offsets[text]) << 7 | (count - 1)
+                    # Copies within the slice are settled here and spread at random.
+                    copies = _later(name, content, doc[row + text], place)
+                    name[copies] = mixed(np.flatnonzero(copies).astype(np.uint64) + content[copies] + doc[row + text[copies]].view(np.uint64))
+                    place[copies] = ~place[copies]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in (name.view(np.int64), content.view(np.int64), doc[row + text], version[row + text], place)],
                         names=["name", "content", "doc", "version", "place"],
@@ -96,7 +112,8 @@ _FOUND = "kind int, name long, doc long, version long, place long"
 
 
 def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads rows sorted by name, content, doc and place.  Rows after the first
+    """Reads rows sorted by name, content, doc and place (inverted where a row is
+    known to be removed, which passes it through).  Rows after the first
     with their content are removed; first rows whose name has several contents
     are edges.  Holds at most ``CROWD`` rows of the open name."""
     columns = ("name", "content", "doc", "version", "place")
@@ -112,6 +129,14 @@ def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if not batch.num_rows:
             continue
         rows = np.stack([batch.column(c).to_numpy() for c in columns])
+        settled = rows[4] < 0
+        if settled.any():
+            gone = rows[np.ix_([0, 2, 3, 4], np.flatnonzero(settled))]
+            gone[3] = ~gone[3]
+            yield out(REMOVED, gone)
+            rows = rows[:, ~settled]
+            if not rows.shape[1]:
+                continue
         if last is not None:
             rows = np.column_stack([last, rows])
         new = np.ones(rows.shape[1], dtype=bool)
