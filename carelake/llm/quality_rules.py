@@ -18,13 +18,10 @@ from carelake.session import workspace
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that",
-    "der", "die", "und", "den", "zu", "das",
-    "de", "la", "le", "et", "les", "des",
-    "que", "el", "en", "y", "los",
-)
-CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[.,;:!?]", r"[#*$%&|<>]", r"[^\x00-\x7F]")
+COMMON_WORDS = ("the", "of", "and", "to", "der", "die", "und", "den", "de", "la", "le", "les", "que", "el", "en", "los")
+# Counted one by one; the other classes are lower-case letters and what is not ASCII.
+MARKED_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?]", "[#*$%&|<>]")
+N_CLASSES = len(MARKED_CLASSES) + 2
 
 MIN_WORDS = 50
 MIN_COMMON = 20
@@ -88,13 +85,14 @@ def _distance(p: Column, reference: list[float]) -> Column:
 def measure(docs: DataFrame) -> DataFrame:
     """Counts and histograms of every text: one row for each row of ``docs``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), WHITE_SPACE, "  "), F.lit(" "))
 
-    def common(t: Column) -> Column:
-        counts = [
-            ((F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("double") for w in COMMON_WORDS
-        ]
-        return F.array(*counts)
+    # Few characters are neither small letters nor spaces, so the classes are counted on those.
+    def classes(marks: Column) -> Column:
+        marked = [F.regexp_count(marks, F.lit(c)).cast("double") for c in MARKED_CLASSES]
+        other = (F.octet_length(text) - F.length(text)).cast("double")
+        return F.array(*marked, F.length(text) - F.length(marks), other)
+
+    common = [((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("double") for w in COMMON_WORDS]
 
     def counts(words: Column) -> Column:
         return F.struct(
@@ -108,14 +106,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
     words = F.filter(F.split(text, WHITE_SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    classes = F.array(*[F.regexp_count(text, F.lit(c)).cast("double") for c in CHARACTER_CLASSES])
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
         _with(words, counts).alias("counts"),
         _with(lines, repeats).alias("n_dup_lines"),
-        classes.alias("classes"),
-        _with(spaced, common).alias("common"),
+        _with(F.regexp_replace(text, "[a-z ]+", ""), classes).alias("classes"),
+        F.array(*common).alias("common"),
     )
 
 
@@ -125,13 +122,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed`` marks texts with fewer than 50 words, or with more than half
     of their words in repeated three-word windows.  ``kept`` further asks that
     the character classes lie close to those of some language, and the common
-    words too where a text has at least 20 of them.  References are averages by
+    words too (in lower case, between single spaces) where a text has at least 20 of them.  References are averages by
     ``lang`` over texts that pass the base rules, one small row for each
     language; without any, distances are 0.  Null and empty texts have no words
     and fail.  Other columns are ignored.
     """
     workspace(docs.sparkSession)
-    symbols = CHARACTER_CLASSES.index(r"[#*$%&|<>]")
+    symbols = MARKED_CLASSES.index("[#*$%&|<>]")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = measure(docs).select(
         "doc_id", "lang", "counts.*", "n_dup_lines", F.col("classes")[symbols].cast("long").alias("n_symbols"), "classes", "common"
@@ -139,9 +136,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     found = found.withColumn("base_failed", failed).checkpoint(eager=True)
     found = found.withColumn("_classes", _shares(F.col("classes"))).withColumn("_common", _shares(F.col("common")))
 
-    averages = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("_classes", len(CHARACTER_CLASSES)), ("_common", len(COMMON_WORDS))) for i in range(n)]
+    averages = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("_classes", N_CLASSES), ("_common", len(COMMON_WORDS))) for i in range(n)]
     references = found.filter(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*averages).collect()
-    cut = 1 + len(CHARACTER_CLASSES)
+    cut = 1 + N_CLASSES
 
     def nearest(column: str, rows: list[list[float]]) -> Column:
         distances = [_distance(F.col(column), row) for row in rows]
