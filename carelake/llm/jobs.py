@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.benchmark_leaks import benchmark_hits
+from carelake.llm.context_trees import score_texts
 from carelake.llm.folds import checksum_is
 from carelake.llm.near_duplicates import near_duplicate_groups
+from carelake.llm.page_text import extract_text
 from carelake.llm.quality_classifier import score_quality
 from carelake.llm.quality_rules import judge_quality
 from carelake.llm.repeated_passages import cut_repeats
@@ -77,3 +79,17 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word and repetition counts of every document, and whether the rules keep it."""
     return judge_quality(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to a model of six of seven folds."""
+    docs, held_out = _table(spark, root, "documents"), checksum_is("doc_id", 7, 2)
+    scored = score_texts(docs, docs.filter(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )

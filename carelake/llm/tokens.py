@@ -73,6 +73,10 @@ class Words:
         """One 64-bit hash for each word, equal for equal bytes."""
         return prefix_hashes(self.data)(self.starts, self.ends)
 
+    def inside(self) -> np.ndarray:
+        """Marks the bytes that belong to words."""
+        return ~_IS_SPACE[self.data]
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
