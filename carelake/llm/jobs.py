@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.benchmark_leaks import benchmark_hits
+from carelake.llm.chat_repair import repair_chats
 from carelake.llm.context_trees import score_texts
 from carelake.llm.folds import checksum_is
 from carelake.llm.near_duplicates import near_duplicate_groups
@@ -93,3 +94,8 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every chat turn with its repaired role, rendered for training."""
+    return repair_chats(_table(spark, root, "conversations"))
