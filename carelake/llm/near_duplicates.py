@@ -36,8 +36,8 @@ from carelake.session import workspace
 BANDS, BAND_ROWS = 24, 4
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 256
-BLOCK_MEMBERS = 1024
-BLOCK_SHINGLES = 1_000_000
+BLOCK_MEMBERS = 512
+BLOCK_SHINGLES = 500_000
 
 _SIGNATURE = "doc_id long, mark long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = (9, 10, 11, 12, 13, 32)
 
 _IS_SPACE = np.zeros(256, dtype=bool)
