@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import _col
 
-# Accepted encounter times: yyyy-MM-dd HH:mm:ss with an optional fraction of up
-# to six digits, the same with T instead of the space, or a bare date.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# Accepted encounter times: yyyy-MM-dd HH:mm:ss with an optional fraction of any
+# length, the same with T instead of the space, or a bare date.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Accepted message times: yyyy-MM-ddTHH:mm:ss, optionally ending in Z (UTC).
-MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 # A plain decimal: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Exact money arithmetic happens in this type; results are rounded to cents.
+# Amounts have up to 28 whole digits; longer ones count as unusable.  Digits past
+# the tenth of a fraction cannot change how it rounds to cents, so they go.
 MONEY_TYPE = "decimal(38,10)"
 
 
 def parse_event_time(c: Column | str) -> Column:
     """Encounter time as a UTC timestamp, or null when it does not follow the rule."""
     c = _col(c)
-    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp"))
+    micros = F.regexp_replace(c, r"(\.[0-9]{6})[0-9]+\z", "$1")
+    return F.when(c.rlike(EVENT_TIME_PATTERN), micros.try_cast("timestamp"))
 
 
 def parse_message_time(c: Column | str) -> Column:
@@ -42,16 +45,16 @@ def parse_message_time(c: Column | str) -> Column:
 
 
 def is_plain_decimal(c: Column | str) -> Column:
-    """True when the value, stripped of spaces, is a plain decimal; false otherwise
-    (null included)."""
-    return F.coalesce(F.trim(_col(c)).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
+    """True when the value, stripped of spaces, is a plain decimal within the range
+    of ``MONEY_TYPE``; false otherwise (null included)."""
+    return parse_amount(c).isNotNull()
 
 
 def parse_amount(c: Column | str) -> Column:
     """Exact decimal value of a money or result text, or null when not a plain decimal."""
     c = _col(c)
     stripped = F.trim(c)
-    return F.when(stripped.rlike(PLAIN_DECIMAL_PATTERN), stripped.try_cast(MONEY_TYPE))
+    return F.when(stripped.rlike(PLAIN_DECIMAL_PATTERN), F.regexp_replace(stripped, r"(\.[0-9]{10})[0-9]+\z", "$1").try_cast(MONEY_TYPE))
 
 
 def money(total: Column) -> Column:

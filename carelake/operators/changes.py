@@ -54,14 +54,16 @@ def apply_changes(base: DataFrame, changes: DataFrame, updatable: tuple[str, ...
     * D: base rows whose key has a D row are removed.
     * I: rows are added with the time parsed (unparsable stays, as null) and no
       other cleaning; an insert replaces its key's base row, survives a delete
-      and receives no update; several inserts keep the cleaning survivor.
+      and receives no update; several inserts keep the cleaning survivor.  A feed
+      without the insert columns cannot build rows: its inserts change nothing.
     """
     valid = changes.filter(is_valid_op())
+    builds_rows = has_insert_columns(changes)
     updatable = tuple(c for c in updatable if c in changes.columns)
     aggs = [F.max(F.when(F.col("op") == "U", F.col(c))).alias(f"_new_{c}") for c in updatable]
     aggs += [
         F.max(F.col("op") == "D").alias("_deleted"),
-        F.max(F.col("op") == "I").alias("_inserted"),
+        F.max((F.col("op") == "I") & F.lit(builds_rows)).alias("_inserted"),
     ]
     per_key = valid.groupBy(KEY).agg(*aggs)
     kept = base.join(per_key, KEY, "left").filter(
@@ -73,7 +75,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, updatable: tuple[str, ...
             for c in SILVER_ENCOUNTER_COLUMNS
         ]
     )
-    if not has_insert_columns(changes):
+    if not builds_rows:
         return kept
     inserts = keep_survivor(_typed_inserts(valid.filter(F.col("op") == "I")))
     return kept.unionByName(inserts.select(*SILVER_ENCOUNTER_COLUMNS))

@@ -22,7 +22,7 @@ from carelake.plans.maintenance import compact
 from carelake.plans.merge import apply_batch, merge_partitions, merge_stored
 from carelake.plans.publish import publish_table
 from carelake.plans.refresh import read_patient_view, refresh_patient_view, store_patient_view
-from carelake.session import run_folder, use_utc
+from carelake.session import run_folder, use_utc, workspace
 from carelake.sources.feeds import read_table
 from carelake.sources.schemas import CHANGE_FEED_SCHEMA, MESSAGE_SCHEMA, SILVER_ENCOUNTER_COLUMNS
 
@@ -34,6 +34,7 @@ DECLARED = {"encounter_changes": CHANGE_FEED_SCHEMA, "hl7_messages": MESSAGE_SCH
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
+    workspace(spark)
     return read_table(spark, root, name, DECLARED.get(name))
 
 

@@ -46,8 +46,10 @@ def land_feeds(spark: SparkSession, sources: dict[str, str], bronze_root: str) -
 
 
 def layout_by_date(df: DataFrame, cluster_by: str = "patient_id") -> DataFrame:
-    """Balanced layout for a date-partitioned write, rows clustered by patient."""
-    return df.repartitionByRange(DATE_COL, cluster_by).sortWithinPartitions(DATE_COL, cluster_by)
+    """Balanced layout for a date-partitioned write, rows clustered by patient.
+
+    The encounter id comes last, so one patient's rows of a day can be split."""
+    return df.repartitionByRange(DATE_COL, cluster_by, "encounter_id").sortWithinPartitions(DATE_COL, cluster_by)
 
 
 def store_encounters(df: DataFrame, target: str) -> str:

@@ -13,7 +13,7 @@ import math
 
 from pyspark.sql import SparkSession
 
-from carelake.plans.publish import file_sizes, publish_table
+from carelake.plans.publish import file_sizes, publish_table, recover_table
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -32,13 +32,16 @@ def compact(
 ) -> dict:
     """Rewrite ``table`` into about one file per ``target_file_bytes`` of each
     partition, rows ordered by ``cluster_by``.  Returns file counts before and after."""
+    recover_table(spark, table)
     before = file_sizes(spark, table)
     n_files = plan_file_count(before, target_file_bytes)
     df = spark.read.parquet(table)
     total_bytes = sum(sum(f) for f in before.values()) or 1
     rows = df.count()
     rows_per_file = max(1, math.ceil(rows * target_file_bytes / total_bytes))
-    laid_out = df.repartitionByRange(max(1, n_files), partition_col, cluster_by).sortWithinPartitions(
+    # The row's own key lets a value with very many rows be split.
+    own_key = [c for c in ("encounter_id",) if c in df.columns]
+    laid_out = df.repartitionByRange(max(1, n_files), partition_col, cluster_by, *own_key).sortWithinPartitions(
         partition_col, cluster_by
     )
     publish_table(

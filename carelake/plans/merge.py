@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from carelake.operators.changes import KEY, STATUS_TARGETS, apply_changes, apply_changes_ordered, is_valid_op
 from carelake.plans.layers import DATE_COL, layout_by_date, store_encounters
-from carelake.plans.publish import exists, partition_dir, publish_partitions, write_marker
+from carelake.plans.publish import exists, partition_dir, publish_partitions, recover_table, write_marker
+from carelake.session import workspace
 from carelake.sources.schemas import SILVER_ENCOUNTER_COLUMNS
 
 
@@ -25,6 +26,7 @@ def merge_stored(spark: SparkSession, table: str, changes: DataFrame) -> DataFra
     The merged plan reads the old table, so it is written to staging first and
     swapped in only afterwards; counts come from the published table.
     """
+    recover_table(spark, table)
     before = spark.read.parquet(table)
     rows_before = before.count()
     merged = apply_changes(before.select(*SILVER_ENCOUNTER_COLUMNS), changes)
@@ -43,8 +45,9 @@ def touched_dates(stored: DataFrame, changes: DataFrame, apply) -> list:
     Only the changed keys' rows are merged to find them (a semi-join with the
     feed's keys), and the list is bounded by the number of date partitions.
     """
+    workspace(stored.sparkSession)
     keys = changes.filter(is_valid_op()).select(KEY).distinct()
-    affected = stored.join(keys, KEY, "left_semi")
+    affected = stored.join(keys, KEY, "left_semi").checkpoint(eager=True)  # read twice below
     dates = affected.select(DATE_COL).unionByName(apply(affected, changes).select(DATE_COL))
     return [r[0] for r in dates.distinct().collect()]
 
@@ -56,6 +59,7 @@ def merge_partitions(spark: SparkSession, table: str, changes: DataFrame, ordere
     removed, and inserted rows with a null date go to the null-date partition.
     Returns the partition folders that now hold rewritten data.
     """
+    recover_table(spark, table)
     stored = spark.read.parquet(table).select(*SILVER_ENCOUNTER_COLUMNS)
     apply = apply_changes_ordered if ordered else apply_changes
     dates = touched_dates(stored, changes, apply)

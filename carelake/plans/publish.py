@@ -97,6 +97,57 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     mark_written(path)
 
 
+def _read_marker(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text.split("\n")
+
+
+def _swap_marker(target: str) -> str:
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_swap-{name}"
+
+
+def _close_swap(spark: SparkSession, target: str, token: str) -> None:
+    """Drop the record of a finished swap; one left by another run joins the old copies."""
+    parent, name = target.rsplit("/", 1)
+    if _swap_marker(target) in _WRITTEN:
+        fs, p = _path(spark, _swap_marker(target))
+        fs.delete(p, False)
+        return
+    _rename(spark, _swap_marker(target), f"{parent}/_previous/_swapped-{name}-{token}")
+
+
+def recover_table(spark: SparkSession, target: str) -> None:
+    """Finish a replacement that was stopped between its renames.
+
+    The record of a swap is written once the new files are complete, so going
+    forward always gives the whole new table.  Jobs that read a table they will
+    replace call this first; without a record it does nothing.
+    """
+    target = target.rstrip("/")
+    if not exists(spark, _swap_marker(target)):
+        return
+    token, staging, backup, *parts = _read_marker(spark, _swap_marker(target))
+    if not parts:
+        if exists(spark, staging):
+            if exists(spark, target):
+                _rename(spark, target, backup)
+            _rename(spark, staging, target)
+    for part in filter(None, parts):
+        kind, name = part[0], part[1:]
+        live = f"{target}/{name}"
+        if kind == "+" and not exists(spark, f"{staging}/{name}"):
+            continue  # already in place
+        if exists(spark, live):
+            _rename(spark, live, f"{backup}/{name}")
+        if kind == "+":
+            _rename(spark, f"{staging}/{name}", live)
+    _close_swap(spark, target, token)
+
+
 def publish_table(
     df: DataFrame,
     target: str,
@@ -115,7 +166,9 @@ def publish_table(
     if configure is not None:
         writer = configure(writer)
     writer.parquet(staging)
+    recover_table(spark, target)
     backup = f"{parent}/_previous/{name}-{token}"
+    write_marker(spark, _swap_marker(target), "\n".join([token, staging, backup]))
     had_previous = exists(spark, target)
     if had_previous:
         _rename(spark, target, backup)
@@ -124,7 +177,9 @@ def publish_table(
     except Exception:
         if had_previous:
             _rename(spark, backup, target)
+        _close_swap(spark, target, token)
         raise
+    _close_swap(spark, target, token)
     if had_previous:
         _delete_if_ours(spark, backup, target)
     mark_written(target)
@@ -147,6 +202,7 @@ def publish_partitions(
     spark = df.sparkSession
     target = target.rstrip("/")
     token = uuid.uuid4().hex
+    recover_table(spark, target)
     staging = f"{target}/_staging-{token}"
     writer = df.write.mode("overwrite").partitionBy(partition_col)
     if configure is not None:
@@ -156,13 +212,28 @@ def publish_partitions(
     touched = set(touched) | produced
     ours = {part for part in touched if target in _WRITTEN or f"{target}/{part}" in _WRITTEN}
     backup_root = f"{target}/_previous/{token}"
-    for part in sorted(touched):
-        live = f"{target}/{part}"
-        if exists(spark, live):
-            _rename(spark, live, f"{backup_root}/{part}")
-        if part in produced:
-            _rename(spark, f"{staging}/{part}", live)
-            mark_written(live)
+    swaps = [("+" if part in produced else "-") + part for part in sorted(touched)]
+    write_marker(spark, _swap_marker(target), "\n".join([token, staging, backup_root, *swaps, ""]))
+    done: list[str] = []
+    try:
+        for part in sorted(touched):
+            live = f"{target}/{part}"
+            done.append(part)
+            if exists(spark, live):
+                _rename(spark, live, f"{backup_root}/{part}")
+            if part in produced:
+                _rename(spark, f"{staging}/{part}", live)
+                mark_written(live)
+    except Exception:
+        for part in reversed(done):  # back to the old partitions
+            live, old = f"{target}/{part}", f"{backup_root}/{part}"
+            if part in produced and exists(spark, live) and not exists(spark, f"{staging}/{part}"):
+                _rename(spark, live, f"{staging}/{part}")
+            if exists(spark, old):
+                _rename(spark, old, live)
+        _close_swap(spark, target, token)
+        raise
+    _close_swap(spark, target, token)
     for part in sorted(ours):
         backup = f"{backup_root}/{part}"
         if exists(spark, backup):

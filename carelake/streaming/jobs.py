@@ -35,9 +35,9 @@ def _prepare(spark: SparkSession, job: str) -> str:
 
 def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The message landing table as a stream, at most one file per batch by default."""
-    return message_stream(
-        spark, root, MESSAGE_SCHEMA, fmt="parquet", max_files_per_trigger=max_files_per_trigger, file_pattern=MESSAGES_FILE
-    )
+    # The braces make the name a pattern, which matches a single file and a folder of part files alike.
+    path = f"{root}/{{{MESSAGES_FILE}}}"
+    return message_stream(spark, path, MESSAGE_SCHEMA, fmt="parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def _upserted(spark, out: str, keys: list[str], columns: list[str], schema_of: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored patient view through the rule table into the alert sink."""
     out = _prepare(spark, "stream_risk_alerts")
     view = jobs.view(spark, root)
-    publish_table(view.repartition(8, "patient_id"), f"{out}/gold/patient_360")
+    publish_table(view, f"{out}/gold/patient_360")
     features = spark.readStream.schema(view.schema).option("maxFilesPerTrigger", 2).parquet(f"{out}/gold/patient_360")
     run_to_end(append_files(ops.risk_alert_stream(features.select(*PATIENT_VIEW_COLUMNS)), f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts")

@@ -1,0 +1,66 @@
+"""A replacement that stops at any rename leaves a table that the next job can use."""
+
+import pytest
+
+from carelake.plans import publish
+from carelake.session import run_folder
+
+
+class Stopped(BaseException):
+    """Stands for the process ending; no handler may catch it."""
+
+
+def _stop_at(monkeypatch, n):
+    real, calls = publish._rename, []
+
+    def rename(spark, src, dst):
+        calls.append(src)
+        if len(calls) == n:
+            raise Stopped
+        real(spark, src, dst)
+
+    monkeypatch.setattr(publish, "_rename", rename)
+
+
+@pytest.mark.parametrize("rename", [1, 2])  # the old table goes aside, the new one comes in
+def test_whole_table(spark, monkeypatch, rename):
+    table = f"{run_folder(spark, 'swap')}/t"
+    publish.publish_table(spark.range(10), table)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, rename)
+        with pytest.raises(Stopped):
+            publish.publish_table(spark.range(20), table)
+    publish.recover_table(spark, table)
+    assert spark.read.parquet(table).count() == 20
+    publish.publish_table(spark.range(30), table)
+    assert spark.read.parquet(table).count() == 30
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
+def test_partitions(spark, monkeypatch, rename):
+    table = f"{run_folder(spark, 'swap')}/t"
+    publish.publish_table(spark.range(12).selectExpr("id", "id % 3 AS p"), table, partition_by=["p"])
+    new = spark.range(100, 110).selectExpr("id", "id % 2 AS p")  # partitions 0 and 1 change, 2 goes
+    with monkeypatch.context() as patch:
+        _stop_at(patch, rename)
+        with pytest.raises(Stopped):
+            publish.publish_partitions(new, table, "p", ["p=0", "p=1", "p=2"])
+    publish.recover_table(spark, table)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == list(range(100, 110))
+
+
+def test_failed_partition_swap_restores_the_old_rows(spark, monkeypatch):
+    table = f"{run_folder(spark, 'swap')}/t"
+    publish.publish_table(spark.range(12).selectExpr("id", "id % 3 AS p"), table, partition_by=["p"])
+    real, failed = publish._rename, []
+
+    def rename(spark_, src, dst):
+        if "_staging" in src and src.endswith("p=1") and not failed:
+            failed.append(src)
+            raise OSError("made to fail")
+        real(spark_, src, dst)
+
+    monkeypatch.setattr(publish, "_rename", rename)
+    with pytest.raises(OSError):
+        publish.publish_partitions(spark.range(100, 110).selectExpr("id", "id % 2 AS p"), table, "p", [])
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == list(range(12))
