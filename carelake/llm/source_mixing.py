@@ -218,7 +218,8 @@ def mix_sources(
     packed = pieces.groupBy("source_no", F.col("_piece.block").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("_piece.at", "row", "doc_id", "_piece.words", "_piece.text"))).alias("parts")
     )
-    packed = packed.join(slot, ["source_no", "block"])
+    # Slots grow with the corpus, which the planner cannot see from the short table they come from.
+    packed = packed.join(slot.hint("merge"), ["source_no", "block"])
 
     def within(part):
         words = F.greatest(F.lit(0), F.least(part["words"], F.col("limit") - part["at"])).cast("int")
