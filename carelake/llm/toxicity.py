@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.storage import stored
 from carelake.llm.tokens import shingles_of, text_slices, words_of
 from carelake.session import workspace
 
@@ -85,24 +86,30 @@ def _one_of_each(labelled: DataFrame) -> DataFrame:
 
 
 def fit_word_scores(labelled: DataFrame) -> WordScores:
-    """Word scores from (doc_id, text, label); without toxic or other words every text is plain."""
-    table = _count_words(_one_of_each(labelled)).toPandas()
+    """Word scores from (doc_id, text, label); without toxic or other words every text is plain.
+
+    Scores are worked out on the executors; only buckets with evidence come to the driver.
+    """
+    counts = stored(_count_words(_one_of_each(labelled)), "toxicity")
+    n, toxic, other = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
     scores = np.full(BUCKETS, -DRIFT, dtype=np.float32)
-    toxic, other = table["toxic"].to_numpy(float), table["other"].to_numpy(float)
-    if not toxic.sum() or not other.sum():
+    if not toxic or not other:
         return WordScores(scores, 1.0)
-    prior = PRIOR_WORDS * (toxic + other) / (toxic + other).sum() + 0.01
-    a, b = toxic + prior, other + prior
-    odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    sure = odds - np.sqrt(1 / a + 1 / b) - LEAST_ODDS
-    value = np.where(sure > 0, sure, -DRIFT)
-    scores[table["bucket"].to_numpy(int)] = value
+    prior = PRIOR_WORDS * (F.col("toxic") + F.col("other")) / (toxic + other) + 0.01
+    all_priors = PRIOR_WORDS + 0.01 * n
+    priced = counts.select("bucket", "other", (F.col("toxic") + prior).alias("a"), (F.col("other") + prior).alias("b"))
+    odds = F.ln(F.col("a") / (toxic + all_priors - F.col("a"))) - F.ln(F.col("b") / (other + all_priors - F.col("b")))
+    sure = odds - F.sqrt(1 / F.col("a") + 1 / F.col("b")) - LEAST_ODDS
+    evidence = priced.select("bucket", "other", sure.alias("value")).filter("value > 0").toArrow()
+    value = evidence.column("value").to_numpy()
+    scores[evidence.column("bucket").to_numpy()] = value
     # The decay solves E[exp(decay * score)] = 1 over the words of plain text.
-    share = other / other.sum()
+    share = evidence.column("other").to_numpy() / other
     low, high = 1e-3, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if (share * np.exp(middle * value)).sum() < 1 else (low, middle)
+        expected = (share * np.exp(middle * value)).sum() + (1 - share.sum()) * np.exp(-middle * DRIFT)
+        low, high = (middle, high) if expected < 1 else (low, middle)
     return WordScores(scores, low)
 
 
