@@ -152,3 +152,34 @@ def weekly_unique_patients(sketches: DataFrame) -> DataFrame:
         F.sum("encounters").cast("long").alias("encounters"),
         F.hll_sketch_estimate(F.hll_union_agg("patient_sketch")).alias("approx_patients"),
     )
+
+
+def volume_anomalies(encounters: DataFrame, window: int = 28, deviations: int = 3) -> DataFrame:
+    """Days on which a facility's volume is far from its mean over the ``window``
+    days before: more than ``deviations`` population standard deviations.
+
+    A facility's days run without gaps from its first to the latest day of any
+    facility, so one that falls silent shows.  The test is done on exact sums.
+    Windows run over daily volumes, one row per facility and day.
+    """
+    daily = encounters.filter(F.col("facility").isNotNull()).groupBy("facility", "event_date").agg(F.count(F.lit(1)).alias("encounters"))
+    daily = daily.checkpoint(eager=True)  # read three times below
+    latest = daily.agg(F.max("event_date")).first()[0]
+    calendar = daily.groupBy("facility").agg(F.min("event_date").alias("first")).select(
+        "facility", F.explode(F.sequence("first", F.lit(latest).cast("date"))).alias("event_date")
+    )
+    volumes = calendar.join(daily, ["facility", "event_date"], "left").na.fill(0, ["encounters"])
+    before = Window.partitionBy("facility").orderBy("event_date").rowsBetween(-window, -1)
+    volume = F.col("encounters").cast("decimal(18,0)")
+    counted = volumes.select(
+        "*",
+        F.count(F.lit(1)).over(before).alias("_days"),
+        F.sum("encounters").over(before).alias("_sum"),
+        F.sum(volume * volume).over(before).alias("_squares"),
+    ).filter(F.col("_days") == window)
+    total = F.col("_sum").cast("decimal(18,0)")
+    off = (F.col("encounters") * window - F.col("_sum")).cast("decimal(18,0)")
+    far = off * off > (F.col("_squares") * window - total * total) * deviations**2
+    return counted.select(
+        "facility", "event_date", "encounters", (F.col("_sum") / window).alias("expected"), F.when(far, "ALERT").otherwise("OK").alias("status")
+    )

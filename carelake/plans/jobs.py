@@ -2,21 +2,24 @@
 
 Each job takes a session and ``root``, the folder holding the feed tables as
 ``<name>.parquet`` (demographics, providers, encounters, claims, billing, labs,
-encounter_changes, hl7_messages, uptime_log, care_outcomes), and returns a
+encounter_changes, hl7_messages, uptime_log, care_outcomes, claim_encounters), and returns a
 DataFrame.  Jobs that publish tables write them under a fresh run folder in the
 session's workspace and return what they read back.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import changes as ch
+from carelake.operators import claims as claim_ops
 from carelake.operators import cleaning, governance, profiles, quality, rollups, scoring
 from carelake.operators.identity import identity_clusters
 from carelake.operators.model import train_and_score
-from carelake.operators.visits import return_visits
+from carelake.operators.visits import admission_coverage, return_visits
 from carelake.plans.layers import store_encounters, store_rollup
 from carelake.plans.maintenance import compact
 from carelake.plans.merge import apply_batch, merge_partitions, merge_stored
@@ -162,6 +165,16 @@ def return_visits_30d(spark: SparkSession, root: str, days: int = 30) -> DataFra
     return return_visits(clean(spark, root), days)
 
 
+def facility_volume_anomalies(spark: SparkSession, root: str, window: int = 28, deviations: int = 3) -> DataFrame:
+    """Days on which a facility's encounter volume is far from the ``window`` days before."""
+    return rollups.volume_anomalies(clean(spark, root), window, deviations)
+
+
+def adt_encounter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and day, admission messages for which no encounter arrived."""
+    return admission_coverage(_table(spark, root, "hl7_messages"), clean(spark, root))
+
+
 # ------------------------------------------------------------------ patient views
 
 
@@ -216,6 +229,19 @@ def billing_claims_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def claim_denial_rate_by_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Share of denied claims per specialty of the providers that the claims' visits lead to."""
+    return claim_ops.denial_rate_by_specialty(
+        _table(spark, root, "claims"), _table(spark, root, "claim_encounters"), clean(spark, root), _table(spark, root, "providers")
+    )
+
+
+def unclaimed_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Merged encounters that took place but for which no claim was filed."""
+    found = claim_ops.unclaimed(merged(spark, root), _table(spark, root, "claims"), _table(spark, root, "claim_encounters"))
+    return found.select(*SILVER_ENCOUNTER_COLUMNS)
+
+
 def lab_result_stats(spark: SparkSession, root: str) -> DataFrame:
     """Volume and numeric result statistics per normalised lab test."""
     return profiles.lab_stats(_table(spark, root, "labs"))
@@ -321,6 +347,17 @@ def mask_patient_360(spark: SparkSession, root: str, role: str = "analyst") -> D
     return governance.mask_columns(view(spark, root), role)
 
 
+def deidentified_encounter_release(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Merged encounters without protected data, stored for researchers and read back.
+
+    The same ``secret`` gives a patient the same key in every release; without one
+    a new secret is drawn and forgotten, so releases cannot be linked."""
+    target = f"{run_folder(spark, 'deidentified_encounter_release')}/release/encounters"
+    secret = secret or secrets.token_hex(32)
+    publish_table(governance.release_encounters(merged(spark, root), _table(spark, root, "demographics"), secret), target)
+    return spark.read.parquet(target)
+
+
 def lineage_tag(spark: SparkSession, root: str, source: str = LINEAGE_SOURCE) -> DataFrame:
     """The merged encounters tagged with the name of the producing table."""
     return governance.lineage_tag(merged(spark, root), source)

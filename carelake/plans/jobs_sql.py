@@ -494,3 +494,54 @@ SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*)
 FROM lat GROUP BY 1"""
 
 STREAM_RISK_ALERTS = HIGH_RISK_ALERTS
+
+CLAIM_DENIAL_RATE_BY_SPECIALTY = f"""WITH {CLEAN}, c AS (SELECT DISTINCT * FROM claims),
+reached AS (
+  SELECT DISTINCT l.claim_id, {_f(CODE, 'p.specialty')} AS specialty
+  FROM claim_encounters l JOIN clean e ON e.encounter_id = l.encounter_id JOIN providers p ON p.provider_id = e.provider_id
+  WHERE p.specialty IS NOT NULL)
+SELECT r.specialty, count(*) AS claims, count(*) FILTER (WHERE {_f(CODE, 'c.claim_status')} = 'DENIED') AS denied_claims,
+       count(*) FILTER (WHERE {_f(CODE, 'c.claim_status')} = 'DENIED') / count(*) AS denial_rate
+FROM c LEFT JOIN reached r ON r.claim_id = c.claim_id GROUP BY r.specialty"""
+
+UNCLAIMED_ENCOUNTERS = f"""WITH {MERGED}
+SELECT {ENC_COLS} FROM merged m
+WHERE coalesce({_f(CODE, 'status')} <> 'CANCELLED', true) AND NOT EXISTS (
+  SELECT 1 FROM claim_encounters l JOIN claims c ON c.claim_id = l.claim_id WHERE l.encounter_id = m.encounter_id)"""
+
+FACILITY_VOLUME_ANOMALIES = f"""WITH {CLEAN},
+days AS (
+  SELECT facility, CAST(unnest(generate_series(min(event_date), (SELECT max(event_date) FROM clean WHERE facility IS NOT NULL), INTERVAL 1 DAY)) AS DATE) AS event_date
+  FROM clean WHERE facility IS NOT NULL GROUP BY facility),
+v AS (
+  SELECT d.facility, d.event_date, count(c.encounter_id) AS n
+  FROM days d LEFT JOIN clean c ON c.facility = d.facility AND c.event_date = d.event_date GROUP BY ALL)
+SELECT a.facility, a.event_date, a.n AS encounters, avg(b.n) AS expected,
+       CASE WHEN (28 * a.n - sum(b.n)) ** 2 > 9 * (28 * sum(b.n * b.n) - sum(b.n) ** 2) THEN 'ALERT' ELSE 'OK' END AS status
+FROM v a JOIN v b ON a.facility = b.facility AND b.event_date BETWEEN a.event_date - 28 AND a.event_date - 1
+GROUP BY a.facility, a.event_date, a.n HAVING count(*) = 28"""
+
+ADT_ENCOUNTER_RECONCILIATION = f"""WITH {CLEAN},
+m AS (
+  SELECT DISTINCT message_id, patient_id, {_f(CODE, 'facility')} AS facility, {_f(MESSAGE_TIME, 'event_time')} AS sent
+  FROM hl7_messages WHERE {_f(CODE, 'message_type')} = 'ADT'),
+k AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM clean e WHERE e.patient_id = m.patient_id AND e.facility = m.facility
+      AND e.event_time BETWEEN m.sent - INTERVAL 24 HOUR AND m.sent + INTERVAL 24 HOUR) AS covered
+  FROM m WHERE sent IS NOT NULL)
+SELECT facility, CAST(sent AS DATE) AS message_date, count(*) AS messages, count(*) FILTER (WHERE NOT covered) AS uncovered
+FROM k GROUP BY ALL"""
+
+# Without the patient key, which depends on a secret.
+RELEASED_ENCOUNTERS = f"""WITH {MERGED},
+people AS (
+  SELECT patient_id, {_f(CODE, 'any_value(sex)')} AS sex, CAST(coalesce(
+    nullif(regexp_extract(any_value(date_of_birth), '^([0-9]{{4}})(-[0-9]{{2}}-[0-9]{{2}})?$', 1), ''),
+    nullif(regexp_extract(any_value(date_of_birth), '^[0-9]{{2}}/[0-9]{{2}}/([0-9]{{4}})$', 1), '')) AS INTEGER) AS birth_year
+  FROM demographics GROUP BY patient_id HAVING count(*) = 1),
+rows_ AS (SELECT m.*, p.sex, p.birth_year FROM merged m JOIN people p ON p.patient_id = m.patient_id),
+shared AS (SELECT sex, birth_year, count(DISTINCT patient_id) AS n FROM rows_ GROUP BY sex, birth_year)
+SELECT CASE WHEN s.n >= 5 THEN r.sex END AS sex, CASE WHEN s.n >= 5 THEN r.birth_year END AS birth_year,
+       CAST(date_trunc('month', event_date) AS DATE) AS event_month, {_f(CODE, 'facility')} AS facility, {_f(TITLE, 'encounter_type')} AS encounter_type
+FROM rows_ r JOIN shared s ON s.sex IS NOT DISTINCT FROM r.sex AND s.birth_year IS NOT DISTINCT FROM r.birth_year"""

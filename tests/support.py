@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "demographics", "providers", "encounters", "claims", "billing", "labs",
     "encounter_changes", "hl7_messages", "uptime_log", "care_outcomes",
+    "claim_encounters",
 )
 
 

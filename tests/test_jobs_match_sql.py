@@ -62,6 +62,10 @@ PAIRS = {
     "orphan_fact_report": (jobs.orphan_fact_report, sql.ORPHAN_FACT_REPORT),
     "patient_identity_links": (jobs.patient_identity_links, sql.PATIENT_IDENTITY_LINKS),
     "identity_patient_360": (jobs.identity_patient_360, sql.IDENTITY_PATIENT_360),
+    "claim_denial_rate_by_specialty": (jobs.claim_denial_rate_by_specialty, sql.CLAIM_DENIAL_RATE_BY_SPECIALTY),
+    "unclaimed_encounters": (jobs.unclaimed_encounters, sql.UNCLAIMED_ENCOUNTERS),
+    "facility_volume_anomalies": (jobs.facility_volume_anomalies, sql.FACILITY_VOLUME_ANOMALIES),
+    "adt_encounter_reconciliation": (jobs.adt_encounter_reconciliation, sql.ADT_ENCOUNTER_RECONCILIATION),
     "stream_batch_metrics": (stream_jobs.stream_batch_metrics, sql.STREAM_BATCH_METRICS),
     "stream_dedup_messages": (stream_jobs.stream_dedup_messages, sql.STREAM_DEDUP_MESSAGES),
     "stream_messages_per_minute": (stream_jobs.stream_messages_per_minute, sql.STREAM_MESSAGES_PER_MINUTE),
@@ -84,6 +88,16 @@ def test_odd_rows(spark, odd, name):
     assert_same(job(spark, odd), odd, statement)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_release_for_research(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    released = jobs.deidentified_encounter_release(spark, root, secret="made up for this test")
+    assert_same(released.drop("patient_key"), root, sql.RELEASED_ENCOUNTERS)
+    visits = jobs.merged(spark, root).join(spark.read.parquet(f"{root}/demographics.parquet").groupBy("patient_id").count().filter("count = 1"), "patient_id")
+    per_patient = sorted(r[1] for r in visits.groupBy("patient_id").agg({"*": "count"}).collect())
+    assert per_patient == sorted(r[1] for r in released.groupBy("patient_key").agg({"*": "count"}).collect())
+
+
 @pytest.mark.parametrize("name", ["ingest_latency_p95", "stream_latency_per_hour", "availability_daily", "stream_dedup_messages"])
 def test_statements_do_not_depend_on_the_sql_time_zone(spark, sf001, name):
     job, statement = PAIRS[name]
