@@ -85,6 +85,11 @@ def _op_rank() -> Column:
     return F.when(F.col("op") == "I", 0).when(F.col("op") == "U", 1).otherwise(2)
 
 
+def commit_order() -> Column:
+    """Sort value of a change: ``seq``, then I before U before D, then the other columns."""
+    return F.struct(F.col("seq"), _op_rank().alias("rank"), *[F.col(c) for c in PAYLOAD])
+
+
 def apply_changes_ordered(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply changes as if replayed per key in ascending ``seq``.
 
@@ -100,7 +105,7 @@ def apply_changes_ordered(base: DataFrame, changes: DataFrame) -> DataFrame:
     for c in PAYLOAD:
         if c not in valid.columns:
             valid = valid.withColumn(c, F.lit(None).cast("string"))
-    order = F.struct(F.col("seq"), _op_rank().alias("rank"), *[F.col(c) for c in PAYLOAD])
+    order = commit_order()
     anchor = F.max(
         F.when(F.col("op").isin("I", "D"), F.struct(order.alias("o"), F.col("op"), *[F.col(c) for c in PAYLOAD]))
     ).alias("_anchor")

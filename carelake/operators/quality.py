@@ -193,14 +193,17 @@ def latency_p95_approx(messages: DataFrame, target: float = LATENCY_TARGET_SECON
 
 def duplicate_keys(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Keys seen in two or more raw rows per feed, with their number of distinct
-    full rows (null equals null), so ``versions = 1`` means exact copies only."""
+    full rows (null equals null), so ``versions = 1`` means exact copies only.
+    Keys are counted first, and only rows of repeated keys are compared in full."""
     parts = []
     for feed, (df, key) in feeds.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        repeated = df.groupBy(F.col(key).alias("_key")).count().filter("count >= 2")
+        rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
             F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")
         )
-        parts.append(per_key.filter(F.col("rows") >= 2).select(F.lit(feed).alias("feed"), "key_value", "rows", "versions"))
+        parts.append(per_key.select(F.lit(feed).alias("feed"), "key_value", "rows", "versions"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from carelake.operators import changes as ch
 from carelake.operators import claims as claim_ops
 from carelake.operators import cleaning, governance, profiles, quality, rollups, scoring
+from carelake.operators.history import encounter_versions
 from carelake.operators.identity import identity_clusters
 from carelake.operators.model import train_and_score
 from carelake.operators.visits import admission_coverage, return_visits
-from carelake.plans.layers import store_encounters, store_rollup
+from carelake.plans.layers import read_encounters, store_encounters, store_rollup
 from carelake.plans.maintenance import compact
 from carelake.plans.merge import apply_batch, merge_partitions, merge_stored
 from carelake.plans.publish import publish_table
@@ -70,7 +71,7 @@ def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Clean encounters stored partitioned by event date, read back."""
     target = f"{run_folder(spark, 'silver_encounters')}/silver/encounters"
     store_encounters(clean(spark, root), target)
-    return spark.read.parquet(target).select(*SILVER_ENCOUNTER_COLUMNS)
+    return read_encounters(spark, target)
 
 
 def silver_claims_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +163,8 @@ def last_encounter_per_patient(spark: SparkSession, root: str) -> DataFrame:
 
 def return_visits_30d(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Per facility, the share of encounters followed by a return of the patient within ``days`` days."""
-    return return_visits(clean(spark, root), days)
+    visits = clean(spark, root).select("patient_id", "event_time", "facility").checkpoint(eager=True)  # read twice
+    return return_visits(visits, days)
 
 
 def facility_volume_anomalies(spark: SparkSession, root: str, window: int = 28, deviations: int = 3) -> DataFrame:
@@ -288,6 +290,13 @@ def cdc_latest_wins(spark: SparkSession, root: str) -> DataFrame:
     return ch.apply_changes_ordered(clean(spark, root), _table(spark, root, "encounter_changes"))
 
 
+def encounter_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every encounter, with the commits between which each held, stored and read back."""
+    target = f"{run_folder(spark, 'encounter_history')}/silver/encounter_history"
+    publish_table(encounter_versions(clean(spark, root), _table(spark, root, "encounter_changes")), target)
+    return spark.read.parquet(target)
+
+
 def cdc_merge_stats(spark: SparkSession, root: str) -> DataFrame:
     """Store clean encounters, merge the change feed into the stored table and report counts."""
     target = f"{run_folder(spark, 'cdc_merge_stats')}/silver/encounters"
@@ -300,7 +309,7 @@ def cdc_incremental_partitions(spark: SparkSession, root: str) -> DataFrame:
     target = f"{run_folder(spark, 'cdc_incremental_partitions')}/silver/encounters"
     store_encounters(clean(spark, root), target)
     merge_partitions(spark, target, _table(spark, root, "encounter_changes"))
-    return spark.read.parquet(target).select(*SILVER_ENCOUNTER_COLUMNS)
+    return read_encounters(spark, target)
 
 
 def cdc_replay_idempotent(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +320,7 @@ def cdc_replay_idempotent(spark: SparkSession, root: str) -> DataFrame:
     apply_batch(spark, target, changes, "encounter_changes", commit=False)
     apply_batch(spark, target, changes, "encounter_changes")
     apply_batch(spark, target, changes, "encounter_changes")
-    return spark.read.parquet(target).select(*SILVER_ENCOUNTER_COLUMNS)
+    return read_encounters(spark, target)
 
 
 def change_feed_op_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -470,4 +479,4 @@ def orphan_fact_report(spark: SparkSession, root: str) -> DataFrame:
 def compact_encounters(spark: SparkSession, table: str, target_file_bytes: int) -> DataFrame:
     """Compact a stored encounters table in place and read it back."""
     compact(spark, table, target_file_bytes)
-    return spark.read.parquet(table).select(*SILVER_ENCOUNTER_COLUMNS)
+    return read_encounters(spark, table)

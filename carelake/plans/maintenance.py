@@ -5,6 +5,7 @@ near a target size, rows in each file ordered by a clustering column (on one
 column, Z-ordering is a plain sort).  File counts are planned from file sizes
 in the file system metadata, without reading data.  The rewritten table is
 published as a whole, so readers see the old files or the new ones, never a mix.
+A table that has no more files than it needs is left as it is.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from carelake.plans.publish import file_sizes, publish_table, recover_table
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def plan_file_count(sizes: dict[str, list[int]], target_bytes: int) -> int:
-    """Files to write: per partition, its bytes over the target, at least one."""
-    return sum(max(1, math.ceil(sum(files) / target_bytes)) for files in sizes.values() if files)
+def needs_compaction(sizes: dict[str, list[int]], target_bytes: int) -> bool:
+    """Whether some partition has over twice the files that its bytes fill.
+
+    Up to that, a partition is as compaction leaves it: its first and last file
+    may be shorter, where a task ended within the partition."""
+    return any(len(files) > 2 * max(1, math.ceil(sum(files) / target_bytes)) for files in sizes.values())
 
 
 def compact(
@@ -34,25 +38,17 @@ def compact(
     partition, rows ordered by ``cluster_by``.  Returns file counts before and after."""
     recover_table(spark, table)
     before = file_sizes(spark, table)
-    n_files = plan_file_count(before, target_file_bytes)
+    stats = {"files_before": sum(map(len, before.values())), "files_after": sum(map(len, before.values())), "partitions": len(before)}
+    if not needs_compaction(before, target_file_bytes):
+        return stats
     df = spark.read.parquet(table)
-    total_bytes = sum(sum(f) for f in before.values()) or 1
-    rows = df.count()
-    rows_per_file = max(1, math.ceil(rows * target_file_bytes / total_bytes))
+    total_bytes = sum(map(sum, before.values()))
+    # Every task writes about one file's worth of bytes, of one partition or several.
+    tasks = math.ceil(total_bytes / target_file_bytes)
     # The row's own key lets a value with very many rows be split.
     own_key = [c for c in ("encounter_id",) if c in df.columns]
-    laid_out = df.repartitionByRange(max(1, n_files), partition_col, cluster_by, *own_key).sortWithinPartitions(
+    laid_out = df.repartitionByRange(tasks, partition_col, cluster_by, *own_key).sortWithinPartitions(
         partition_col, cluster_by
     )
-    publish_table(
-        laid_out,
-        table,
-        partition_by=[partition_col],
-        configure=lambda w: w.option("maxRecordsPerFile", rows_per_file),
-    )
-    after = file_sizes(spark, table)
-    return {
-        "files_before": sum(len(f) for f in before.values()),
-        "files_after": sum(len(f) for f in after.values()),
-        "partitions": len(after),
-    }
+    publish_table(laid_out, table, partition_by=[partition_col])
+    return stats | {"files_after": sum(map(len, file_sizes(spark, table).values()))}

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.changes import KEY, STATUS_TARGETS, apply_changes, apply_changes_ordered, is_valid_op
-from carelake.plans.layers import DATE_COL, layout_by_date, store_encounters
+from carelake.plans.layers import DATE_COL, layout_by_date, read_encounters, store_encounters
 from carelake.plans.publish import exists, partition_dir, publish_partitions, recover_table, write_marker
 from carelake.session import workspace
-from carelake.sources.schemas import SILVER_ENCOUNTER_COLUMNS
 
 
 def merge_stored(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
@@ -27,11 +26,11 @@ def merge_stored(spark: SparkSession, table: str, changes: DataFrame) -> DataFra
     swapped in only afterwards; counts come from the published table.
     """
     recover_table(spark, table)
-    before = spark.read.parquet(table)
+    before = read_encounters(spark, table)
     rows_before = before.count()
-    merged = apply_changes(before.select(*SILVER_ENCOUNTER_COLUMNS), changes)
+    merged = apply_changes(before, changes)
     store_encounters(merged, table)
-    after = spark.read.parquet(table).agg(
+    after = read_encounters(spark, table).agg(
         F.count(F.lit(1)).alias("rows_after"),
         F.count_if(F.col("status").isin(*STATUS_TARGETS)).alias("status_changed"),
     )
@@ -60,7 +59,7 @@ def merge_partitions(spark: SparkSession, table: str, changes: DataFrame, ordere
     Returns the partition folders that now hold rewritten data.
     """
     recover_table(spark, table)
-    stored = spark.read.parquet(table).select(*SILVER_ENCOUNTER_COLUMNS)
+    stored = read_encounters(spark, table)
     apply = apply_changes_ordered if ordered else apply_changes
     dates = touched_dates(stored, changes, apply)
     real = [d for d in dates if d is not None]
@@ -90,7 +89,7 @@ def apply_batch(
     record = batch_record(table, batch_id)
     if exists(spark, record):
         return False
-    stored = spark.read.parquet(table).select(*SILVER_ENCOUNTER_COLUMNS)
+    stored = read_encounters(spark, table)
     store_encounters(apply_changes_ordered(stored, changes), table)
     if commit:
         write_marker(spark, record, batch_id)

@@ -3,8 +3,7 @@
 The stored view is laid out in hash buckets of ``patient_id`` (a hidden
 partition column), so a refresh rewrites only the buckets that hold affected
 patients.  Inside those buckets, rows of unaffected patients are carried over
-as stored and only affected patients are recomputed, from facts filtered to
-those patients.
+as stored and only affected patients are recomputed.
 """
 
 from __future__ import annotations
@@ -67,11 +66,9 @@ def refresh_patient_view(
         return []
     stored = spark.read.parquet(target).filter(F.col(BUCKET_COL).isin(touched))
     kept = stored.join(affected, "patient_id", "left_anti").select(*PATIENT_VIEW_COLUMNS)
-
-    def only_affected(df: DataFrame) -> DataFrame:
-        return df.join(affected, "patient_id", "left_semi")
-
-    fresh = patient_view(only_affected(demographics), only_affected(merged), only_affected(claims), only_affected(labs))
+    # Facts are reduced to a row per patient before they meet the affected ones, so a
+    # patient with a large share of them is added up on every executor.
+    fresh = patient_view(demographics.join(affected, "patient_id", "left_semi"), merged, claims, labs)
     new_rows = kept.unionByName(fresh).withColumn(BUCKET_COL, bucket_of("patient_id", buckets))
     return publish_partitions(
         _layout(new_rows), target, BUCKET_COL, [partition_dir(BUCKET_COL, b) for b in touched]

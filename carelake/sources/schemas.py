@@ -21,6 +21,11 @@ ENCOUNTER_COLUMNS = (
 # Columns of the cleaned encounters table, in order.
 SILVER_ENCOUNTER_COLUMNS = ENCOUNTER_COLUMNS + ("event_date",)
 
+SILVER_ENCOUNTER_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampType() if c == "event_time" else T.StringType()) for c in ENCOUNTER_COLUMNS]
+    + [T.StructField("event_date", T.DateType())]
+)
+
 # Change feed: op (I, U, D), the seven encounter columns as text, commit order.
 CHANGE_FEED_SCHEMA = T.StructType(
     [T.StructField("op", T.StringType())]

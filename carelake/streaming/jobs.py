@@ -121,6 +121,15 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alerts")
 
 
+def stream_high_risk_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for admission messages that name a HIGH-risk patient, raised as the messages arrive."""
+    out = _prepare(spark, "stream_high_risk_arrivals")
+    arrivals = ops.high_risk_arrivals(messages(spark, root), jobs.high_risk_alerts(spark, root))
+    keys = list(ops.ARRIVAL_KEYS)
+    run_to_end(upsert_table(arrivals, f"{out}/alerts", f"{out}/_checkpoint", keys, fold_every=FOLD_EVERY))
+    return read_latest(spark, f"{out}/alerts", keys, [*keys, "received_at", "risk_score", "alert"])
+
+
 def ingest_landing(
     spark: SparkSession,
     landing: str,

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.parsing import latency_seconds, parse_message_time
+from carelake.functions.text import normalize_code
 from carelake.operators.scoring import high_risk_alerts, score_patients
 from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA
 
 PAYLOAD = [f.name for f in MESSAGE_PAYLOAD_SCHEMA.fields]
 MESSAGE_TYPES = ("ADT", "ORU", "ORM")
 LATE_SECONDS = 600
+ARRIVAL_KEYS = ("message_id", "patient_id", "facility")
 
 
 def stamp_ingestion(stream: DataFrame) -> DataFrame:
@@ -54,6 +56,17 @@ def first_delivery(stream: DataFrame) -> DataFrame:
     )
 
 
+def high_risk_arrivals(stream: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Admission messages that name a patient of ``alerts`` (update mode).
+
+    One alert per message id, patient and facility, at its earliest arrival, so a
+    redelivery raises no further one.  ``alerts`` has one row per patient and does
+    not change while the stream runs.
+    """
+    named = stream.filter(normalize_code("message_type") == "ADT").join(alerts.select("patient_id", "risk_score", "alert"), "patient_id")
+    return named.groupBy(*ARRIVAL_KEYS, "risk_score", "alert").agg(F.min("received_at").alias("received_at"))
+
+
 def with_event_ts(stream: DataFrame) -> DataFrame:
     return stream.withColumn("event_ts", parse_message_time("event_time"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.changes import apply_changes
 from carelake.operators.cleaning import clean_encounters
-from carelake.plans.layers import store_encounters
+from carelake.plans.layers import read_encounters, store_encounters
 from carelake.plans.maintenance import compact
 from carelake.plans.merge import merge_partitions
 from carelake.plans.publish import file_sizes, publish_table
@@ -70,6 +70,9 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     before = sum(len(v) for v in file_sizes(spark, table).values())
     stats = compact(spark, table, target_file_bytes=1 << 20)
     assert stats["files_after"] < before
+    files = _files(_local(table))
+    assert compact(spark, table, target_file_bytes=1 << 20)["files_before"] == stats["files_after"]
+    assert _files(_local(table)) == files  # nothing left to do
     got = spark.read.parquet(table)
     assert sorted(got.select(*SILVER_ENCOUNTER_COLUMNS).collect()) == sorted(clean.collect())
     one = sorted(d for d in os.listdir(_local(table)) if "=" in d)[0]
@@ -122,3 +125,12 @@ def test_compaction_plans_files_from_the_target_size(spark, sf001):
     # boundaries are not exactly even, so allow one file per boundary and a margin.
     assert stats["files_after"] <= 1.25 * (planned + len(after))
     assert stats["files_after"] < stats["files_before"]
+
+
+def test_empty_stored_encounters_take_inserts(spark):
+    table = f"{run_folder(spark, 'test_empty')}/silver/encounters"
+    store_encounters(spark.createDataFrame([], ENC), table)
+    assert read_encounters(spark, table).count() == 0
+    insert = ("I", "E1", "P1", "2024-01-02 03:04:05", "H", "T", None, "FINAL", 1)
+    merge_partitions(spark, table, spark.createDataFrame([insert], CHANGE_FEED_SCHEMA))
+    assert [r.event_date for r in read_encounters(spark, table).collect()] == [dt.date(2024, 1, 2)]

@@ -1,14 +1,16 @@
 """Stream restarts, retries and bad lines on small landing folders."""
 
+import datetime as dt
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from carelake.session import run_folder
+from carelake.streaming import jobs as stream_jobs
 from carelake.streaming.jobs import ingest_landing, ingest_with_quarantine
-from carelake.streaming.operators import batch_type_counts
-from carelake.streaming.sinks import per_batch_table, run_to_end
+from carelake.streaming.operators import batch_type_counts, high_risk_arrivals
+from carelake.streaming.sinks import per_batch_table, read_latest, run_to_end, upsert_table
 from carelake.streaming.sources import message_stream
 from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA
 
@@ -49,10 +51,11 @@ def test_batch_metrics_overwrite_on_retry(spark):
     _write(landing, "a.json", [_msg(1), _msg(2, "ORU"), _msg(3, None)])
     stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
     run_to_end(per_batch_table(stream, f"{out}/metrics", f"{out}/_ck", batch_type_counts))
-    batch = spark.read.parquet(f"{out}/metrics")
-    batch_type_counts(batch.filter("batch_id = 0").drop("batch_id").withColumnRenamed("messages", "m")).count()
-    again = spark.read.json(landing, schema=MESSAGE_PAYLOAD_SCHEMA)
-    batch_type_counts(again).write.mode("overwrite").parquet(f"{out}/metrics/batch_id=0")
+    # Without its commit record the batch counts as unfinished, so a restart runs it again.
+    for name in ("0", ".0.crc"):
+        os.remove(_local(f"{out}/_ck/commits/{name}"))
+    run_to_end(per_batch_table(stream, f"{out}/metrics", f"{out}/_ck", batch_type_counts))
+    assert os.path.exists(_local(f"{out}/_ck/commits/0"))
     totals = {r.message_type: r.n for r in spark.read.parquet(f"{out}/metrics").groupBy("message_type").agg(F.sum("messages").alias("n")).collect()}
     assert totals == {"ADT": 1, "ORU": 1, None: 1}
 
@@ -155,3 +158,31 @@ def test_bounded_dedup_drops_redeliveries_within_horizon(spark):
     run_to_end(append_files(first_delivery_within(stream, "1 day"), f"{out}/sink", f"{out}/_ck"))
     got = sorted(r.message_id for r in spark.read.parquet(f"{out}/sink").collect())
     assert got == ["MSG0001", "MSG0002", "MSG0003"]
+
+
+def test_ingest_keeps_every_message_of_a_table_in_parts(spark, sf001):
+    root = run_folder(spark, "test_stream_parts")
+    given = spark.read.parquet(f"{sf001}/hl7_messages.parquet").limit(500)
+    given.repartition(3).write.parquet(f"{root}/hl7_messages.parquet")
+    payload = [f.name for f in MESSAGE_PAYLOAD_SCHEMA.fields]
+    got = stream_jobs.stream_hl7_ingest(spark, root)
+    order = lambda rows: sorted(map(str, rows))
+    assert order(got.select(*payload).collect()) == order(spark.read.parquet(f"{root}/hl7_messages.parquet").select(*payload).collect())
+    assert got.filter(F.col("_ingested_at").isNull()).count() == 0
+
+
+def test_high_risk_arrivals_alert_once(spark):
+    # Made-up messages: a redelivery, two facilities (one null), a padded type, other types and patients.
+    at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
+    rows = [("M1", "x", "P1", " adt ", "H1", at(5)), ("M1", "x", "P1", "ADT", "H1", at(3)), ("M1", None, "P1", "ADT", None, at(9)),
+            ("M2", "x", "P1", "ORU", "H1", at(1)), ("M3", "x", "P2", "ADT", "H1", at(1)), ("M4", "x", None, "ADT", "H1", at(1))]
+    out = run_folder(spark, "test_stream_arrivals")
+    schema = "message_id string, event_time string, patient_id string, message_type string, facility string, received_at timestamp"
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{out}/in")
+    alerts = spark.createDataFrame([("P1", 90, "call")], "patient_id string, risk_score int, alert string")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{out}/in")
+    keys = ["message_id", "patient_id", "facility"]
+    run_to_end(upsert_table(high_risk_arrivals(stream, alerts), f"{out}/alerts", f"{out}/_ck", keys))
+    got = read_latest(spark, f"{out}/alerts", keys, [*keys, "received_at", "risk_score", "alert"]).collect()
+    assert sorted(map(tuple, got), key=str) == [("M1", "P1", "H1", at(3), 90, "call"), ("M1", "P1", None, at(9), 90, "call")]
