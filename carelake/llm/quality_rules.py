@@ -1,7 +1,7 @@
 """Quality rules on word counts and on how far a text's make-up is from its language.
 
 Besides plain counts, a text's histogram of character classes and its histogram
-of common words are compared with those of each language by Jensen-Shannon
+of common words and all others together are compared with those of each language by Jensen-Shannon
 distance.  The language references are averages over the corpus itself.  All
 work is done by Spark's own functions.
 """
@@ -24,9 +24,10 @@ MARKED_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?]", "[#*$%&|<>]")
 N_CLASSES = len(MARKED_CLASSES) + 2
 
 MIN_WORDS = 50
-MIN_COMMON = 20
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.6
+# About a ninth of ordinary words are common ones.  Where a text has that share, 0.2 with
+# all other words in the histogram equals 0.6 among the common words alone.
+MAX_WORD_DISTANCE = 0.2
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,13 +93,16 @@ def measure(docs: DataFrame) -> DataFrame:
         other = (F.octet_length(text) - F.length(text)).cast("double")
         return F.array(*marked, F.length(text) - F.length(marks), other)
 
-    common = [((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("double") for w in COMMON_WORDS]
+    def common(found: Column) -> Column:
+        each = [(F.size(found) - F.size(F.array_remove(found, w))).cast("double") for w in COMMON_WORDS]
+        return F.array(*each)
 
     def counts(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.aggregate(words, F.lit(0).cast("long"), lambda total, w: total + F.length(w)).alias("word_chars"),
             _repeat_words(words).alias("n_repeat_words"),
+            _with(F.filter(words, lambda w: w.isin(*COMMON_WORDS)), common).alias("common"),
         )
 
     def repeats(lines: Column) -> Column:
@@ -112,7 +116,6 @@ def measure(docs: DataFrame) -> DataFrame:
         _with(words, counts).alias("counts"),
         _with(lines, repeats).alias("n_dup_lines"),
         _with(F.regexp_replace(text, "[a-z ]+", ""), classes).alias("classes"),
-        F.array(*common).alias("common"),
     )
 
 
@@ -121,8 +124,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts with fewer than 50 words, or with more than half
     of their words in repeated three-word windows.  ``kept`` further asks that
-    the character classes lie close to those of some language, and the common
-    words too (in lower case, between single spaces) where a text has at least 20 of them.  References are averages by
+    the character classes lie close to those of some language, and the shares of
+    the common words (in lower case) and of all other words too; these are
+    compared for texts of at least 50 words.  References are averages by
     ``lang`` over texts that pass the base rules, one small row for each
     language; without any, distances are 0.  Null and empty texts have no words
     and fail.  Other columns are ignored.
@@ -131,12 +135,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     symbols = MARKED_CLASSES.index("[#*$%&|<>]")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = measure(docs).select(
-        "doc_id", "lang", "counts.*", "n_dup_lines", F.col("classes")[symbols].cast("long").alias("n_symbols"), "classes", "common"
+        "doc_id", "lang", "counts.*", "n_dup_lines", F.col("classes")[symbols].cast("long").alias("n_symbols"), "classes"
     )
     found = found.withColumn("base_failed", failed).checkpoint(eager=True)
-    found = found.withColumn("_classes", _shares(F.col("classes"))).withColumn("_common", _shares(F.col("common")))
+    n_common = F.aggregate("common", F.lit(0.0), lambda a, x: a + x)
+    all_words = F.concat("common", F.array(F.col("n_words") - n_common))
+    found = found.withColumn("_classes", _shares(F.col("classes"))).withColumn("_words", _shares(all_words))
 
-    averages = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("_classes", N_CLASSES), ("_common", len(COMMON_WORDS))) for i in range(n)]
+    averages = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("_classes", N_CLASSES), ("_words", len(COMMON_WORDS) + 1)) for i in range(n)]
     references = found.filter(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*averages).collect()
     cut = 1 + N_CLASSES
 
@@ -144,11 +150,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         distances = [_distance(F.col(column), row) for row in rows]
         return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
-    n_common = F.aggregate("common", F.lit(0.0), lambda a, x: a + x)
     judged = found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         nearest("_classes", [list(r)[1:cut] for r in references]).alias("character_distance"),
-        F.when(n_common >= MIN_COMMON, nearest("_common", [list(r)[cut:] for r in references])).alias("word_distance"),
+        F.when(F.col("n_words") >= MIN_WORDS, nearest("_words", [list(r)[cut:] for r in references])).alias("word_distance"),
     )
     close = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return judged.select(

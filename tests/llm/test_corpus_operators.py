@@ -110,6 +110,18 @@ def test_quality_counts(docs, rows):
     assert got == want
 
 
+def test_long_texts_without_common_words_are_not_kept(spark):
+    draw = random.Random(8)
+
+    def words(n, common):  # made up for the test
+        return [draw.choice(("the", "of", "and", "to")) if draw.random() < common else "".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    texts = [" ".join(words(300, 0.15)) for _ in range(20)] + ["\n".join(words(300, 0.15)), " ".join(words(300, 0))]
+    rows = [(i, text, "en") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i != 21 for i in range(22)}
+
+
 def test_scores_for_every_row_without_labels_and_texts(spark, docs, rows):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, label int")
     for scored in (score_quality(docs, none), score_toxicity(docs, none), score_texts(docs, docs.limit(0)), score_texts(docs, docs)):
