@@ -28,7 +28,9 @@ BLOCKS = frozenset(
     "body article section main nav header footer aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption"
     " blockquote pre figure figcaption address details summary form fieldset hr html".split()
 )
-HIDDEN = frozenset("head title script style noscript template form button select textarea svg iframe object".split())
+HIDDEN = frozenset("head title script style noscript template button select textarea svg iframe object".split())
+# What a head can hold; anything else ends it, also without an end tag.
+HEAD_PARTS = frozenset("title script style noscript template base link meta".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An element of the first kind ends open elements of the second.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -60,14 +62,21 @@ class _Element:
 
 
 class _Reader(HTMLParser):
-    """Elements in page order, and the text blocks with the element they lie in."""
+    """Elements in page order, and the text blocks with the element they lie in.
 
-    def __init__(self) -> None:
+    ``unclosed`` has the places of hidden elements without an end tag.  They end
+    at the next block element; the reader adds those that it finds.
+    """
+
+    def __init__(self, unclosed: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.known = unclosed
+        self.unclosed = set(unclosed)
+        self.forms: list[_Element] = []
         self.elements = [_Element("html", None)]
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
-        self.hidden: list[str] = []
+        self.hidden: list[tuple[str, tuple[int, int]]] = []
         self.link = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -84,23 +93,53 @@ class _Reader(HTMLParser):
 
     def close(self) -> None:
         super().close()
+        self.show_from(0)
         self.end_block()
+        self.drop_forms()
+
+    def show_from(self, at: int) -> None:
+        """End the hidden elements from ``at`` on, which had no end tags."""
+        self.unclosed.update(place for tag, place in self.hidden[at:] if tag in HIDDEN and tag != "head")
+        del self.hidden[at:]
+
+    def drop_forms(self) -> None:
+        """Leave out closed forms, unless one holds most of the page's text."""
+        if not self.forms:
+            return
+        for e in reversed(self.elements):
+            e.below += e.text
+            if e.parent:
+                e.parent.below += e.below
+        gone = {id(e) for e in self.forms if 2 * e.below <= self.elements[0].below}
+        place: dict[int, int] = {}
+        kept = []
+        for i, e in enumerate(self.elements):
+            if id(e) in gone or id(e.parent) in gone:
+                gone.add(id(e))
+            else:
+                place[i] = len(kept)
+                kept.append(e)
+        self.elements = kept
+        self.blocks = [(place[at], text) for at, text in self.blocks if at in place]
 
     def pop_to(self, at: int) -> None:
         self.end_block()
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while self.hidden:
+            name, place = self.hidden[-1]
+            if tag in HEAD_PARTS if name == "head" else place not in self.known or tag not in BLOCKS and tag != name:
+                break
+            self.hidden.pop()
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
+            if tag in BLOCKS | HIDDEN and tag not in EMPTY:
+                self.hidden.append((tag, self.getpos()))
             return
         if tag == "br":
             self.parts.append(" ")
         if tag in HIDDEN:
-            if tag in BLOCKS:
-                self.end_block()
-            self.hidden.append(tag)
+            self.hidden.append((tag, self.getpos()))
             return
         if tag == "a":
             self.link += 1
@@ -133,20 +172,27 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            elif tag == "head" and "head" in self.hidden:
-                self.hidden.clear()
-            return
+            for i in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[i][0] == tag:
+                    self.show_from(i + 1)
+                    self.hidden.pop()
+                    return
+            if all(name != tag for name, _ in self.open[1:]):
+                return
+            self.show_from(0)  # the element around them ends
         if tag == "a":
             self.link = max(self.link - 1, 0)
         if tag in BLOCKS:
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
+                    if tag == "form":
+                        self.forms.append(self.elements[self.open[i][1]])
                     self.pop_to(i)
                     return
 
     def handle_data(self, data: str) -> None:
+        if len(self.hidden) == 1 and self.hidden[0][0] == "head" and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.parts.append(data)
             if self.link:
@@ -155,9 +201,12 @@ class _Reader(HTMLParser):
 
 def read_page(html: str) -> _Reader:
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    return reader
+    while True:
+        reader.feed(html)
+        reader.close()
+        if len(reader.unclosed) == len(reader.known):
+            return reader
+        reader = _Reader(frozenset(reader.unclosed))
 
 
 def features(reader: _Reader) -> np.ndarray:

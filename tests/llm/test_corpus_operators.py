@@ -156,6 +156,27 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["A & B\none two\nthree", "", ""]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>no</title><meta charset=utf-8><body>{}</body></html>",
+        "<head><title>no</title>{}",
+        "<body><div class=menu><button>no</div>{}</body>",
+        "<body><button>no{}</body>",
+        "<body><div class=menu><select><option>no</div>{}</body>",
+        "<body><form action=/><input type=hidden>{}</form></body>",
+        "<body><form action=/><input name=q>{}</body>",
+        "<body><form action=/><label>no</label><button>no</button></form>{}</body>",
+        "<body><template><div>no</div>no</template>{}</body>",
+    ],
+)
+def test_page_text_after_elements_left_open(html):
+    article = "<article><h1>Title of it</h1><p>" + "some words of text, " * 20 + "<p>" + "and some more. " * 20 + "</article>"
+    read = read_page(html.format(article))
+    got = choose(read, trained().log_odds(features(read)))
+    assert got == ["Title of it", ("some words of text, " * 20).strip(), ("and some more. " * 20).strip()]
+
+
 def test_chat_repair_is_cheapest_and_crosses_partitions(spark):
     assert least_states(bytes([3])) == [3]
     draw = random.Random(1)
