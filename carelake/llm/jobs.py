@@ -19,6 +19,7 @@ from carelake.llm.quality_classifier import score_quality
 from carelake.llm.quality_rules import judge_quality
 from carelake.llm.repeated_passages import cut_repeats
 from carelake.llm.source_mixing import mix_sources
+from carelake.llm.storage import stored
 from carelake.llm.toxicity import score_toxicity
 
 
@@ -69,9 +70,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the mix of all sources takes."""
-    mix = mix_sources(_table(spark, root, "documents"), weights=(3.0, 1.0, 2.0), total=1.5, most=2.0, with_text=False)
-    taken = mix.blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
+    """Pack and store the mix of all sources; how many words of each document it takes."""
+    mix = mix_sources(_table(spark, root, "documents"), weights=(3.0, 1.0, 2.0), total=1.5, most=2.0)
+    blocks = stored(mix.blocks, "source-mix")
+    taken = blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
     return mix.documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"
     )

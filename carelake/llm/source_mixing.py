@@ -151,7 +151,6 @@ def mix_sources(
     weights: tuple[float, ...] = (3.0, 1.0, 2.0),
     total: float = 1.5,
     most: float = 2.0,
-    with_text: bool = True,
     block_words: int = BLOCK_WORDS,
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 1,
@@ -176,7 +175,7 @@ def mix_sources(
         F.col("source").cast("string").alias("source"),
         size.alias("size"),
         F.xxhash64(text).alias("mark"),
-        (text if with_text else F.lit(None).cast("string")).alias("text"),
+        text.alias("text"),
     )
     order = [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last(), "mark"]
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -231,8 +230,7 @@ def mix_sources(
     columns = [
         F.aggregate("_taken", F.lit(0), lambda total, part: total + part["words"]).alias("n_words"),
         F.transform("_taken", lambda part: part.dropFields("text")).alias("parts"),
+        F.concat_ws(" ", F.transform("_taken", lambda part: part["text"])).alias("text"),
     ]
-    if with_text:
-        columns.append(F.concat_ws(" ", F.transform("_taken", lambda part: part["text"])).alias("text"))
     documents = placed.join(F.broadcast(shares.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
     return Mix(mix.select("shard", "position", "source", *columns), documents.select("row", "doc_id", "source", "size", "source_size", "target"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from carelake.llm import jobs
 from carelake.llm.benchmark_leaks import benchmark_hits
 from carelake.llm.chat_repair import INSERT, MERGE, RELABEL, SPELLINGS, least_states, repair_chats
 from carelake.llm.context_trees import score_texts
@@ -89,6 +90,14 @@ def test_mix_reaches_its_targets(docs):
     assert all(abs(by_source[d.source] - d.target) <= 1 for d in documents.values())
 
 
+def test_source_mix_packs_the_texts_it_counts(docs, spark, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixes = []
+    monkeypatch.setattr(jobs, "mix_sources", lambda *a, **b: mixes.append(mix_sources(*a, **b)) or mixes[-1])
+    taken = sum(r.taken for r in jobs.source_mix(spark, str(tmp_path)).collect())
+    assert taken == sum(len(block.text.split()) for block in mixes[0].blocks.select("text").collect()) > 0
+
+
 def test_benchmark_hits(spark, docs, rows):
     items = spark.createDataFrame([(1, rows[9][1]), (2, "never seen words in any of these texts"), (None, "x"), (3, None)], "item_id long, question string")
     got = docs.select("doc_id", benchmark_hits(items).alias("hits")).collect()
