@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of corpus tables.
 
 Each takes a session and ``root``, the folder holding ``documents``, ``labels``,
-``pages``, ``benchmark`` and ``conversations`` as ``<name>.parquet``.
+``pages``, ``benchmark``, ``embeddings`` and ``conversations`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from carelake.llm.benchmark_leaks import benchmark_hits
 from carelake.llm.chat_repair import repair_chats
 from carelake.llm.context_trees import score_texts
+from carelake.llm.embedding_duplicates import near_duplicate_vectors
 from carelake.llm.folds import checksum_is
+from carelake.llm.importance_resampling import resample
 from carelake.llm.near_duplicates import near_duplicate_groups
 from carelake.llm.page_text import extract_text
 from carelake.llm.quality_classifier import score_quality
@@ -101,3 +103,14 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every chat turn with its repaired role, rendered for training."""
     return repair_chats(_table(spark, root, "conversations"))
+
+
+def benchmark_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's."""
+    drawn = resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10, min_words=20, longest=1, seed="2024")
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_table(spark, root, "embeddings"), similarity=0.9)
