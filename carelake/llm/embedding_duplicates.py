@@ -258,7 +258,8 @@ def _linked(similarity: float):
             some = n > 0
             # A member that asks elsewhere counts its links there.
             found.append((rows[a:b][some], np.where(ask | core[a:b], n, 0)[some], part[some]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "links", "part"])
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "links", "part"])
 
     return run
 

@@ -178,5 +178,12 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_one_group_that_reaches_beyond_its_core(spark):
+    angles = [0, 5, 20, 40]
+    rows = [(i, [math.cos(math.radians(a)), math.sin(math.radians(a))]) for i, a in enumerate(angles)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(0, 2, 0), (1, 2, 0), (2, 3, 0), (3, 1, 0)]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
