@@ -97,3 +97,17 @@ def release_encounters(encounters: DataFrame, registry: DataFrame, secret: str,
         normalize_code("facility").alias("facility"),
         title_case("encounter_type").alias("encounter_type"),
     )
+
+
+def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two releases hold in different numbers, with both numbers.
+
+    Releases have no key and many equal rows, so each row counts: replacing
+    ``rows_before`` copies of every listed row by ``rows_after`` turns one release
+    into the other.  Nulls are equal here, and one aggregate finds all of it.
+    """
+    marked = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)))
+    counted = marked.groupBy(*before.columns).agg(
+        F.count_if(F.col("_after") == 0).alias("rows_before"), F.count_if(F.col("_after") == 1).alias("rows_after")
+    )
+    return counted.filter("rows_before != rows_after")

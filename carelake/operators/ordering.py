@@ -126,3 +126,24 @@ def next_in_order(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     linked = numbered.join(successor, "_pos", "left")
     same_key = F.col("_next_key").eqNullSafe(F.col(key))
     return linked.select(key, order, F.when(same_key, F.col("_next_value")).alias(name))
+
+
+def carry_forward(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = the newest non-null ``value`` of the same key at or
+    before each row, in the ascending ``order`` of columns (null first).
+
+    Rows of a key may lie in several range partitions: within one, the value is
+    carried by a window over that piece alone, and what earlier pieces end with
+    comes from a table with one row per key and partition.  Joining two tables "as
+    of" a time is this over their union.
+    """
+    ordered = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    tagged = _tag_rows(ordered).withColumn("_part", _part())
+    ends = tagged.filter(F.col(value).isNotNull()).groupBy(key, "_part").agg(F.max_by(value, "_row_id").alias("_end"))
+    pieces = tagged.select(key, "_part").distinct().join(ends, [key, "_part"], "left")
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.select(key, "_part", F.last("_end", ignorenulls=True).over(earlier).alias("_before")).filter("_before IS NOT NULL")
+    so_far = Window.partitionBy(key, "_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, 0)
+    joined = tagged.join(before, [key, "_part"], "left")
+    found = F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_before")
+    return joined.withColumn(name, found).drop("_row_id", "_part", "_before")

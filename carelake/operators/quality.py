@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,3 +275,25 @@ def amount_audit(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dominant_ids(feeds: dict[str, DataFrame], column: str = "patient_id", share: float = 0.01, tracked: int = 65_536) -> DataFrame:
+    """Ids that hold about ``share`` of a feed's rows or more, such as a shared
+    placeholder patient, from one pass with a frequent-items sketch.
+
+    A sketch tracks ``tracked`` ids and is wrong by at most 3.5 / ``tracked`` of the
+    rows.  Ids are reported from 95% of ``share`` on, which leaves that error room on
+    both sides.  Null ids are skipped; all others count exactly as given.
+    """
+    most = int(1 / share * 1.1)
+    reports = []
+    for feed, rows in feeds.items():
+        known = rows.filter(F.col(column).isNotNull())
+        top = known.agg(F.count(F.lit(1)).alias("feed_rows"), F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"))
+        found = top.select(F.lit(feed).alias("feed"), "feed_rows", F.explode("top").alias("top"))
+        reports.append(
+            found.select("feed", F.col("top.item").alias(column), F.col("top.count").alias("approx_rows"), "feed_rows").filter(
+                F.col("approx_rows") >= 0.95 * share * F.col("feed_rows")
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.text import normalize_code
+from carelake.functions.text import normalize_code, title_case
 from carelake.operators.ordering import number_rows
 from carelake.sources.schemas import SILVER_ENCOUNTER_COLUMNS
 
@@ -183,3 +183,29 @@ def volume_anomalies(encounters: DataFrame, window: int = 28, deviations: int =
     return counted.select(
         "facility", "event_date", "encounters", (F.col("_sum") / window).alias("expected"), F.when(far, "ALERT").otherwise("OK").alias("status")
     )
+
+
+ACTIVITY_KEYS = {"facility": "by_facility", "encounter_type": "by_type", "month": "by_month"}
+
+
+def activity_report(encounters: DataFrame) -> DataFrame:
+    """Encounters and distinct patients for every grouping by facility, encounter type
+    and month, from all three down to the grand total.
+
+    ``by_facility``, ``by_type`` and ``by_month`` tell a null value from a subtotal.
+    Visits are first reduced to one row per patient and finest group, since each row
+    that enters the grouping sets is copied once per set.
+    """
+    visits = encounters.select(
+        normalize_code("facility").alias("facility"),
+        title_case("encounter_type").alias("encounter_type"),
+        F.trunc("event_date", "month").alias("month"),
+        "patient_id",
+    )
+    reduced = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("n"))
+    report = reduced.cube(*ACTIVITY_KEYS).agg(
+        *[(F.grouping(key) == 0).alias(flag) for key, flag in ACTIVITY_KEYS.items()],
+        F.sum("n").alias("encounters"),
+        F.count_distinct("patient_id").alias("patients"),
+    )
+    return report.filter("encounters > 0")

@@ -100,3 +100,23 @@ def top_by_encounters(view: DataFrame, k: int = 5) -> DataFrame:
         "last_encounter",
         "facilities_visited",
     )
+
+
+def threshold_report(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each risk score, taken as an alert threshold: the labelled patients that it
+    flags, those of them that deteriorated, precision and recall.
+
+    Patients are reduced to one row per score first, of which the rule table allows
+    only a few dozen; the running totals go over those.
+    """
+    labels = outcomes.select("patient_id", "deteriorated").distinct()
+    per_score = scored.join(labels, "patient_id").groupBy("risk_score", "risk_tier").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("deteriorated") == 1).alias("bad")
+    )
+    down = Window.orderBy(F.col("risk_score").desc())
+    totals = per_score.select("risk_score", "risk_tier", F.sum("n").over(down).alias("flagged"), F.sum("bad").over(down).alias("caught"), F.sum("bad").over(Window.partitionBy()).alias("all"))
+    return totals.select(
+        "risk_score", "risk_tier", "flagged", "caught",
+        (F.col("caught") / F.col("flagged")).alias("precision"),
+        F.try_divide(F.col("caught").cast("double"), F.col("all")).alias("recall"),
+    )

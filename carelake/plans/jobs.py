@@ -20,11 +20,13 @@ from carelake.operators import cleaning, governance, profiles, quality, rollups,
 from carelake.operators.history import encounter_versions
 from carelake.operators.identity import identity_clusters
 from carelake.operators.model import train_and_score
+from carelake.operators.outages import outage_impact as impact_of_outages
+from carelake.operators.results import newest_results
 from carelake.operators.visits import admission_coverage, return_visits
 from carelake.plans.layers import read_encounters, store_encounters, store_rollup
 from carelake.plans.maintenance import compact
 from carelake.plans.merge import apply_batch, merge_partitions, merge_stored
-from carelake.plans.publish import publish_table
+from carelake.plans.publish import publish_table, read_published
 from carelake.plans.refresh import read_patient_view, refresh_patient_view, store_patient_view
 from carelake.session import run_folder, use_utc, workspace
 from carelake.sources.feeds import read_table
@@ -78,14 +80,14 @@ def silver_claims_typed(spark: SparkSession, root: str) -> DataFrame:
     """Claims with exact copies collapsed, amounts typed and statuses normalised, stored and read back."""
     target = f"{run_folder(spark, 'silver_claims_typed')}/silver/claims_typed"
     publish_table(cleaning.typed_claims(_table(spark, root, "claims")), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def silver_labs_typed(spark: SparkSession, root: str) -> DataFrame:
     """Lab results with exact copies collapsed, canonical test names and typed results, stored and read back."""
     target = f"{run_folder(spark, 'silver_labs_typed')}/silver/labs_typed"
     publish_table(cleaning.typed_labs(_table(spark, root, "labs")), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def dq_gate_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -94,14 +96,14 @@ def dq_gate_encounters(spark: SparkSession, root: str) -> DataFrame:
     gated = cleaning.gate_encounters(_table(spark, root, "encounters")).checkpoint(eager=True)
     publish_table(gated.filter(F.col("reason").isNull()), f"{out}/accepted")
     publish_table(gated.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    return read_published(spark, f"{out}/accepted").unionByName(read_published(spark, f"{out}/quarantine"))
 
 
 def claims_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Claims failing a rule (patient, amount, status) with the first reason, stored and read back."""
     target = f"{run_folder(spark, 'claims_quarantine')}/quarantine/claims"
     publish_table(cleaning.quarantine_claims(_table(spark, root, "claims"), _table(spark, root, "demographics")), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 # ------------------------------------------------------------------ rollups
@@ -111,14 +113,14 @@ def gold_encounter_daily(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and distinct patients per date, facility and type, stored partitioned by date."""
     target = f"{run_folder(spark, 'gold_encounter_daily')}/gold/encounter_daily"
     store_rollup(rollups.encounter_daily(clean(spark, root)), target)
-    return spark.read.parquet(target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
+    return read_published(spark, target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
 
 
 def gold_encounter_daily_after_changes(spark: SparkSession, root: str) -> DataFrame:
     """The daily rollup over the merged encounters, stored partitioned by date."""
     target = f"{run_folder(spark, 'gold_encounter_daily_after_changes')}/gold/encounter_daily"
     store_rollup(rollups.encounter_daily(merged(spark, root)), target)
-    return spark.read.parquet(target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
+    return read_published(spark, target).select(*rollups.ROLLUP_KEYS, "encounters", "unique_patients")
 
 
 def daily_rollup_sorted(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +179,23 @@ def adt_encounter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return admission_coverage(_table(spark, root, "hl7_messages"), clean(spark, root))
 
 
+def encounter_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and distinct patients by facility, type and month with all subtotals, stored and read back."""
+    target = f"{run_folder(spark, 'encounter_activity_report')}/reports/encounter_activity"
+    publish_table(rollups.activity_report(merged(spark, root)), target)
+    return read_published(spark, target)
+
+
+def encounter_newest_result(spark: SparkSession, root: str) -> DataFrame:
+    """For each merged encounter, the newest result message that had arrived when it began."""
+    return newest_results(merged(spark, root), _table(spark, root, "hl7_messages"))
+
+
+def outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Service outages with the encounters and patients that fell into them."""
+    return impact_of_outages(_table(spark, root, "uptime_log"), clean(spark, root))
+
+
 # ------------------------------------------------------------------ patient views
 
 
@@ -211,7 +230,7 @@ def high_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     """HIGH-tier patients, published to the care-team alert table and read back."""
     target = f"{run_folder(spark, 'high_risk_alerts')}/alerts/high_risk"
     publish_table(scoring.high_risk_alerts(scored(spark, root)), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def top_patients_by_encounters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -254,6 +273,16 @@ def approx_lab_result_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.lab_quantiles(_table(spark, root, "labs"))
 
 
+def patient_lab_panel(spark: SparkSession, root: str) -> DataFrame:
+    """One row per registered patient with the number and mean of results per lab test."""
+    return profiles.lab_panel(_table(spark, root, "demographics"), cleaning.typed_labs(_table(spark, root, "labs")))
+
+
+def risk_score_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of every risk score as an alert threshold, against outcomes."""
+    return scoring.threshold_report(scored(spark, root), _table(spark, root, "care_outcomes"))
+
+
 def patient_identity_links(spark: SparkSession, root: str) -> DataFrame:
     """Identity clusters of registry entries linked by SSN or by name and birth date."""
     return identity_clusters(_table(spark, root, "demographics"))
@@ -269,7 +298,7 @@ def weekly_unique_patients_per_facility(spark: SparkSession, root: str) -> DataF
     """Store daily distinct-patient sketches per facility, then merge them by week."""
     target = f"{run_folder(spark, 'weekly_unique_patients')}/gold/facility_daily_sketches"
     store_rollup(rollups.daily_patient_sketches(clean(spark, root).filter(F.col("facility").isNotNull())), target)
-    return rollups.weekly_unique_patients(spark.read.parquet(target))
+    return rollups.weekly_unique_patients(read_published(spark, target))
 
 
 def learned_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +323,7 @@ def encounter_history(spark: SparkSession, root: str) -> DataFrame:
     """All versions of every encounter, with the commits between which each held, stored and read back."""
     target = f"{run_folder(spark, 'encounter_history')}/silver/encounter_history"
     publish_table(encounter_versions(clean(spark, root), _table(spark, root, "encounter_changes")), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def cdc_merge_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +393,16 @@ def deidentified_encounter_release(spark: SparkSession, root: str, secret: str |
     target = f"{run_folder(spark, 'deidentified_encounter_release')}/release/encounters"
     secret = secret or secrets.token_hex(32)
     publish_table(governance.release_encounters(merged(spark, root), _table(spark, root, "demographics"), secret), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
+
+
+def research_release_update(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """What changed between the releases before and after the change feed, stored and read back."""
+    target = f"{run_folder(spark, 'research_release_update')}/release/update"
+    registry, secret = _table(spark, root, "demographics"), secret or secrets.token_hex(32)
+    before, after = (governance.release_encounters(e, registry, secret) for e in (clean(spark, root), merged(spark, root)))
+    publish_table(governance.release_changes(before, after), target)
+    return read_published(spark, target)
 
 
 def lineage_tag(spark: SparkSession, root: str, source: str = LINEAGE_SOURCE) -> DataFrame:
@@ -402,7 +440,7 @@ def dq_slo_report(spark: SparkSession, root: str) -> DataFrame:
     """All checks and the overall verdict from one scan, published as the check report."""
     target = f"{run_folder(spark, 'dq_slo_report')}/checks/slo_report"
     publish_table(quality.slo_report(merged(spark, root)).coalesce(1), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def availability_slo(spark: SparkSession, root: str) -> DataFrame:
@@ -460,6 +498,12 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dominant_patient_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids that hold about 1% or more of a raw feed, from a bounded sketch."""
+    feeds = ("encounters", "claims", "billing", "labs", "hl7_messages")
+    return quality.dominant_ids({feed: _table(spark, root, feed) for feed in feeds})
+
+
 def orphan_fact_report(spark: SparkSession, root: str) -> DataFrame:
     """Per fact feed: rows and ids that reference no registered patient."""
     return quality.orphan_facts(

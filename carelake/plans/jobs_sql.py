@@ -545,3 +545,71 @@ shared AS (SELECT sex, birth_year, count(DISTINCT patient_id) AS n FROM rows_ GR
 SELECT CASE WHEN s.n >= 5 THEN r.sex END AS sex, CASE WHEN s.n >= 5 THEN r.birth_year END AS birth_year,
        CAST(date_trunc('month', event_date) AS DATE) AS event_month, {_f(CODE, 'facility')} AS facility, {_f(TITLE, 'encounter_type')} AS encounter_type
 FROM rows_ r JOIN shared s ON s.sex IS NOT DISTINCT FROM r.sex AND s.birth_year IS NOT DISTINCT FROM r.birth_year"""
+
+
+ENCOUNTER_ACTIVITY_REPORT = f"""WITH {MERGED},
+n AS (SELECT {_f(CODE, 'facility')} AS facility, {_f(TITLE, 'encounter_type')} AS encounter_type,
+             CAST(date_trunc('month', event_date) AS DATE) AS month, patient_id FROM merged),
+s(by_facility, by_type, by_month) AS (SELECT * FROM (VALUES (true), (false)) a, (VALUES (true), (false)) b, (VALUES (true), (false)) c),
+g AS (SELECT s.*, patient_id, CASE WHEN by_facility THEN facility END AS facility, CASE WHEN by_type THEN encounter_type END AS encounter_type,
+             CASE WHEN by_month THEN month END AS month FROM n, s)
+SELECT facility, encounter_type, month, by_facility, by_type, by_month, count(*) AS encounters, count(DISTINCT patient_id) AS patients
+FROM g GROUP BY facility, encounter_type, month, by_facility, by_type, by_month"""
+
+ENCOUNTER_NEWEST_RESULT = f"""WITH {MERGED},
+r AS (SELECT message_id, patient_id, min(timezone('UTC', received_at)) AS received_at FROM hl7_messages
+      WHERE {_f(CODE, 'message_type')} = 'ORU' GROUP BY message_id, patient_id),
+m AS (SELECT e.encounter_id, max((r.received_at, r.message_id)) AS newest FROM merged e
+      JOIN r ON r.patient_id = e.patient_id AND r.received_at <= e.event_time GROUP BY e.encounter_id)
+SELECT e.encounter_id, e.patient_id, e.event_time, m.newest[2] AS result_message_id, m.newest[1] AS result_received_at
+FROM merged e LEFT JOIN m ON m.encounter_id = e.encounter_id"""
+
+OUTAGE_IMPACT = f"""WITH {CLEAN},
+w AS (SELECT DISTINCT service, timezone('UTC', window_start) AS s, window_minutes, coalesce(uptime_minutes, 0) AS up FROM uptime_log),
+d AS (SELECT service, s, s + window_minutes * INTERVAL 1 MINUTE AS e, window_minutes - up AS lost FROM w WHERE window_minutes > 0 AND up < window_minutes),
+b AS (SELECT *, NOT EXISTS (SELECT 1 FROM d o WHERE o.service = d.service AND o.s < d.s AND o.e >= d.s) AS starts FROM d),
+i AS (SELECT *, (SELECT max(o.s) FROM b o WHERE o.starts AND o.service = b.service AND o.s <= b.s) AS outage FROM b),
+o AS (SELECT service, outage AS outage_start, max(e) AS outage_end, CAST(sum(lost) AS DOUBLE) AS lost_minutes FROM i GROUP BY service, outage)
+SELECT o.*, count(c.encounter_id) AS encounters, count(DISTINCT c.patient_id) AS patients
+FROM o LEFT JOIN clean c ON c.event_time >= o.outage_start AND c.event_time < o.outage_end
+  AND (c.facility = o.service OR NOT regexp_full_match(o.service, 'HOSP[0-9]{{3}}'))
+GROUP BY ALL"""
+
+_PANEL_TESTS = ("CBC", "Lipid Panel", "HbA1c", "Metabolic Panel", "Troponin")
+_PANEL_COLUMNS = ", ".join(
+    f"count(l.result_value) FILTER (WHERE l.test_name = '{t}') AS {n}_results, avg(l.result_value) FILTER (WHERE l.test_name = '{t}') AS {n}_mean"
+    for t, n in ((t, t.lower().replace(" ", "_")) for t in _PANEL_TESTS)
+)
+PATIENT_LAB_PANEL = f"""WITH l AS ({SILVER_LABS_TYPED})
+SELECT d.patient_id, {_PANEL_COLUMNS} FROM demographics d LEFT JOIN l ON l.patient_id = d.patient_id GROUP BY d.patient_id"""
+
+RISK_SCORE_VALIDATION = f"""WITH {SCORED},
+p AS (SELECT s.risk_score, s.risk_tier, o.deteriorated FROM scored_tier s
+      JOIN (SELECT DISTINCT patient_id, deteriorated FROM care_outcomes) o ON o.patient_id = s.patient_id),
+t AS (SELECT DISTINCT risk_score, risk_tier FROM p)
+SELECT t.risk_score, t.risk_tier, count(*) AS flagged, count(*) FILTER (WHERE deteriorated = 1) AS caught,
+       count(*) FILTER (WHERE deteriorated = 1) / count(*) AS precision,
+       count(*) FILTER (WHERE deteriorated = 1) / nullif((SELECT count(*) FROM p WHERE deteriorated = 1), 0) AS recall
+FROM t JOIN p ON p.risk_score >= t.risk_score GROUP BY t.risk_score, t.risk_tier"""
+
+TIMED_MESSAGES = f"""timed AS (
+  SELECT * FROM (SELECT message_id, patient_id, facility, {_f(CODE, 'message_type')} AS message_type, {_f(MESSAGE_TIME, 'event_time')} AS ts,
+                        timezone('UTC', received_at) AS received_at FROM hl7_messages)
+  WHERE patient_id IS NOT NULL AND received_at <= ts + INTERVAL 24 HOUR)"""
+
+STREAM_ADMISSION_RESULTS = f"""WITH {TIMED_MESSAGES},
+a AS (SELECT DISTINCT message_id, patient_id, facility, ts AS admitted_at FROM timed WHERE message_type = 'ADT')
+SELECT a.*, min(r.ts) AS first_result_at
+FROM a LEFT JOIN timed r ON r.message_type = 'ORU' AND r.patient_id = a.patient_id AND r.ts BETWEEN a.admitted_at AND a.admitted_at + INTERVAL 24 HOUR
+GROUP BY ALL"""
+
+STREAM_SILENT_FACILITIES = f"""WITH s AS (
+  SELECT {_f(CODE, 'facility')} AS facility, timezone('UTC', received_at) AS seen FROM hl7_messages),
+n AS (SELECT *, coalesce(lead(seen) OVER (PARTITION BY facility ORDER BY seen), (SELECT max(seen) FROM s)) AS next FROM s)
+SELECT facility, seen AS last_message_at, seen + INTERVAL 6 HOUR AS alert_at FROM n WHERE facility IS NOT NULL AND next > seen + INTERVAL 6 HOUR"""
+
+STREAM_PATIENT_BURSTS = f"""WITH {TIMED_MESSAGES},
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY patient_id ORDER BY ts) >= INTERVAL 60 MINUTE, true) AS starts FROM timed),
+b AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY patient_id ORDER BY ts) AS burst FROM g)
+SELECT patient_id, min(ts) AS burst_start, max(ts) AS burst_end, count(DISTINCT message_id) AS messages, count(DISTINCT facility) AS facilities
+FROM b GROUP BY patient_id, burst"""

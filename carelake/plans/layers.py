@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.cleaning import clean_encounters
-from carelake.plans.publish import publish_table
+from carelake.plans.publish import publish_table, read_published
 from carelake.sources.feeds import read_feed_text
-from carelake.sources.schemas import FEEDS, SILVER_ENCOUNTER_SCHEMA
+from carelake.sources.schemas import FEEDS, SILVER_ENCOUNTER_COLUMNS, SILVER_ENCOUNTER_SCHEMA
 
 DATE_COL = "event_date"
 
@@ -31,16 +31,16 @@ def with_audit_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def land_feed(spark: SparkSession, source: str, target: str, keep_empty_strings: bool = True, multiline: bool = True) -> int:
+def land_feed(spark: SparkSession, source: str, target: str, keep_empty_strings: bool = True, multiline: bool | None = None) -> int:
     """Land one header CSV feed unchanged (all text) with audit columns; the
-    landed table replaces any earlier one.  Returns the rows landed.  Where no
-    value holds a line break, ``multiline=False`` lets several tasks read one file."""
+    landed table replaces any earlier one.  Returns the rows landed.  ``multiline``
+    tells whether values hold line breaks; by default the feed is searched for them."""
     feed = read_feed_text(spark, source, keep_empty_strings=keep_empty_strings, multiline=multiline)
     publish_table(with_audit_columns(feed), target)
-    return spark.read.parquet(target).count()
+    return read_published(spark, target).count()
 
 
-def land_feeds(spark: SparkSession, sources: dict[str, str], bronze_root: str, multiline: bool = True) -> DataFrame:
+def land_feeds(spark: SparkSession, sources: dict[str, str], bronze_root: str, multiline: bool | None = None) -> DataFrame:
     """Land every feed in ``sources`` under ``bronze_root``; rows landed per feed."""
     rows = [(feed, land_feed(spark, path, f"{bronze_root}/{feed}", multiline=multiline)) for feed, path in sources.items()]
     return spark.createDataFrame(rows, "feed string, rows_landed long")
@@ -61,21 +61,21 @@ def store_encounters(df: DataFrame, target: str) -> str:
 def read_encounters(spark: SparkSession, table: str) -> DataFrame:
     """Read a stored encounters table.  The schema is declared, so an empty table,
     which has no files to take one from, gives no rows."""
-    return spark.read.schema(SILVER_ENCOUNTER_SCHEMA).parquet(table)
+    return read_published(spark, table, SILVER_ENCOUNTER_SCHEMA).select(*SILVER_ENCOUNTER_COLUMNS)
 
 
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
     """Store clean encounters and copy the other landed feeds; rows per table."""
     rows = []
     enc_target = f"{silver_root}/encounters"
-    store_encounters(clean_encounters(spark.read.parquet(f"{bronze_root}/encounters")), enc_target)
+    store_encounters(clean_encounters(read_published(spark, f"{bronze_root}/encounters")), enc_target)
     rows.append(("silver/encounters", read_encounters(spark, enc_target).count()))
     for feed in FEEDS:
         if feed == "encounters":
             continue
         target = f"{silver_root}/{feed}"
-        publish_table(spark.read.parquet(f"{bronze_root}/{feed}"), target)
-        rows.append((f"silver/{feed}", spark.read.parquet(target).count()))
+        publish_table(read_published(spark, f"{bronze_root}/{feed}"), target)
+        rows.append((f"silver/{feed}", read_published(spark, target).count()))
     return spark.createDataFrame(rows, "table_name string, rows long")
 
 

@@ -1,11 +1,11 @@
 """Table maintenance: compaction of a date-partitioned table.
 
-Compaction reads the table once and writes it again with fewer, larger files
-near a target size, rows in each file ordered by a clustering column (on one
-column, Z-ordering is a plain sort).  File counts are planned from file sizes
-in the file system metadata, without reading data.  The rewritten table is
-published as a whole, so readers see the old files or the new ones, never a mix.
-A table that has no more files than it needs is left as it is.
+Compaction rewrites the partitions that hold more files than they need into fewer,
+larger files near a target size, rows in each file ordered by a clustering column (on
+one column, Z-ordering is a plain sort).  File counts are planned from file sizes in
+the file system metadata, without reading data.  All rewritten partitions appear at
+once, so readers see the old files or the new ones, never a mix; other partitions
+keep their files.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ import math
 
 from pyspark.sql import SparkSession
 
-from carelake.plans.publish import file_sizes, publish_table, recover_table
+from carelake.plans.publish import file_sizes, publish_partitions, read_published
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def needs_compaction(sizes: dict[str, list[int]], target_bytes: int) -> bool:
-    """Whether some partition has over twice the files that its bytes fill.
+def crowded(sizes: dict[str, list[int]], target_bytes: int) -> list[str]:
+    """Partitions with over twice the files that their bytes fill.
 
     Up to that, a partition is as compaction leaves it: its first and last file
     may be shorter, where a task ended within the partition."""
-    return any(len(files) > 2 * max(1, math.ceil(sum(files) / target_bytes)) for files in sizes.values())
+    return [part for part, files in sizes.items() if len(files) > 2 * max(1, math.ceil(sum(files) / target_bytes))]
 
 
 def compact(
@@ -34,21 +34,18 @@ def compact(
     partition_col: str = "event_date",
     cluster_by: str = "patient_id",
 ) -> dict:
-    """Rewrite ``table`` into about one file per ``target_file_bytes`` of each
-    partition, rows ordered by ``cluster_by``.  Returns file counts before and after."""
-    recover_table(spark, table)
+    """Rewrite the crowded partitions of ``table`` into about one file per
+    ``target_file_bytes``, rows ordered by ``cluster_by``.  Returns file counts of the
+    whole table before and after."""
     before = file_sizes(spark, table)
-    stats = {"files_before": sum(map(len, before.values())), "files_after": sum(map(len, before.values())), "partitions": len(before)}
-    if not needs_compaction(before, target_file_bytes):
-        return stats
-    df = spark.read.parquet(table)
-    total_bytes = sum(map(sum, before.values()))
-    # Every task writes about one file's worth of bytes, of one partition or several.
-    tasks = math.ceil(total_bytes / target_file_bytes)
-    # The row's own key lets a value with very many rows be split.
-    own_key = [c for c in ("encounter_id",) if c in df.columns]
-    laid_out = df.repartitionByRange(tasks, partition_col, cluster_by, *own_key).sortWithinPartitions(
-        partition_col, cluster_by
-    )
-    publish_table(laid_out, table, partition_by=[partition_col])
-    return stats | {"files_after": sum(map(len, file_sizes(spark, table).values()))}
+    parts = crowded(before, target_file_bytes)
+    if parts:
+        df = read_published(spark, table, parts=parts)
+        # Every task writes about one file's worth of bytes, of one partition or several.
+        tasks = math.ceil(sum(sum(before[part]) for part in parts) / target_file_bytes)
+        # The row's own key lets a value with very many rows be split.
+        own_key = [c for c in ("encounter_id",) if c in df.columns]
+        laid_out = df.repartitionByRange(tasks, partition_col, cluster_by, *own_key).sortWithinPartitions(partition_col, cluster_by)
+        publish_partitions(laid_out, table, partition_col, parts)
+    after = file_sizes(spark, table)
+    return {"files_before": sum(map(len, before.values())), "files_after": sum(map(len, after.values())), "partitions": len(before)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.changes import KEY, STATUS_TARGETS, apply_changes, apply_changes_ordered, is_valid_op
 from carelake.plans.layers import DATE_COL, layout_by_date, read_encounters, store_encounters
-from carelake.plans.publish import exists, partition_dir, publish_partitions, recover_table, write_marker
+from carelake.plans.publish import exists, partition_dir, publish_partitions, write_marker
 from carelake.session import workspace
 
 
@@ -22,10 +22,8 @@ def merge_stored(spark: SparkSession, table: str, changes: DataFrame) -> DataFra
     """Apply ``changes`` to the stored table, publish the result in its place and
     report ``rows_before``, ``rows_after`` and ``status_changed``.
 
-    The merged plan reads the old table, so it is written to staging first and
-    swapped in only afterwards; counts come from the published table.
+    The merged plan reads the version that it replaces; counts come from the new one.
     """
-    recover_table(spark, table)
     before = read_encounters(spark, table)
     rows_before = before.count()
     merged = apply_changes(before, changes)
@@ -56,9 +54,8 @@ def merge_partitions(spark: SparkSession, table: str, changes: DataFrame, ordere
 
     Untouched partitions keep their files, partitions emptied by deletes are
     removed, and inserted rows with a null date go to the null-date partition.
-    Returns the partition folders that now hold rewritten data.
+    Returns the partitions that were rewritten or removed.
     """
-    recover_table(spark, table)
     stored = read_encounters(spark, table)
     apply = apply_changes_ordered if ordered else apply_changes
     dates = touched_dates(stored, changes, apply)
@@ -68,7 +65,8 @@ def merge_partitions(spark: SparkSession, table: str, changes: DataFrame, ordere
         in_touched = in_touched | F.col(DATE_COL).isNull()
     merged = apply(stored.filter(in_touched), changes).filter(in_touched)
     touched = [partition_dir(DATE_COL, d) for d in dates]
-    return publish_partitions(layout_by_date(merged), table, DATE_COL, touched)
+    publish_partitions(layout_by_date(merged), table, DATE_COL, touched)
+    return touched
 
 
 def batch_record(table: str, batch_id: str) -> str:

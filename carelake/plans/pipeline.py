@@ -13,6 +13,7 @@ with the same tables as an uninterrupted one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from carelake.operators.quality import slo_report
 from carelake.operators.rollups import encounter_daily
 from carelake.plans.layers import build_silver, land_feeds, store_rollup
 from carelake.plans.merge import merge_stored
-from carelake.plans.publish import exists, publish_table, write_marker
+from carelake.plans.publish import exists, publish_table, read_published, write_marker
 from carelake.plans.refresh import store_patient_view
 from carelake.session import use_utc
 from carelake.sources.schemas import FEEDS
@@ -56,7 +57,7 @@ def run_lakehouse(
     use_utc(spark)
     root = root.rstrip("/")
     bronze, silver, gold = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
-    read = spark.read.parquet
+    read = partial(read_published, spark)
     work = {
         "land": lambda: land_feeds(spark, feeds, bronze),
         "clean": lambda: build_silver(spark, bronze, silver),
@@ -77,8 +78,7 @@ def run_lakehouse(
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each table the run publishes (tables not yet written are absent)."""
-    tables = [f"bronze/{f}" for f in FEEDS] + [
-        "silver/encounters", "gold/encounter_daily", "gold/patient_360", "checks/slo_report",
-    ]
-    rows = [(t, spark.read.parquet(f"{root}/{t}").count()) for t in tables if exists(spark, f"{root}/{t}")]
+    layers = [f"{layer}/{feed}" for layer in ("bronze", "silver") for feed in FEEDS]
+    tables = [*layers, "gold/encounter_daily", "gold/patient_360", "checks/slo_report"]
+    rows = [(t, read_published(spark, f"{root}/{t}").count()) for t in tables if exists(spark, f"{root}/{t}")]
     return spark.createDataFrame(rows, "table_name string, rows long")

@@ -1,31 +1,34 @@
-"""Publishing tables so that readers never see a half-written table.
-
-Every write goes to a staging folder first.  Only after the write succeeds is
-the staging folder renamed into place, through the Hadoop ``FileSystem`` API
-(the same API Spark writes with, so any file system Spark supports works).  A
-failed write leaves the previous table untouched and readable.
-
-The previous version of a replaced table or partition is moved to a hidden
-``_previous`` folder, which Spark's readers skip.  It is deleted only when this
-same process wrote it earlier in the run; older versions are kept for the
-owner's retention policy.  One writer per table is assumed; on object stores a
-rename is a copy, so the swap is not atomic there.
+"""Stored tables as folders of versions, so that readers always find a whole table.
+
+Every write makes a new version folder below the table and touches nothing else.
+Spark marks a folder complete when all of its files are in place; until then readers
+go on using the versions before it.  So a write that fails or stops needs no repair:
+its folder is passed over, and the job simply runs again.
+
+* ``v000007``      - the whole table
+* ``v000008-part`` - the partitions that changed since, each complete; a partition
+  left without rows is an empty folder
+
+Readers ask ``read_published``, which takes each partition from the newest version
+that has it.  A plain Parquet folder written by others counts as a first version.
+Earlier versions stay as they are, for readers that still use them and for the
+owner's retention policy.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-# Paths this process wrote in the current run; only these may be deleted.
-_WRITTEN: set[str] = set()
+_VERSION = re.compile(r"v(\d{6,})(-part)?")
 
 
 def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -34,218 +37,103 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _visible(name: str) -> bool:
-    """Spark's rule: names starting with "." are hidden, and so are names starting
-    with "_" unless they are partition folders (``col=value``)."""
-    return not (name.startswith(".") or (name.startswith("_") and "=" not in name))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of ``path`` (none if it does not exist)."""
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(p)
-        if s.isDirectory() and _visible(s.getPath().getName())
-    )
-
-
-def file_sizes(spark: SparkSession, path: str) -> dict[str, list[int]]:
-    """Data file sizes per visible sub-folder of ``path`` (metadata only)."""
-    fs, p = _path(spark, path)
-    out: dict[str, list[int]] = {}
-    for part in fs.listStatus(p):
-        name = part.getPath().getName()
-        if not part.isDirectory() or not _visible(name):
-            continue
-        out[name] = [
-            int(f.getLen())
-            for f in fs.listStatus(part.getPath())
-            if f.isFile() and _visible(f.getPath().getName())
-        ]
-    return out
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _path(spark, src)
-    _, d = _path(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
-def _delete_if_ours(spark: SparkSession, path: str, origin: str) -> None:
-    if origin in _WRITTEN:
-        fs, p = _path(spark, path)
-        fs.delete(p, True)
-
-
-def mark_written(path: str) -> None:
-    _WRITTEN.add(path.rstrip("/"))
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (commit records, batch logs)."""
     fs, p = _path(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    mark_written(path)
 
 
-def _read_marker(spark: SparkSession, path: str) -> list[str]:
+def _listed(spark: SparkSession, path: str) -> list:
+    """What lies in a folder, without hidden names (partition folders are never hidden)."""
     fs, p = _path(spark, path)
-    stream = fs.open(p)
-    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return text.split("\n")
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return [s for s in found if s.getPath().getName()[0] not in "._" or "=" in s.getPath().getName()]
 
 
-def _swap_marker(target: str) -> str:
-    parent, name = target.rstrip("/").rsplit("/", 1)
-    return f"{parent}/_swap-{name}"
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible sub-folders of ``path`` (none if it does not exist)."""
+    return sorted(s.getPath().getName() for s in _listed(spark, path) if s.isDirectory())
 
 
-def _close_swap(spark: SparkSession, target: str, token: str) -> None:
-    """Drop the record of a finished swap; one left by another run joins the old copies."""
-    parent, name = target.rsplit("/", 1)
-    if _swap_marker(target) in _WRITTEN:
-        fs, p = _path(spark, _swap_marker(target))
-        fs.delete(p, False)
-        return
-    _rename(spark, _swap_marker(target), f"{parent}/_previous/_swapped-{name}-{token}")
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that Spark finished writing, in order."""
+    return [name for name in list_dirs(spark, path) if exists(spark, f"{path}/{name}/_SUCCESS")]
 
 
-def recover_table(spark: SparkSession, target: str) -> None:
-    """Finish a replacement that was stopped between its renames.
+def _new_version(spark: SparkSession, table: str, suffix: str = "") -> str:
+    taken = [int(m[1]) for m in map(_VERSION.fullmatch, list_dirs(spark, table)) if m]
+    return f"{table}/v{max(taken, default=0) + 1:06d}{suffix}"
 
-    The record of a swap is written once the new files are complete, so going
-    forward always gives the whole new table.  Jobs that read a table they will
-    replace call this first; without a record it does nothing.
-    """
-    target = target.rstrip("/")
-    if not exists(spark, _swap_marker(target)):
-        return
-    token, staging, backup, *parts = _read_marker(spark, _swap_marker(target))
-    if not parts:
-        if exists(spark, staging):
-            if exists(spark, target):
-                _rename(spark, target, backup)
-            _rename(spark, staging, target)
-    for part in filter(None, parts):
-        kind, name = part[0], part[1:]
-        live = f"{target}/{name}"
-        if kind == "+" and not exists(spark, f"{staging}/{name}"):
-            continue  # already in place
-        if exists(spark, live):
-            _rename(spark, live, f"{backup}/{name}")
-        if kind == "+":
-            _rename(spark, f"{staging}/{name}", live)
-    _close_swap(spark, target, token)
-
-
-def publish_table(
-    df: DataFrame,
-    target: str,
-    partition_by: Iterable[str] | None = None,
-    configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
-) -> str:
-    """Write ``df`` as Parquet to a staging folder, then swap it in at ``target``."""
-    spark = df.sparkSession
-    target = target.rstrip("/")
-    token = uuid.uuid4().hex
-    parent, name = target.rsplit("/", 1)
-    staging = f"{parent}/_staging-{name}-{token}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if configure is not None:
-        writer = configure(writer)
-    writer.parquet(staging)
-    recover_table(spark, target)
-    backup = f"{parent}/_previous/{name}-{token}"
-    write_marker(spark, _swap_marker(target), "\n".join([token, staging, backup]))
-    had_previous = exists(spark, target)
-    if had_previous:
-        _rename(spark, target, backup)
-    try:
-        _rename(spark, staging, target)
-    except Exception:
-        if had_previous:
-            _rename(spark, backup, target)
-        _close_swap(spark, target, token)
-        raise
-    _close_swap(spark, target, token)
-    if had_previous:
-        _delete_if_ours(spark, backup, target)
-    mark_written(target)
-    return target
-
-
-def publish_partitions(
-    df: DataFrame,
-    target: str,
-    partition_col: str,
-    touched: Iterable[str],
-    configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
-) -> list[str]:
-    """Rewrite only the partition folders named in ``touched`` (``col=value``).
-
-    ``df`` holds the complete new contents of those partitions.  Each touched
-    partition is replaced by its new folder, or removed if it has no rows left;
-    all other partitions keep their files.  Returns the partitions written.
+
+def publish_table(df: DataFrame, table: str, partition_by: Iterable[str] = ()) -> str:
+    """Write ``df`` as the new contents of ``table``; returns the new version's folder.
+    The plan may read the table that it replaces."""
+    version = _new_version(df.sparkSession, table.rstrip("/"))
+    df.write.partitionBy(*partition_by).parquet(version)
+    return version
+
+
+def publish_partitions(df: DataFrame, table: str, partition_col: str, touched: Iterable[str]) -> str:
+    """Replace the partitions named in ``touched`` (``col=value``) by the rows of ``df``.
+
+    ``df`` holds the complete new contents of those partitions.  All of them appear
+    at once; other partitions keep their files, and those without rows are gone.
     """
     spark = df.sparkSession
-    target = target.rstrip("/")
-    token = uuid.uuid4().hex
-    recover_table(spark, target)
-    staging = f"{target}/_staging-{token}"
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
-    if configure is not None:
-        writer = configure(writer)
-    writer.parquet(staging)
-    produced = set(list_dirs(spark, staging))
-    touched = set(touched) | produced
-    ours = {part for part in touched if target in _WRITTEN or f"{target}/{part}" in _WRITTEN}
-    backup_root = f"{target}/_previous/{token}"
-    swaps = [("+" if part in produced else "-") + part for part in sorted(touched)]
-    write_marker(spark, _swap_marker(target), "\n".join([token, staging, backup_root, *swaps, ""]))
-    done: list[str] = []
-    try:
-        for part in sorted(touched):
-            live = f"{target}/{part}"
-            done.append(part)
-            if exists(spark, live):
-                _rename(spark, live, f"{backup_root}/{part}")
-            if part in produced:
-                _rename(spark, f"{staging}/{part}", live)
-                mark_written(live)
-    except Exception:
-        for part in reversed(done):  # back to the old partitions
-            live, old = f"{target}/{part}", f"{backup_root}/{part}"
-            if part in produced and exists(spark, live) and not exists(spark, f"{staging}/{part}"):
-                _rename(spark, live, f"{staging}/{part}")
-            if exists(spark, old):
-                _rename(spark, old, live)
-        _close_swap(spark, target, token)
-        raise
-    _close_swap(spark, target, token)
-    for part in sorted(ours):
-        backup = f"{backup_root}/{part}"
-        if exists(spark, backup):
-            fs, p = _path(spark, backup)
-            fs.delete(p, True)
-    fs, p = _path(spark, staging)
-    fs.delete(p, True)
-    return sorted(produced)
+    version = _new_version(spark, table.rstrip("/"), "-part")
+    for part in touched:
+        fs, p = _path(spark, f"{version}/{part}")
+        fs.mkdirs(p)
+    df.write.mode("append").partitionBy(partition_col).parquet(version)
+    return version
+
+
+def _live(spark: SparkSession, table: str) -> dict[str, list[str] | None]:
+    """The folders that hold the table now, each with the partitions to take from it
+    (None for all of a folder without partitions)."""
+    versions = [name for name in complete_folders(spark, table) if _VERSION.fullmatch(name)]
+    whole = [name for name in versions if not name.endswith("-part")]
+    base = f"{table}/{whole[-1]}" if whole else table
+    later = [name for name in versions if name.endswith("-part") and (not whole or name > whole[-1])]
+    newest = {part: base for part in list_dirs(spark, base) if "=" in part}
+    for name in later:
+        newest |= {part: f"{table}/{name}" for part in list_dirs(spark, f"{table}/{name}")}
+    if not newest:
+        return {base: None}
+    return {folder: [part for part, at in newest.items() if at == folder] for folder in dict.fromkeys(newest.values())}
+
+
+def file_sizes(spark: SparkSession, table: str) -> dict[str, list[int]]:
+    """Data file sizes per partition of a partitioned table (metadata only)."""
+    return {
+        part: sizes
+        for folder, parts in _live(spark, table.rstrip("/")).items()
+        for part in parts or []
+        if (sizes := [int(s.getLen()) for s in _listed(spark, f"{folder}/{part}") if s.isFile()])
+    }
+
+
+def read_published(spark: SparkSession, table: str, schema: T.StructType | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+    """The current rows of ``table``, or of its partitions named in ``parts``.
+
+    With ``schema`` declared, a table without any file gives no rows."""
+    table = table.rstrip("/")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    wanted = None if parts is None else set(parts)
+    live, frames = _live(spark, table), []
+    for folder, found in live.items():
+        if found is None:
+            return reader.parquet(folder)
+        paths = [f"{folder}/{part}" for part in found if (wanted is None or part in wanted) and _listed(spark, f"{folder}/{part}")]
+        if paths:
+            frames.append(reader.option("basePath", folder).parquet(*paths))
+    if not frames:
+        return spark.createDataFrame([], schema) if schema is not None else reader.parquet(next(iter(live))).limit(0)
+    return reduce(DataFrame.unionByName, frames)
 
 
 def partition_dir(col: str, value) -> str:
     """Folder name Spark uses for a partition value (null has its own name)."""
-    if value is None:
-        return f"{col}=__HIVE_DEFAULT_PARTITION__"
-    return f"{col}={value}"
+    return f"{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.changes import KEY, apply_changes, is_valid_op
 from carelake.operators.profiles import PATIENT_VIEW_COLUMNS, patient_view
-from carelake.plans.publish import partition_dir, publish_partitions, publish_table
+from carelake.plans.publish import partition_dir, publish_partitions, publish_table, read_published
 
 BUCKET_COL = "patient_bucket"
 DEFAULT_BUCKETS = 64
@@ -37,7 +37,7 @@ def _layout(df: DataFrame) -> DataFrame:
 
 
 def read_patient_view(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*PATIENT_VIEW_COLUMNS)
+    return read_published(spark, target).select(*PATIENT_VIEW_COLUMNS)
 
 
 def affected_patients(base: DataFrame, merged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ def refresh_patient_view(
     touched = [r[0] for r in affected.select(bucket_of("patient_id", buckets)).distinct().collect()]
     if not touched:
         return []
-    stored = spark.read.parquet(target).filter(F.col(BUCKET_COL).isin(touched))
+    parts = [partition_dir(BUCKET_COL, bucket) for bucket in touched]
+    stored = read_published(spark, target, parts=parts)
     kept = stored.join(affected, "patient_id", "left_anti").select(*PATIENT_VIEW_COLUMNS)
     # Facts are reduced to a row per patient before they meet the affected ones, so a
     # patient with a large share of them is added up on every executor.
     fresh = patient_view(demographics.join(affected, "patient_id", "left_semi"), merged, claims, labs)
     new_rows = kept.unionByName(fresh).withColumn(BUCKET_COL, bucket_of("patient_id", buckets))
-    return publish_partitions(
-        _layout(new_rows), target, BUCKET_COL, [partition_dir(BUCKET_COL, b) for b in touched]
-    )
+    publish_partitions(_layout(new_rows), target, BUCKET_COL, parts)
+    return parts

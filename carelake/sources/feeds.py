@@ -9,6 +9,7 @@ tables are Parquet, addressed by a root folder and a table name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.sources.schemas import CHANGE_FEED_SCHEMA
@@ -25,12 +26,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of a CSV feed holds a line break: its first line then has
+    an odd number of quotes.  Many tasks can look through one large file."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).filter(quotes % 2 == 1).limit(1).count() > 0
+
+
 def read_feed_text(
     spark: SparkSession,
     path: str,
     columns: list[str] | tuple[str, ...] | None = None,
     keep_empty_strings: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a header CSV feed with every column as a string and no inference.
 
@@ -38,10 +46,11 @@ def read_feed_text(
     job runs to discover it.  Without it the names come from the header line.
     Leading and trailing white space is kept.  By default empty fields read as
     null; with ``keep_empty_strings`` a quoted empty field reads as "".
-    Quoted values may span lines; a multi-line file is read by one task, so
-    for large single files known to hold no line breaks in values, pass
-    ``multiline=False`` to let Spark split them.
+    Spark can only split a file between tasks if no quoted value spans lines; by
+    default a pass over the text finds out, and ``multiline`` spares it where known.
     """
+    if multiline is None:
+        multiline = values_span_lines(spark, path)
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.profiles import PATIENT_VIEW_COLUMNS
+from carelake.operators.results import ADMISSION, RESULT, first_results, timed_messages
 from carelake.plans import jobs
-from carelake.plans.publish import exists, publish_table
+from carelake.plans.publish import publish_table
 from carelake.session import run_folder, use_utc
 from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA, MESSAGE_SCHEMA
 from carelake.streaming import operators as ops
@@ -40,12 +41,6 @@ def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     return message_stream(spark, path, MESSAGE_SCHEMA, fmt="parquet", max_files_per_trigger=max_files_per_trigger)
 
 
-def _upserted(spark, out: str, keys: list[str], columns: list[str], schema_of: DataFrame) -> DataFrame:
-    if exists(spark, f"{out}/sink"):
-        return read_latest(spark, f"{out}/sink", keys, columns)
-    return spark.createDataFrame([], schema_of.schema).select(*columns)
-
-
 def stream_hl7_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Append every delivered message, stamped with its batch time, to the raw
     events table; ``max_files_per_trigger`` is the rate limit per batch."""
@@ -68,7 +63,7 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     first = ops.first_delivery(messages(spark, root))
     run_to_end(upsert_table(first, f"{out}/sink", f"{out}/_checkpoint", ["message_id"], fold_every=FOLD_EVERY))
     cols = ["message_id", "event_time", "patient_id", "message_type", "facility", "received_at", "source_file"]
-    return _upserted(spark, out, ["message_id"], cols, first)
+    return read_latest(spark, f"{out}/sink", ["message_id"], cols)
 
 
 def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +71,7 @@ def stream_messages_per_minute(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_messages_per_minute")
     counts = ops.messages_per_minute(messages(spark, root))
     run_to_end(upsert_table(counts, f"{out}/sink", f"{out}/_checkpoint", ["window_start", "message_type"], fold_every=FOLD_EVERY))
-    return _upserted(spark, out, ["window_start", "message_type"], ["window_start", "message_type", "messages"], counts)
+    return read_latest(spark, f"{out}/sink", ["window_start", "message_type"], ["window_start", "message_type", "messages"])
 
 
 def stream_late_message_drop(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +88,7 @@ def stream_patient_last_seen(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_patient_last_seen")
     per_message = ops.latest_per_patient_message(messages(spark, root))
     run_to_end(upsert_table(per_message, f"{out}/sink", f"{out}/_checkpoint", ["patient_id", "message_id"], fold_every=FOLD_EVERY))
-    return ops.patient_last_seen(_upserted(spark, out, ["patient_id", "message_id"], ["patient_id", "message_id", "_last"], per_message))
+    return ops.patient_last_seen(read_latest(spark, f"{out}/sink", ["patient_id", "message_id"], ["patient_id", "message_id", "_last"]))
 
 
 def stream_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -108,15 +103,15 @@ def stream_latency_per_hour(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_latency_per_hour")
     hourly = ops.latency_per_hour(messages(spark, root))
     run_to_end(upsert_table(hourly, f"{out}/sink", f"{out}/_checkpoint", ["hour_start"], fold_every=FOLD_EVERY))
-    return _upserted(spark, out, ["hour_start"], ["hour_start", "messages", "late_messages", "max_latency_seconds"], hourly)
+    return read_latest(spark, f"{out}/sink", ["hour_start"], ["hour_start", "messages", "late_messages", "max_latency_seconds"])
 
 
 def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored patient view through the rule table into the alert sink."""
     out = _prepare(spark, "stream_risk_alerts")
     view = jobs.view(spark, root)
-    publish_table(view, f"{out}/gold/patient_360")
-    features = spark.readStream.schema(view.schema).option("maxFilesPerTrigger", 2).parquet(f"{out}/gold/patient_360")
+    stored = publish_table(view, f"{out}/gold/patient_360")
+    features = spark.readStream.schema(view.schema).option("maxFilesPerTrigger", 2).parquet(stored)
     run_to_end(append_files(ops.risk_alert_stream(features.select(*PATIENT_VIEW_COLUMNS)), f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts")
 
@@ -130,6 +125,38 @@ def stream_high_risk_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{out}/alerts", keys, [*keys, "received_at", "risk_score", "alert"])
 
 
+def _timed_so_far(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """``stream`` appended to a table of timed messages, and that table read back."""
+    run_to_end(append_files(stream, f"{out}/timed_messages", f"{out}/_checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{out}/timed_messages")
+
+
+def stream_admission_results(spark: SparkSession, root: str) -> DataFrame:
+    """Each admission with the patient's first result within 24 hours, null while it waits.
+
+    The stream only appends admissions and results, so a retried batch or a late
+    message changes nothing else; who still waits can be asked after every batch."""
+    out = _prepare(spark, "stream_admission_results")
+    timed = timed_messages(messages(spark, root)).filter(F.col("message_type").isin(ADMISSION, RESULT))
+    return first_results(_timed_so_far(spark, timed, out))
+
+
+def stream_patient_bursts(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Bursts of messages per patient, each less than ``minutes`` after the one before."""
+    out = _prepare(spark, "stream_patient_bursts")
+    return ops.message_bursts(_timed_so_far(spark, timed_messages(messages(spark, root)), out), minutes)
+
+
+def stream_silent_facilities(spark: SparkSession, root: str, hours: int = 6) -> DataFrame:
+    """Alerts for facilities that sent nothing for over ``hours``, raised while they are silent."""
+    out = _prepare(spark, "stream_silent_facilities")
+    # A busy facility's messages are merged within each task before they are shuffled.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    alerts = ops.silent_facilities(messages(spark, root), hours)
+    run_to_end(append_files(alerts, f"{out}/alerts", f"{out}/_checkpoint"))
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+
+
 def ingest_landing(
     spark: SparkSession,
     landing: str,

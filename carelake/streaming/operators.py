@@ -8,7 +8,7 @@ not depend on how rows fall into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.parsing import latency_seconds, parse_message_time
@@ -157,3 +157,44 @@ def split_bad_lines(stream: DataFrame, bad_record_column: str = "bad_line") -> D
     return stream.select(
         *[F.when(~bad, F.col(c)).alias(c) for c in PAYLOAD], F.col(bad_record_column).alias("bad_line")
     )
+
+
+def silent_facilities(stream: DataFrame, hours: int = 6) -> DataFrame:
+    """An alert for each silence of a facility longer than ``hours`` (append mode).
+
+    Messages less than that apart form one session.  The watermark follows the newest
+    arrival at any facility, so a session ends, and its alert is raised, while the
+    silent facility still sends nothing.  Messages must come in order of arrival, at
+    least from batch to batch; a late one no longer ends a silence.
+    """
+    seen = stream.select(normalize_code("facility").alias("facility"), "received_at").withWatermark("received_at", "0 seconds")
+    sessions = seen.groupBy("facility", F.session_window("received_at", f"{hours} hours")).agg(
+        F.max("received_at").alias("last_message_at"), F.count("facility").alias("named")
+    )
+    # Rows without a facility move the watermark too; only their own session is left out.
+    return sessions.filter("named > 0").select(
+        "facility", "last_message_at", (F.col("last_message_at") + F.expr(f"INTERVAL {hours} HOURS")).alias("alert_at")
+    )
+
+
+def message_bursts(timed: DataFrame, minutes: int = 60) -> DataFrame:
+    """Each patient's runs of messages less than ``minutes`` apart, from the rows of
+    ``results.timed_messages`` stored so far (a batch DataFrame).
+
+    Messages in the same slot of ``minutes`` always belong together, so runs are found
+    over one row per patient and slot.  Their number is bounded by the time covered:
+    a patient id with a tenth of all messages is no heavier there than any other.
+    """
+    slot = F.floor(F.unix_micros("event_ts") / (minutes * 60_000_000))
+    rows = timed.select("patient_id", "message_id", "facility", "event_ts", slot.alias("slot")).distinct()
+    slots = rows.groupBy("patient_id", "slot").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    order = Window.partitionBy("patient_id").orderBy("slot")
+    apart = F.col("first") >= F.lag("last").over(order) + F.expr(f"INTERVAL {minutes} MINUTES")
+    slots = slots.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("burst", F.sum("apart").over(order))
+    slots = slots.select("patient_id", "slot", "burst")
+    return rows.join(slots, ["patient_id", "slot"]).groupBy("patient_id", "burst").agg(
+        F.min("event_ts").alias("burst_start"),
+        F.max("event_ts").alias("burst_end"),
+        F.count_distinct("message_id").alias("messages"),
+        F.count_distinct("facility").alias("facilities"),
+    ).drop("burst")

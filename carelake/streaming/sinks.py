@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.plans.publish import exists, mark_written, publish_table
-
+from carelake.plans.publish import complete_folders
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -56,7 +55,11 @@ def per_batch_table(
     return writer.start()
 
 
-BASE_BATCH = -1
+FOLDED = "-folded"
+
+
+def _delta(path: str, batch_id: int, suffix: str = "") -> str:
+    return f"{path}/{batch_id:012d}{suffix}"
 
 
 def upsert_table(
@@ -69,38 +72,31 @@ def upsert_table(
 ) -> StreamingQuery:
     """Keep the latest value of every key of an update-mode stream (merge on read).
 
-    Each batch writes only its changed keys, with their full new values, to
-    ``path/batch_id=<id>`` (a retry overwrites its own folder), so a batch costs
-    its own size however large the state grows.  ``read_latest`` resolves the
-    newest row per key.  With ``fold_every``, every that many batches the
-    resolved rows replace all folders as one base folder (batch id -1), so
-    reads stop growing with the number of batches.
+    Each batch writes only its changed keys, with their full new values, to a folder
+    of its own (a retry overwrites it), so a batch costs its own size however large
+    the state grows.  ``read_latest`` resolves the newest row per key.  With
+    ``fold_every``, every that many batches the resolved rows are also written as one
+    folder that readers start from, so reads stop growing with the number of batches.
     """
     spark = df.sparkSession
     columns = df.columns
-    made_here = not exists(spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if made_here:
-            mark_written(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_delta(path, batch_id))
         if fold_every and batch_id > 0 and batch_id % fold_every == 0:
-            fold_deltas(spark, path, keys, columns)
+            resolved = read_latest(spark, path, keys, columns).withColumn("batch_id", F.lit(batch_id))
+            resolved.repartitionByRange(*keys).write.mode("ignore").parquet(_delta(path, batch_id, FOLDED))
 
     writer = df.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def fold_deltas(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> None:
-    """Replace the delta folders of ``path`` by one base folder of resolved rows.
-
-    Runs between batches (from the batch handler), so no delta is written while
-    the table is swapped; a later retry of the last batch rewrites only its own
-    delta, which still resolves above the base.
-    """
-    resolved = read_latest(spark, path, keys, columns).withColumn("batch_id", F.lit(BASE_BATCH))
-    publish_table(resolved.repartitionByRange(*keys), path, partition_by=["batch_id"])
+def live_deltas(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the current table: the last folded one and all batches after it."""
+    names = complete_folders(spark, path)
+    folded = [place for place, name in enumerate(names) if name.endswith(FOLDED)]
+    return [f"{path}/{name}" for name in names[folded[-1] if folded else 0 :]]
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
@@ -109,7 +105,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[s
     One aggregate per key (partial, map-side), so a key updated in every batch
     is reduced before the shuffle.
     """
-    deltas = spark.read.parquet(path)
+    deltas = spark.read.parquet(*live_deltas(spark, path))
     values = [c for c in columns if c not in keys]
     latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*columns)

@@ -66,6 +66,14 @@ PAIRS = {
     "unclaimed_encounters": (jobs.unclaimed_encounters, sql.UNCLAIMED_ENCOUNTERS),
     "facility_volume_anomalies": (jobs.facility_volume_anomalies, sql.FACILITY_VOLUME_ANOMALIES),
     "adt_encounter_reconciliation": (jobs.adt_encounter_reconciliation, sql.ADT_ENCOUNTER_RECONCILIATION),
+    "encounter_activity_report": (jobs.encounter_activity_report, sql.ENCOUNTER_ACTIVITY_REPORT),
+    "encounter_newest_result": (jobs.encounter_newest_result, sql.ENCOUNTER_NEWEST_RESULT),
+    "outage_impact": (jobs.outage_impact, sql.OUTAGE_IMPACT),
+    "patient_lab_panel": (jobs.patient_lab_panel, sql.PATIENT_LAB_PANEL),
+    "risk_score_validation": (jobs.risk_score_validation, sql.RISK_SCORE_VALIDATION),
+    "stream_admission_results": (stream_jobs.stream_admission_results, sql.STREAM_ADMISSION_RESULTS),
+    "stream_silent_facilities": (stream_jobs.stream_silent_facilities, sql.STREAM_SILENT_FACILITIES),
+    "stream_patient_bursts": (stream_jobs.stream_patient_bursts, sql.STREAM_PATIENT_BURSTS),
     "stream_batch_metrics": (stream_jobs.stream_batch_metrics, sql.STREAM_BATCH_METRICS),
     "stream_dedup_messages": (stream_jobs.stream_dedup_messages, sql.STREAM_DEDUP_MESSAGES),
     "stream_messages_per_minute": (stream_jobs.stream_messages_per_minute, sql.STREAM_MESSAGES_PER_MINUTE),

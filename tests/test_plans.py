@@ -1,4 +1,4 @@
-"""Publishing, incremental merges, compaction and refresh on the file system."""
+"""Stored versions, incremental merges, compaction and refresh on the file system."""
 
 import datetime as dt
 import os
@@ -11,22 +11,23 @@ from carelake.operators.cleaning import clean_encounters
 from carelake.plans.layers import read_encounters, store_encounters
 from carelake.plans.maintenance import compact
 from carelake.plans.merge import merge_partitions
-from carelake.plans.publish import file_sizes, publish_table
+from carelake.plans.publish import _live, file_sizes, publish_partitions, publish_table, read_published
 from carelake.plans.refresh import read_patient_view, refresh_patient_view, store_patient_view
 from carelake.operators.profiles import patient_view
 from carelake.session import run_folder
-from carelake.sources.schemas import CHANGE_FEED_SCHEMA, SILVER_ENCOUNTER_COLUMNS
+from carelake.sources.schemas import CHANGE_FEED_SCHEMA
 
 ENC = ("encounter_id string, patient_id string, event_time timestamp, facility string, encounter_type string, "
        "provider_id string, status string, event_date date")
 
 
-def _files(path):
-    out = {}
-    for d in os.listdir(path):
-        if "=" in d:
-            out[d] = sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet"))
-    return out
+def _files(spark, table):
+    """Data files that readers use now, by partition."""
+    return {
+        part: sorted(os.path.join(folder, part, f) for f in os.listdir(_local(f"{folder}/{part}")) if f.endswith(".parquet"))
+        for folder, parts in _live(spark, table).items()
+        for part in parts
+    }
 
 
 def _local(path):
@@ -39,7 +40,7 @@ def test_failed_write_keeps_old_table(spark):
     bad = spark.range(5).select(F.raise_error(F.lit("boom")).alias("id"))
     with pytest.raises(Exception):
         publish_table(bad, target)
-    assert spark.read.parquet(target).count() == 5
+    assert read_published(spark, target).count() == 5
 
 
 def test_incremental_merge_touches_only_changed_dates(spark):
@@ -49,16 +50,16 @@ def test_incremental_merge_touches_only_changed_dates(spark):
          ("C", "P3", t3, "F", "T", "PR", "FINAL", t3.date())], ENC)
     table = f"{run_folder(spark, 'test_incremental')}/silver/encounters"
     store_encounters(base, table)
-    before = _files(_local(table))
+    before = _files(spark, table)
     changes = spark.createDataFrame(
         [("D", "B", None, None, None, None, None, None, 1), ("U", "A", None, None, None, None, None, "AMENDED", 2),
          ("I", "N", "P9", "bad", "F", "T", "PR", "FINAL", 3)], CHANGE_FEED_SCHEMA)
     merge_partitions(spark, table, changes)
-    after = _files(_local(table))
+    after = _files(spark, table)
     assert after["event_date=2024-01-03"] == before["event_date=2024-01-03"]
-    assert "event_date=2024-01-02" not in after
+    assert not after["event_date=2024-01-02"]
     assert "event_date=__HIVE_DEFAULT_PARTITION__" in after
-    got = sorted(tuple(r) for r in spark.read.parquet(table).select(*SILVER_ENCOUNTER_COLUMNS).collect())
+    got = sorted(tuple(r) for r in read_encounters(spark, table).collect())
     want = sorted(tuple(r) for r in apply_changes(base, changes).collect())
     assert got == want
 
@@ -70,14 +71,11 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     before = sum(len(v) for v in file_sizes(spark, table).values())
     stats = compact(spark, table, target_file_bytes=1 << 20)
     assert stats["files_after"] < before
-    files = _files(_local(table))
+    files = _files(spark, table)
     assert compact(spark, table, target_file_bytes=1 << 20)["files_before"] == stats["files_after"]
-    assert _files(_local(table)) == files  # nothing left to do
-    got = spark.read.parquet(table)
-    assert sorted(got.select(*SILVER_ENCOUNTER_COLUMNS).collect()) == sorted(clean.collect())
-    one = sorted(d for d in os.listdir(_local(table)) if "=" in d)[0]
-    files = [f for f in os.listdir(os.path.join(_local(table), one)) if f.endswith(".parquet")]
-    ids = [r.patient_id for r in spark.read.parquet(os.path.join(table, one, files[0])).collect()]
+    assert _files(spark, table) == files  # nothing left to do
+    assert sorted(read_encounters(spark, table).collect()) == sorted(clean.collect())
+    ids = [r.patient_id for r in spark.read.parquet(min(files.items())[1][0]).collect()]
     assert ids == sorted(ids)
 
 
@@ -87,27 +85,44 @@ def test_refresh_rewrites_only_affected_buckets(spark, sf001):
     base = clean_encounters(read("encounters")).checkpoint()
     target = f"{run_folder(spark, 'test_refresh')}/gold/patient_360"
     store_patient_view(patient_view(demo, base, claims, labs), target, buckets=64)
-    before = _files(_local(target))
+    before = _files(spark, target)
     touched = refresh_patient_view(spark, target, demo, base, changes, claims, labs, buckets=64)
-    after = _files(_local(target))
+    after = _files(spark, target)
     untouched = set(before) - set(touched)
     assert untouched and all(after[d] == before[d] for d in untouched)
     want = patient_view(demo, apply_changes(base, changes), claims, labs)
     assert sorted(read_patient_view(spark, target).collect()) == sorted(want.collect())
 
 
-def test_previous_versions_are_deleted_only_when_written_here(spark):
-    out = run_folder(spark, "test_previous")
-    foreign = f"{out}/foreign"
-    spark.range(3).write.parquet(foreign)
-    publish_table(spark.range(4), foreign)
-    kept = os.listdir(os.path.join(_local(out), "_previous"))
-    assert len(kept) == 1 and spark.read.parquet(foreign).count() == 4
-    own = f"{out}/own"
-    publish_table(spark.range(2), own)
-    publish_table(spark.range(5), own)
-    assert len(os.listdir(os.path.join(_local(out), "_previous"))) == 1
-    assert spark.read.parquet(own).count() == 5
+def test_unfinished_versions_are_passed_over(spark):
+    table = f"{run_folder(spark, 'test_versions')}/t"
+    rows = lambda: sorted(r.id for r in read_published(spark, table).collect())
+    publish_table(spark.range(12).selectExpr("id", "id % 3 AS p"), table, partition_by=["p"])
+    held = read_published(spark, table)
+    for write in (lambda df: publish_table(df, table, ["p"]), lambda df: publish_partitions(df, table, "p", ["p=0", "p=2"])):
+        before = rows()
+        stopped = write(spark.range(50, 60).selectExpr("id", "id % 2 AS p"))
+        os.remove(_local(f"{stopped}/_SUCCESS"))  # as after a stop before the last step
+        assert rows() == before
+    publish_partitions(spark.range(100, 110).selectExpr("id", "id % 2 AS p"), table, "p", ["p=0", "p=1", "p=2"])
+    assert rows() == list(range(100, 110))
+    publish_partitions(spark.range(0).selectExpr("id", "id % 2 AS p"), table, "p", ["p=1"])
+    assert rows() == list(range(100, 110, 2))
+    publish_table(read_published(spark, table).filter("id > 104"), table)
+    assert rows() == [106, 108]
+    assert sorted(r.id for r in held.collect()) == list(range(12))  # an earlier reader keeps its version
+
+
+def test_only_crowded_partitions_are_compacted(spark):
+    table = f"{run_folder(spark, 'test_crowded')}/t"
+    rows = spark.range(90).selectExpr("id", "string(id) AS patient_id", "id % 3 AS event_date")
+    rows.filter("event_date < 2").repartition(1).write.partitionBy("event_date").parquet(table)
+    rows.filter("event_date = 2").repartition(9).write.mode("append").partitionBy("event_date").parquet(table)
+    before = _files(spark, table)
+    assert compact(spark, table) == {"files_before": 11, "files_after": 3, "partitions": 3}
+    after = _files(spark, table)
+    assert after["event_date=0"] == before["event_date=0"] and after["event_date=1"] == before["event_date=1"]
+    assert sorted(r.id for r in read_published(spark, table).collect()) == list(range(90))
 
 
 def test_compaction_plans_files_from_the_target_size(spark, sf001):

@@ -107,14 +107,15 @@ def test_latest_value_per_key_across_batches(spark):
     out = run_folder(spark, "test_stream_latest")
     rows = [(0, "A", 1), (0, "B", 5), (1, "A", 2), (2, None, 7), (3, None, 8), (3, "B", 6)]
     df = spark.createDataFrame(rows, "batch_id int, k string, v long")
-    df.write.partitionBy("batch_id").parquet(out)
+    for batch in range(4):
+        df.filter(f"batch_id = {batch}").write.parquet(f"{out}/{batch}")
     got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["k", "v"]).collect()}
     assert got == {"A": 2, "B": 6, None: 8}
 
 
 def test_windowed_counts_exact_across_batches(spark):
     from carelake.streaming.operators import messages_per_minute
-    from carelake.streaming.sinks import read_latest, upsert_table
+    from carelake.streaming.sinks import live_deltas, read_latest, upsert_table
     out = run_folder(spark, "test_stream_minutes")
     landing = _local(f"{out}/landing")
     first = [dict(_msg(1), event_time="2024-01-01T10:00:05"), dict(_msg(2), event_time="2024-01-01T10:00:50")]
@@ -124,7 +125,7 @@ def test_windowed_counts_exact_across_batches(spark):
     _write(landing, "2.json", second)
     stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
     run_to_end(upsert_table(messages_per_minute(stream), f"{out}/sink", f"{out}/_ck", ["window_start", "message_type"]))
-    assert spark.read.parquet(f"{out}/sink").select("batch_id").distinct().count() == 2
+    assert len(live_deltas(spark, f"{out}/sink")) == 2
     got = {str(r.window_start)[11:16]: r.messages for r in read_latest(
         spark, f"{out}/sink", ["window_start", "message_type"], ["window_start", "message_type", "messages"]).collect()}
     assert got == {"10:00": 3, "10:01": 1}
@@ -132,7 +133,7 @@ def test_windowed_counts_exact_across_batches(spark):
 
 def test_folding_deltas_keeps_latest_values(spark):
     from carelake.streaming.operators import messages_per_minute
-    from carelake.streaming.sinks import read_latest, upsert_table
+    from carelake.streaming.sinks import live_deltas, read_latest, upsert_table
     out = run_folder(spark, "test_stream_fold")
     landing = _local(f"{out}/landing")
     for i in range(4):
@@ -140,8 +141,7 @@ def test_folding_deltas_keeps_latest_values(spark):
     stream = message_stream(spark, landing, MESSAGE_PAYLOAD_SCHEMA, max_files_per_trigger=1)
     keys = ["window_start", "message_type"]
     run_to_end(upsert_table(messages_per_minute(stream), f"{out}/sink", f"{out}/_ck", keys, fold_every=2))
-    ids = sorted(r.batch_id for r in spark.read.parquet(f"{out}/sink").select("batch_id").distinct().collect())
-    assert ids == [-1, 3]
+    assert [os.path.basename(d).lstrip("0") for d in live_deltas(spark, f"{out}/sink")] == ["2-folded", "3"]
     got = {str(r.window_start)[11:16]: r.messages for r in read_latest(spark, f"{out}/sink", keys, keys + ["messages"]).collect()}
     assert got == {"10:00": 3, "10:01": 2}
 
