@@ -74,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Pack and store the mix of all sources; how many words of each document it takes."""
     mix = mix_sources(_table(spark, root, "documents"), weights=(3.0, 1.0, 2.0), total=1.5, most=2.0)
-    blocks = stored(mix.blocks, "source-mix")
+    blocks = stored(mix.blocks, "source-mix", compression="zstd")
     taken = blocks.select(F.explode("parts").alias("part")).groupBy("part.row").agg(F.sum("part.words").alias("taken"))
     return mix.documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"

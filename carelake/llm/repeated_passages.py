@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.llm.groups import bounds, map_groups
-from carelake.llm.storage import stored
+from carelake.llm.storage import compressed, decompressed, stored
 from carelake.llm.tokens import mixed, prefix_hashes, text_slices
 
 GRAM = 24
@@ -185,11 +185,10 @@ def _edge_bytes(length: int):
             flat, ends = found.flatten(), found.offsets.to_numpy() - found.offsets[0].as_py()
             kind, name, place = (flat.field(c).to_numpy() for c in ("kind", "name", "place"))
             doc, version = (np.repeat(batch.column(c).to_numpy(), np.diff(ends)) for c in ("doc", "version"))
-            texts = _unpacked(batch.column("packed"))
             start, count = place >> 7, (place & 127) + 1
             pieces = [
                 text[a : a + n - 1 + length]
-                for i, text in enumerate(texts)
+                for i, text in enumerate(decompressed(batch.column("packed")))
                 for a, n in zip(start[ends[i] : ends[i + 1]].tolist(), count[ends[i] : ends[i + 1]].tolist())
             ]
             plain = kind == EDGE
@@ -252,32 +251,17 @@ def _compare_edges(length: int):
     return run
 
 
-@F.arrow_udf(T.BinaryType())
-def _pack(texts: pa.Array) -> pa.Array:
-    """Texts travel compressed; the length goes first."""
-    codec = pa.Codec("zstd")
-    out = []
-    for text in texts.cast(pa.binary()).fill_null(b"").to_pylist():
-        out.append(len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True))
-    return pa.array(out, pa.binary())
-
-
-def _unpacked(packed: pa.Array) -> list[bytes]:
-    codec = pa.Codec("zstd")
-    return [codec.decompress(p[8:], int.from_bytes(p[:8], "little"), asbytes=True) for p in packed.to_pylist()]
-
-
 _SPANS = T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType()))
 _CUT = T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("spans", _SPANS)
 
 
-def _cut(length: int):
+def _cut(length: int, characters: bool):
     kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
     @F.arrow_udf(_CUT)
     def cut(packed: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(_unpacked(packed), places):
+        for text, found in zip(decompressed(packed), places):
             place = np.sort(np.array(found.as_py() or [], dtype=np.int64))
             start, end = place >> 7, (place >> 7) + (place & 127) + length
             end = np.maximum.accumulate(end) if len(end) else end
@@ -286,6 +270,8 @@ def _cut(length: int):
             a = start[apart]
             b = end[np.append(np.flatnonzero(apart)[1:] - 1, len(end) - 1)] if len(end) else end
             kept = b"".join(text[x:y] for x, y in zip([0, *b.tolist()], [*a.tolist(), len(text)]))
+            if characters and len(a):
+                kept = kept.decode("utf-8", "ignore").encode()
             out.append({"kept": kept, "n_bytes": len(text), "spans": [{"start": x, "end": y} for x, y in zip(a.tolist(), b.tolist())]})
         return pa.array(out, kind)
 
@@ -299,7 +285,7 @@ def _keys(docs: DataFrame) -> tuple[Column, Column]:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("version")
 
 
-def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 100, characters: bool = False) -> DataFrame:
     """Every row of ``docs`` with the repeated bytes of its ``text`` found and cut.
 
     A byte is removed if it lies in a string of ``length`` bytes that also begins
@@ -309,6 +295,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``n_bytes`` and ``spans`` (removed runs as byte offsets).  A null text is an
     empty one; documents without an id come last; rows that repeat an id do not
     precede each other, so an exact copy under the same id keeps its text.
+    With ``characters``, one that loses some of its bytes goes as a whole.
     ``length`` lies between 48 and 151.
     """
     if not 2 * GRAM <= length <= 127 + GRAM:
@@ -320,7 +307,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = stored(ordered.mapInArrow(_first_of_each, _FOUND), "repeated-passages")
 
     edges = found.filter(F.col("kind") != REMOVED).groupBy("doc", "version").agg(F.collect_list(F.struct("kind", "name", "place")).alias("found"))
-    packed = docs.select(*keys, _pack(F.col("text").cast("string")).alias("packed"))
+    packed = docs.select(*keys, compressed(F.col("text").cast("string")).alias("packed"))
     around = packed.dropDuplicates(["doc", "version"]).join(edges, ["doc", "version"])
     around = stored(
         around.mapInArrow(_edge_bytes(length), "kind int, name long, doc long, version long, start long, bytes binary"), "repeated-passages"
@@ -335,22 +322,17 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     places = removed.groupBy("doc", "version").agg(F.collect_list("place").alias("places"))
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    rows = docs.select(*keys, F.struct(*others).alias("row"), _pack(F.col("text").cast("string")).alias("packed"))
-    cut = rows.join(places, ["doc", "version"], "left").select("row", _cut(length)("packed", "places").alias("_cut"))
+    rows = docs.select(*keys, F.struct(*others).alias("row"), compressed(F.col("text").cast("string")).alias("packed"))
+    cut = rows.join(places, ["doc", "version"], "left").select("row", _cut(length, characters)("packed", "places").alias("_cut"))
     return cut.select("row", "_cut.*")
 
 
-@F.arrow_udf(T.StringType())
-def _decoded(kept: pa.Array) -> pa.Array:
-    return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
-
-
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; every row stays.
 
     A character that loses some of its bytes goes as a whole.  ``n_chars``, where
     there is such a column, follows the new text.
     """
-    cut = cut_repeats(docs, length).select("row", _decoded("kept").alias("text"))
+    cut = cut_repeats(docs, length, characters=True).select("row", F.col("kept").cast("string").alias("text"))
     own = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return cut.select(*[(own[c] if c in own else F.col("row").getField(c)).alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.storage import stored
+from carelake.llm.storage import compressed, decompressed, stored
 from carelake.llm.tokens import mixed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,8 +99,8 @@ def _pieces(block_words: int):
     @F.arrow_udf(T.ArrayType(fields))
     def pieces(start: pa.Array, size: pa.Array, text: pa.Array) -> pa.Array:
         out = []
-        for a, n, whole in zip(start.to_pylist(), size.to_pylist(), text.cast(pa.binary())):
-            words = whole.as_py().split() if whole.is_valid else None
+        for a, n, whole in zip(start.to_pylist(), size.to_pylist(), decompressed(text)):
+            words = whole.split()
             cuts = [a, *range((a // block_words + 1) * block_words, a + n, block_words), a + n] if n else []
             out.append(
                 [
@@ -108,7 +108,7 @@ def _pieces(block_words: int):
                         "block": x // block_words,
                         "at": x % block_words,
                         "words": y - x,
-                        "text": None if words is None else b" ".join(words[x - a : y - a]).decode(),
+                        "text": b" ".join(words[x - a : y - a]).decode(),
                     }
                     for x, y in zip(cuts[:-1], cuts[1:])
                 ]
@@ -175,12 +175,12 @@ def mix_sources(
         F.col("source").cast("string").alias("source"),
         size.alias("size"),
         F.xxhash64(text).alias("mark"),
-        text.alias("text"),
+        compressed(text).alias("text"),
     )
     order = [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last(), "mark"]
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stored(
-        placed.mapInArrow(_in_order, "doc_id long, source string, size long, mark long, text string, part long, row long, start long"), "source-mixing"
+        placed.mapInArrow(_in_order, "doc_id long, source string, size long, mark long, text binary, part long, row long, start long"), "source-mixing"
     )
 
     parts = placed.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -211,7 +211,9 @@ def mix_sources(
     )
     slot = slot.mapInArrow(_slot_blocks, "source_no long, shard long, position long, block long, limit long")
 
-    known = placed.join(parts.withColumnRenamed("source", "_s").withColumnRenamed("part", "_p"), (F.col("part") == F.col("_p")) & F.col("source").eqNullSafe(F.col("_s")))
+    # Partitions hold ranges of sources, so there are at most as many rows here as partitions and sources.
+    offsets = F.broadcast(parts.withColumnRenamed("source", "_s").withColumnRenamed("part", "_p"))
+    known = placed.join(offsets, (F.col("part") == F.col("_p")) & F.col("source").eqNullSafe(F.col("_s")))
     known = known.join(F.broadcast(shares.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
     pieces = known.select("source_no", "row", "doc_id", F.explode(_pieces(block_words)(F.col("before") + F.col("start"), "size", "text")).alias("_piece"))
     packed = pieces.groupBy("source_no", F.col("_piece.block").alias("block")).agg(
