@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 LOCAL_WORKSPACE_CONF = "carelake.local.workspace"
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -31,7 +33,11 @@ def workspace(spark: SparkSession) -> str:
     On a cluster the folder must be configured (``spark.checkpoint.dir``) and be
     visible to every executor.  On a local master without the setting, a new
     folder is made and remembered for the rest of the session.
+
+    Batches for Python workers are bounded by bytes from here on, so long texts do
+    not add up to more than a worker can hold.
     """
+    spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_WORKSPACE_CONF, None)
     if not root:
