@@ -265,15 +265,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept.
 
-    The document with the smallest id stays.  Of several rows of a group that
-    share that id one stays.
+    Documents are told apart by a hash of id and text, so unrelated texts that
+    share an id are separate documents, and the smallest hash of a group stays.
+    Of rows that repeat both id and text one stays.  Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, similarity, width).filter("kept").select("doc_id", "mark", "component_id")
-    groups = groups.checkpoint(eager=True)
+    text = F.col("row.text").cast("string")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = rows.select("row", F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("row.text").cast("string")).alias("mark"))
-    # Null ids never meet in the join; such rows always stay.
-    known = rows.filter("doc_id IS NOT NULL").join(groups.dropna().distinct(), ["doc_id", "mark"])
-    if groups.dropna().groupBy("doc_id", "component_id").count().filter("count > 1").limit(1).count():
-        known = known.groupBy("doc_id", "component_id").agg(F.min_by("row", "mark").alias("row"))
-    return known.select("row.*").unionByName(docs.filter(F.col("doc_id").isNull()))
+    known = rows.filter("row.doc_id IS NOT NULL").withColumn("node", F.xxhash64(F.col("row.doc_id").cast("long"), text))
+    groups = near_duplicate_groups(known.select(F.col("node").alias("doc_id"), text.alias("text")), similarity, width)
+    kept = groups.filter("kept").groupBy(F.col("doc_id").alias("node")).count().checkpoint(eager=True)
+    left = known.join(kept.select("node"), "node", "left_semi")
+    if kept.filter("count > 1").limit(1).count():
+        left = left.groupBy("node").agg(F.first("row").alias("row"))
+    return left.select("row.*").unionByName(docs.filter(F.col("doc_id").isNull()))

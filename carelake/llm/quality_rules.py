@@ -1,7 +1,7 @@
 """Quality rules on word counts and on how far a text's make-up is from its language.
 
 Besides plain counts, a text's histogram of character classes and its histogram
-of common words and all others together are compared with those of each language by Jensen-Shannon
+of common words and all others together are compared with those of its language by Jensen-Shannon
 distance.  The language references are averages over the corpus itself.  All
 work is done by Spark's own functions.
 """
@@ -124,9 +124,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts with fewer than 50 words, or with more than half
     of their words in repeated three-word windows.  ``kept`` further asks that
-    the character classes lie close to those of some language, and the shares of
-    the common words (in lower case) and of all other words too; these are
-    compared for texts of at least 50 words.  References are averages by
+    the character classes lie close to those of the text's language, and the
+    shares of the common words (in lower case) and of all other words too; these
+    are compared for texts of at least 50 words.  A text without a language, or
+    of one without a reference, is compared with the nearest of all.  References are averages by
     ``lang`` over texts that pass the base rules, one small row for each
     language; without any, distances are 0.  Null and empty texts have no words
     and fail.  Other columns are ignored.
@@ -146,14 +147,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     references = found.filter(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*averages).collect()
     cut = 1 + N_CLASSES
 
-    def nearest(column: str, rows: list[list[float]]) -> Column:
+    def from_language(column: str, rows: list[list[float]]) -> Column:
         distances = [_distance(F.col(column), row) for row in rows]
-        return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
+        if not distances:
+            return F.lit(0.0)
+        own = [F.when(F.col("lang") == reference["lang"], distance) for reference, distance in zip(references, distances)]
+        return F.coalesce(*own, F.array_min(F.array(*distances)))
 
     judged = found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        nearest("_classes", [list(r)[1:cut] for r in references]).alias("character_distance"),
-        F.when(F.col("n_words") >= MIN_WORDS, nearest("_words", [list(r)[cut:] for r in references])).alias("word_distance"),
+        from_language("_classes", [list(r)[1:cut] for r in references]).alias("character_distance"),
+        F.when(F.col("n_words") >= MIN_WORDS, from_language("_words", [list(r)[cut:] for r in references])).alias("word_distance"),
     )
     close = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return judged.select(

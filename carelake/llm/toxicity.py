@@ -85,12 +85,12 @@ def _one_of_each(labelled: DataFrame) -> DataFrame:
     return keyed.groupBy("least", "label").agg(F.min_by("text", "doc_id").alias("text"))
 
 
-def fit_word_scores(labelled: DataFrame) -> WordScores:
+def fit_word_scores(labelled: DataFrame, thin_copies: bool = True) -> WordScores:
     """Word scores from (doc_id, text, label); without toxic or other words every text is plain.
 
     Scores are worked out on the executors; only buckets with evidence come to the driver.
     """
-    counts = stored(_count_words(_one_of_each(labelled)), "toxicity")
+    counts = stored(_count_words(_one_of_each(labelled) if thin_copies else labelled), "toxicity")
     n, toxic, other = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
     scores = np.full(BUCKETS, -DRIFT, dtype=np.float32)
     if not toxic or not other:
@@ -117,23 +117,24 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score), left to right.
 
     Only positive words can begin or end one, so the scan steps from one
-    positive word to the next, with the cost of the words between them.
+    positive word to the next, with the cost of the words between them.  Every
+    segment keeps the place of the nearest earlier one that begins lower, so the
+    time grows in proportion to the words.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, left, right = at, float(sums[at]), float(sums[at + 1])
-        while stack:
-            # The nearest earlier segment that begins lower is joined if it also ends lower.
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= left:
-                j -= 1
-            if j < 0 or stack[j][3] >= right:
-                break
-            start, left = stack[j][0], stack[j][2]
-            del stack[j:]
-        stack.append((start, at + 1, left, right))
-    return [(start, end, right - left) for start, end, left, right in stack]
+        lower = len(stack) - 1
+        while lower >= 0 and stack[lower][2] >= left:
+            lower = stack[lower][4]
+        # The nearest earlier segment that begins lower is joined if it also ends lower.
+        while lower >= 0 and stack[lower][3] < right:
+            joined = lower
+            start, _, left, _, lower = stack[joined]
+            del stack[joined:]
+        stack.append((start, at + 1, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in stack]
 
 
 def toxic_passages(docs: DataFrame, model: WordScores, threshold: float = 0.3) -> DataFrame:
@@ -175,17 +176,21 @@ def toxic_passages(docs: DataFrame, model: WordScores, threshold: float = 0.3) -
     return rows.mapInArrow(run, "doc_id long, score double, predicted int, passages array<struct<start:int,end:int,score:double>>")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_labelled: int = MAX_LABELLED, thin_copies: bool = True
+) -> DataFrame:
     """Score every text of ``docs`` and list its toxic passages.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 toxic, 0 not) of the rows to
     learn from; others and null ones are ignored.  The model is fitted on at
-    most ``max_labelled`` of them, drawn by a hash of the id.  Null and empty
-    texts score near 0.  Other columns of ``docs`` are neither used nor returned.
+    most ``max_labelled`` of them, drawn by a hash of the id.  With
+    ``thin_copies``, texts of one label that share their smallest five-word
+    shingle teach the model once; every text is scored all the same.  Null and
+    empty texts score near 0, and very long ones take time in proportion.  Other columns of ``docs`` are neither used nor returned.
     """
     workspace(docs.sparkSession)
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
     known = known.filter("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return toxic_passages(docs, fit_word_scores(texts.join(F.broadcast(drawn), "doc_id")), threshold)
+    return toxic_passages(docs, fit_word_scores(texts.join(F.broadcast(drawn), "doc_id"), thin_copies), threshold)

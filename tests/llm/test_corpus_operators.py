@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from carelake.llm import jobs
 from carelake.llm.benchmark_leaks import benchmark_hits
 from carelake.llm.chat_repair import INSERT, MERGE, RELABEL, SPELLINGS, least_states, repair_chats
 from carelake.llm.context_trees import score_texts
-from carelake.llm.near_duplicates import near_duplicate_groups
+from carelake.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from carelake.llm.page_layouts import page
 from carelake.llm.page_text import choose, extract_text, features, read_page, trained
 from carelake.llm.quality_classifier import score_quality
@@ -63,6 +64,16 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert all(r.kept for r in got if r.doc_id is None)
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    draw = random.Random(2)
+    one, two, three = (_text(draw, 80) for _ in range(3))
+    rows = [(1, one), (1, two), (2, three), (2, three), (3, two + " end"), (None, one), (4, None), (4, "")]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted(r.text for r in left if r.text and r.doc_id is not None)
+    assert texts in (sorted([one, two, three]), sorted([one, two + " end", three]))
+    assert (None, one) in left and {(4, None), (4, "")} & set(left)
+
+
 def test_cut_repeats_match_a_scan_of_all_windows(docs, rows):
     seen, want = {}, {}
     order = sorted({(r[0] if r[0] is not None else 1 << 62, r[1] or "") for r in rows})
@@ -131,6 +142,33 @@ def test_long_texts_without_common_words_are_not_kept(spark):
     assert got == {i: i != 21 for i in range(22)}
 
 
+def test_another_language_does_not_excuse_junk(spark):
+    draw = random.Random(9)
+
+    def words(n, common):  # made up for the test
+        return " ".join(draw.choice(("the", "of", "and", "to")) if draw.random() < common else "".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+
+    rows = [(i, words(300, 0.15), "en") for i in range(20)] + [(i, words(300, 0), "xx") for i in range(20, 40)] + [(40, words(300, 0), "en")]
+    got = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i != 40 for i in range(41)}
+
+
+def test_toxicity_folds_and_unused_labels(spark, tmp_path):
+    draw = random.Random(4)
+    # Made-up texts, long enough together to outweigh the prior of the word scores.
+    texts = [_text(draw, 400) + (" vile nasty rotten" * 4 if i % 3 == 0 else "") for i in range(240)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/b/documents.parquet")
+    held_out = {i for i in range(240) if zlib.crc32(str(i).encode()) % 4 == 2}
+    for folder, flipped in (("a", set()), ("b", held_out)):
+        labels = [(i, int((i % 3 == 0) != (i in flipped))) for i in range(240)]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    first, second = ({r.doc_id: r for r in jobs.toxicity_scores(spark, f"{tmp_path}/{x}").collect()} for x in "ab")
+    assert {i for i, r in first.items() if r.held_out} == held_out
+    assert {i: r.score for i, r in first.items()} == {i: r.score for i, r in second.items()}
+    assert all(first[i].score > first[j].score for i in held_out if i % 3 == 0 for j in held_out if j % 3)
+
+
 def test_scores_for_every_row_without_labels_and_texts(spark, docs, rows):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, label int")
     for scored in (score_quality(docs, none), score_toxicity(docs, none), score_texts(docs, docs.limit(0)), score_texts(docs, docs)):
@@ -153,6 +191,11 @@ def test_segments_match_the_definition():
         assert sum(s for *_, s in segments(scores)) == pytest.approx(sum(parts(0, len(scores))))
 
 
+def test_many_separate_segments_in_one_text():
+    n = 300_000  # each begins lower than all before it
+    assert segments(np.tile([1.0, -2.0], n)) == [(2 * i, 2 * i + 1, 1.0) for i in range(n)]
+
+
 def test_page_text(spark):
     model = trained()
     wrong = 0
