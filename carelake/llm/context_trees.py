@@ -1,14 +1,16 @@
 """Code lengths from context-tree weighting over bytes, next to a word baseline.
 
 Texts are read as lower-case words with one separator after each and an end mark.
-The 62 most frequent bytes, all others together and the end are symbols of six
-bits.  A symbol is coded bit by bit; each bit has a Krichevsky-Trofimov estimate
-in every context of zero to four preceding symbols, and context-tree weighting
-mixes the estimates of all depths by how well each explains the training texts.
-
-Symbol counts come from every training text.  The tree that each task receives
-keeps the most frequent contexts, at most 65,536, so its size has a bound (50
-MB); what rarer contexts have seen stays in the counts of shorter ones.
+A byte is coded bit by bit.  Each bit has a Krichevsky-Trofimov estimate in every
+context of zero to five preceding bytes, and context-tree weighting mixes the
+estimates of all depths by how well each explains the texts learned from.
+
+A gram is a byte with the context before it, the nearest byte in front, so that
+sorted grams hold every subtree of the context tree in one piece.  Grams are
+counted in a Spark table that grows with the corpus; no count is left out.  Tasks
+weigh the subtrees of three or more bytes, their sums join in the few contexts of
+two bytes or less, and the chance of each gram follows from there back down.  The
+most frequent grams go to every task that scores texts, the others are joined.
 """
 
 from __future__ import annotations
@@ -18,270 +20,285 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.groups import map_groups
 from carelake.llm.storage import stored
 from carelake.llm.tokens import text_slices, words_of
 
-DEPTH, BITS = 4, 6
-SYMBOLS = 1 << BITS
-END, OTHER = SYMBOLS - 1, SYMBOLS - 2
-MAX_CONTEXTS = 1 << 16
+DEPTH = 5
+TOP = 2  # contexts of so many bytes are few enough for one machine
+END = 255  # no byte of UTF-8
 FREQUENT_WORDS = 1 << 16
-COUNTED_AT_ONCE = 1 << 23
-_SLICE = 1 << 21
+FREQUENT_GRAMS = 1 << 20
+COUNTED_AT_ONCE = 1 << 21
 
 
-def symbols_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts, the packed contexts before them, and text borders."""
+def grams_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all texts, and where each text's grams begin and end."""
     data = np.append(np.insert(data, offsets[1:-1], 32), 32).astype(np.uint8)
     inside = np.append(np.insert(inside, offsets[1:-1], False), False)
     ends = offsets[1:] + np.arange(1, len(offsets)) - 1
     kept = inside.copy()
     kept[1:] |= inside[:-1]
-    kept[0] |= False
     # The last separator of a text is its end; a text without words is only an end.
     borders = np.concatenate([[0], np.cumsum(kept)[ends]])
-    empty = np.diff(borders) == 0
-    kept[ends[empty]] = True
+    kept[ends[np.diff(borders) == 0]] = True
     borders = np.concatenate([[0], np.cumsum(kept)[ends]])
-    codes = np.where(inside, table[data], table[32])[kept]
+    codes = np.where(inside, data, 32)[kept].astype(np.int64)
     codes[borders[1:] - 1] = END
     place = np.arange(len(codes)) - np.repeat(borders[:-1], np.diff(borders))
-    context = np.zeros(len(codes), dtype=np.uint32)
+    grams = codes.copy()
     for back in range(1, DEPTH + 1):
-        earlier = np.full(len(codes), END, dtype=np.uint32)
+        earlier = np.full(len(codes), END)
         earlier[back:] = codes[:-back]
         earlier[place < back] = END
-        context |= earlier << np.uint32(BITS * (back - 1))
-    return codes.astype(np.uint32), context, borders
+        grams |= earlier << 8 * (DEPTH - back + 1)
+    return grams, borders
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive numbers, by Stirling's series."""
-    shift = np.zeros_like(x)
-    for i in range(6):
-        shift += np.log(x + i)
+    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
     z = x + 6
     return (z - 0.5) * np.log(z) - z + 0.918938533204673 + 1 / (12 * z) - 1 / (360 * z**3) - shift
 
 
-def _bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 63 branchings of a six-bit symbol."""
-    zeros, ones = [], []
-    for level in range(BITS):
-        halves = counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to such bits in sequence."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
 @dataclass
-class ContextTree:
-    """``known`` leads from four symbols to a context; ``log10`` has its symbols."""
-
-    table: np.ndarray
-    rare: np.ndarray
-    known: np.ndarray
-    log10: np.ndarray
-
-    def score(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        codes, context, borders = symbols_of(data, offsets, inside, self.table)
-        values = self.log10[self.known[context], codes]
-        total = np.add.reduceat(values, borders[:-1], dtype=np.float64)
-        other = np.flatnonzero(inside & (self.table[data] == OTHER))
-        return total + np.bincount(np.searchsorted(offsets, other, side="right") - 1, weights=self.rare[data[other]], minlength=len(total))
-
-
-def weigh(contexts: list[np.ndarray], counts: list[np.ndarray], table: np.ndarray, rare: np.ndarray) -> ContextTree:
-    """Mix all depths.  ``contexts[d]`` are sorted packed contexts of ``d`` symbols
-    with their symbol ``counts[d]``; shorter ends of a context are always there."""
-    bits = [_bit_counts(c.astype(float)) for c in counts]
-    parents = [np.zeros(0, dtype=int)] + [np.searchsorted(contexts[d - 1], contexts[d] & ((1 << BITS * (d - 1)) - 1)) for d in range(1, len(contexts))]
-    own = [_evidence(*b) for b in bits]
-    weight, rest = [None] * len(contexts), [None] * len(contexts)
-    best = own[-1]
-    for d in range(len(contexts) - 2, -1, -1):
-        # What no kept longer context has seen counts as one more context.
-        left = [b.copy() for b in bits[d]]
-        below = np.zeros_like(own[d])
-        np.add.at(below, parents[d + 1], best)
-        for side in (0, 1):
-            np.subtract.at(left[side], parents[d + 1], bits[d + 1][side])
-        rest[d] = left
-        below += _evidence(*left)
-        best = np.logaddexp(own[d], below) - np.log(2)
-        weight[d] = np.exp(own[d] - np.log(2) - best)
-    known, rows, first = np.zeros(1 << BITS * DEPTH, dtype=np.uint16), [], 0
-    mixed, share = np.zeros((1, SYMBOLS - 1)), np.ones((1, SYMBOLS - 1))
-    for d, (zeros, ones) in enumerate(bits):
-        if d:
-            mixed, share = mixed[parents[d]], share[parents[d]]
-        chance = (ones + 0.5) / (zeros + ones + 1)
-        if weight[d] is None:
-            one = mixed + share * chance
-        else:
-            mixed, share = mixed + share * weight[d] * chance, share * (1 - weight[d])
-            one = mixed + share * (rest[d][1] + 0.5) / (rest[d][0] + rest[d][1] + 1)
-        known.reshape(-1, 1 << BITS * d)[:, contexts[d]] = first + np.arange(len(contexts[d]))
-        first += len(contexts[d])
-        logs = np.zeros((len(one), 1))
-        start = 0
-        for level in range(BITS):
-            p = one[:, start : start + (1 << level)]
-            logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(len(one), -1)
-            start += 1 << level
-        rows.append(logs.astype(np.float32))
-    return ContextTree(table, rare, known, np.concatenate(rows))
-
-
-def _symbol_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol of every byte, and log10 share of each byte among the rare ones."""
+class Nodes:
+    """The nodes of one depth: ``at`` leads from rows to nodes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, dtype=np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text")):
-                total += np.bincount(words_of(data, offsets).data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
-
-    counts = np.zeros(256)
-    for byte, n in texts.select("text").mapInArrow(run, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
-        counts[byte] = n
-    counts[[9, 10, 11, 12, 13]] = 0
-    counts[32] = np.inf
-    order = np.argsort(-counts, kind="stable")
-    table = np.full(256, OTHER, dtype=np.uint32)
-    table[order[:OTHER]] = np.arange(OTHER)
-    rare = np.where(table == OTHER, counts + 1, 0)
-    return table, np.log10(np.maximum(rare, 1e-9) / rare.sum())
-
-
-def fit_tree(texts: DataFrame) -> ContextTree:
-    """Count every text of ``texts`` and weigh the contexts."""
-    table, rare = _symbol_table(texts)
+    names: np.ndarray
+    at: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weight: np.ndarray
+    best: np.ndarray
+
+
+def weigh(names: list[np.ndarray], zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None) -> list[Nodes]:
+    """Weigh the nodes that rows with such bits pass through, the shortest context first.
+
+    ``names[d]`` holds each row's node at depth ``d``.  ``below`` is what longer
+    contexts make of each row's bits; without it the last depth has none.
+    """
+    depths: list[Nodes] = []
+    for name in reversed(names):
+        found, first, at = np.unique(name, return_index=True, return_inverse=True)
+        z, o = np.bincount(at, zeros), np.bincount(at, ones)
+        best, weight = _evidence(z, o), np.ones(len(found))
+        if below is not None:
+            own = best - np.log(2)
+            best = np.logaddexp(own, np.bincount(at, below) - np.log(2))
+            weight = np.exp(own - best)
+        depths.append(Nodes(found, at, z, o, weight, best))
+        below = np.zeros(len(name))
+        below[first] = best
+    return depths[::-1]
+
+
+def follow(depths: list[Nodes], mixed: np.ndarray, share: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Carry each row's chance of a one down the tree: what is mixed so far, the weight
+    that is left, and the estimate of the longest context seen, which gets the rest."""
+    for nodes in depths:
+        total = (nodes.zeros + nodes.ones)[nodes.at]
+        estimate = ((nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1))[nodes.at]
+        weight = np.where(total > 0, nodes.weight[nodes.at], 0.0)
+        mixed, share = mixed + share * weight * estimate, share * (1 - weight)
+        last = np.where(total > 0, estimate, last)
+    return mixed, share, last
+
+
+def _node(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
+    """The node of a context of ``depth`` bytes that codes this bit of the next byte:
+    the context, then a one and the bits before."""
+    return grams >> 8 * (DEPTH - depth + 1) << 8 | 1 << bit | (grams & 255) >> 8 - bit
+
+
+def _subtrees(grams: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[Nodes]]]:
+    """For each bit: its value in every gram, the node above, and the weighed subtrees."""
+    for bit in range(8):
+        one = grams >> 7 - bit & 1
+        yield one, _node(grams, TOP, bit), weigh([_node(grams, d, bit) for d in range(TOP + 1, DEPTH + 1)], n * (1 - one), n * one)
+
+
+def _summed(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Bits seen in each node of ``TOP`` bytes, and what its longer contexts make of them."""
+    grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
+    for _, above, depths in _subtrees(grams, n):
+        short = depths[0]
+        parents, at = np.unique((short.names >> 16 << 8) | (short.names & 255), return_inverse=True)
+        sums = [np.bincount(at, values) for values in (short.zeros, short.ones, short.best)]
+        yield pa.RecordBatch.from_arrays([pa.array(parents), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"])
+
+
+def gram_chances(grams: DataFrame) -> DataFrame:
+    """(``gram``, ``log10``): the chance of each gram's last byte after its context.
+
+    ``grams`` has each ``gram`` once with its count ``n``, which is 0 for one that is
+    only asked for.  A context never seen leaves its weight to the longest one seen.
+    """
+    keyed = grams.select(F.shiftright("gram", 8 * (DEPTH - TOP)).alias("subtree"), "gram", "n")
+    sums = map_groups(keyed, "subtree", _summed, "node long, zeros double, ones double, below double")
+    top = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas().sort_values("node")
+    node = top["node"].to_numpy(np.int64)
+    names = [node >> 8 * (TOP - d + 1) << 8 | node & 255 for d in range(TOP + 1)]
+    depths = weigh(names, *(top[c].to_numpy(float) for c in ("zeros", "ones", "below")))
+    start = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), 0.5)
+    model = grams.sparkSession.sparkContext.broadcast((node, *follow(depths, *start)))
+
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        known, *carried = model.value
+        grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
+        total = np.zeros(len(grams))
+        for one, above, depths in _subtrees(grams, n):
+            at = np.searchsorted(known, above)
+            mixed, share, last = follow(depths, *(values[at] for values in carried))
+            chance = mixed + share * last
+            total += np.log10(np.where(one == 1, chance, 1 - chance))
+        yield pa.RecordBatch.from_arrays([table.column("gram").combine_chunks(), pa.array(total)], names=["gram", "log10"])
+
+    return map_groups(keyed, "subtree", run, "gram long, log10 double")
+
+
+def _counted(texts: DataFrame, keys_of, name: str) -> DataFrame:
+    """How often each key occurs (``seen``), and how often in texts to ``learn`` from (``n``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = {True: [], False: []}, 0
 
-        def counted() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(n)], names=["gram", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for learn, parts in held.items():
+                if parts:
+                    keys, seen = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen * learn), pa.array(seen)], names=[name, "n", "seen"])
+                    parts.clear()
 
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column("text"), _SLICE):
-                words = words_of(data, offsets)
-                codes, context, _ = symbols_of(words.data, offsets, words.inside(), table)
-                held.append(context << np.uint32(BITS) | codes)
-                size += len(codes)
+            learns = batch.column("learn").to_numpy(zero_copy_only=False)
+            for start, end, data, offsets in text_slices(batch.column("text")):
+                keys, borders = keys_of(data, offsets)
+                learn = np.repeat(learns[start:end], np.diff(borders))
+                held[True].append(keys[learn])
+                held[False].append(keys[~learn])
+                size += len(keys)
                 if size >= COUNTED_AT_ONCE:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-
-    # A gram holds four symbols of context above the symbol that follows.
-    grams = texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    contexts, counts = [], []
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("gram", BITS).bitwiseAND(F.lit((1 << BITS * depth) - 1))
-        totals = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-        if depth:
-            # Only contexts whose shorter form was kept, the most frequent first.
-            shorter = grams.sparkSession.createDataFrame([(int(c),) for c in contexts[-1]], "shorter int")
-            mask = F.lit((1 << BITS * (depth - 1)) - 1)
-            totals = totals.join(F.broadcast(shorter), F.col("context").bitwiseAND(mask) == F.col("shorter"), "left_semi")
-        room = MAX_CONTEXTS // 2 if depth == DEPTH else MAX_CONTEXTS // 8
-        top = totals.orderBy(F.desc("total"), "context").limit(room).select("context")
-        kept = grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(F.lit(SYMBOLS - 1)).alias("symbol")).agg(F.sum("n").alias("n"))
-        found = kept.join(F.broadcast(top), "context").toPandas()
-        contexts.append(np.unique(found["context"].to_numpy(np.int64)))
-        dense = np.zeros((len(contexts[-1]), SYMBOLS))
-        dense[np.searchsorted(contexts[-1], found["context"]), found["symbol"]] = found["n"]
-        counts.append(dense)
-        if not len(contexts[-1]):
-            contexts.pop(), counts.pop()
+                    yield from counted()
+                    size = 0
+        yield from counted()
+
+    counts = texts.select("text", "learn").mapInArrow(run, f"{name} long, n long, seen long")
+    return stored(counts.groupBy(name).agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "context-trees")
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words = words_of(data, offsets)
+    return words.hashes().view(np.int64), words.first
+
+
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words = words_of(data, offsets)
+    return grams_of(words.data, offsets, words.inside())
+
+
+def most_frequent(counts: DataFrame, room: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``seen``, at most ``room`` of them: all
+    rows above a limit that a short histogram gives, so nothing is sorted."""
+    step = F.floor(F.log2("seen") * 8)
+    left, least = room, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
             break
-    if not contexts:
-        contexts, counts = [np.zeros(1, dtype=np.int64)], [np.zeros((1, SYMBOLS))]
-    return weigh(contexts, counts, table, rare)
+        least = row["step"]
+    return counts.filter(F.lit(False) if least is None else step >= least)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column("text"), _SLICE):
-            words, n = np.unique(words_of(data, offsets).hashes().view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+def _look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in the sorted array ``known``, and which of them are there."""
+    at = np.searchsorted(known, keys)
+    at[at == len(known)] = 0
+    return at, known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probabilities of every text of ``docs``, learned from ``training``.
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Log10 probabilities of every text of ``docs``, learned from the rows where ``learn`` is true.
 
-    Both need ``text``, and ``docs`` needs ``doc_id``.  Returns ``doc_id``,
-    ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
-    ``train_tokens``, ``base_score`` (add-one word model), ``score`` (context
-    trees) and ``bits_per_byte``.  Null and empty texts are an end alone.  Without
-    training texts every symbol is equally likely.  Words are told apart by
-    64-bit hashes.  The most frequent words go to every task; rarer ones are
-    looked up by a join.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
+    ``doc_id``, ``learned``, ``n_tokens`` (words and one end), ``n_known`` (those seen
+    in texts learned from), ``train_tokens``, ``base_score`` (add-one word model),
+    ``score`` (context trees) and ``bits_per_byte``.  Null and empty texts are an end
+    alone; a long text is scored whole, in the memory of one task.  With nothing to
+    learn from, every bit has a chance of one half.  Words are told apart by 64-bit
+    hashes.
     """
-    training = training.select(F.col("text").cast("string").alias("text"))
-    vocabulary = stored(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "context-trees")
-    words, tokens = vocabulary.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ends = training.count()
-    tokens, distinct = tokens + ends, words + (ends > 0)
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    model = docs.sparkSession.sparkContext.broadcast((fit_tree(training), frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
+    )
+    words, grams = _counted(texts, _words, "word"), _counted(texts, _grams, "gram")
+    distinct, tokens = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ends = texts.filter("learn").count()
+    tokens, distinct = tokens + ends, distinct + (ends > 0)
     unit = float(np.log10(tokens + distinct + 1))
+    chances = stored(gram_chances(grams), "context-trees")
+
+    often = most_frequent(words, FREQUENT_WORDS).toPandas().sort_values("word")
+    usual = most_frequent(grams, FREQUENT_GRAMS).select("gram").join(chances, "gram").toPandas().sort_values("gram")
+    model = docs.sparkSession.sparkContext.broadcast(
+        (often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64), usual["gram"].to_numpy(np.int64), usual["log10"].to_numpy(float))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, counts = model.value
-        logs = np.append(np.log10(counts + 1.0), 0.0)
+        known, counts, known_grams, logs = model.value
         for batch in batches:
             for start, end, data, offsets in text_slices(batch.column("text")):
-                found = words_of(data, offsets)
-                hashes = found.hashes().view(np.int64)
-                at = np.searchsorted(known, hashes)
-                here = np.append(known, 0)[at] == hashes
-                here &= at < len(known)
-                owner = found.text_of_word()
-                texts = end - start
-                n = np.diff(found.first)
-                base = np.bincount(owner, weights=np.where(here, logs[at], 0.0), minlength=texts) + np.log10(ends + 1.0) - (n + 1) * unit
-                rare = np.flatnonzero(~here)
-                edges = np.searchsorted(rare, found.first).astype(np.int32)
-                sure = np.bincount(owner[here], minlength=texts) + (ends > 0)
-                inside = found.inside()
+                keys, first = _words(data, offsets)
+                at, here = _look_up(keys, known)
+                owner, n = np.repeat(np.arange(end - start), np.diff(first)), np.diff(first)
+                found = counts[at[here]]
+                sure = np.bincount(owner[here], found > 0, end - start) + (ends > 0)
+                base = np.bincount(owner[here], np.log10(found + 1.0), end - start) + np.log10(ends + 1.0) - (n + 1) * unit
+                grams, borders = _grams(data, offsets)
+                place, there = _look_up(grams, known_grams)
+                writer = np.repeat(np.arange(end - start), np.diff(borders))[there]
+                rare = [
+                    pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(~hit), edges).astype(np.int32), values[~hit])
+                    for hit, edges, values in ((here, first, keys), (there, borders, grams))
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(start, texts),
+                        *(batch.column(name).slice(start, end - start) for name in ("doc_id", "learn")),
                         pa.array(n + 1),
                         pa.array(sure.astype(np.int64)),
                         pa.array(base),
-                        pa.array(tree.score(found.data, offsets, inside)),
+                        pa.array(np.bincount(writer, logs[place[there]], end - start).astype(float)),
                         pa.array(np.diff(offsets)),
-                        pa.ListArray.from_arrays(edges, hashes[rare]),
+                        *rare,
                     ],
-                    names=["doc_id", "n_tokens", "sure", "base", "score", "n_bytes", "rare"],
+                    names=["doc_id", "learn", "n_tokens", "sure", "base", "score", "n_bytes", "words", "grams"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scored = texts.mapInArrow(run, "doc_id long, n_tokens long, sure long, base double, score double, n_bytes long, rare array<long>")
+    scored = texts.mapInArrow(
+        run, "doc_id long, learn boolean, n_tokens long, sure long, base double, score double, n_bytes long, words array<long>, grams array<long>"
+    )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "context-trees")
-    looked_up = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word")
-    looked_up = looked_up.groupBy("row").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
-    return scored.join(looked_up, "row", "left").select(
+    rare_words = scored.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row")
+    rare_words = rare_words.agg(F.count_if(F.col("n") > 0).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
+    rare_grams = scored.select("row", F.explode("grams").alias("gram")).join(chances, "gram").groupBy("row").agg(F.sum("log10").alias("_score"))
+    score = F.col("score") + F.coalesce("_score", F.lit(0.0))
+    return scored.join(rare_words, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id",
+        F.col("learn").alias("learned"),
         "n_tokens",
         (F.col("sure") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("_logs", F.lit(0.0))).alias("base_score"),
-        "score",
-        (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )

@@ -94,7 +94,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is to a model of six of seven folds."""
     docs, held_out = _table(spark, root, "documents"), checksum_is("doc_id", 7, 2)
-    scored = score_texts(docs, docs.filter(~held_out))
+    scored = score_texts(docs, learn=~held_out)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carelake.llm import jobs
@@ -171,7 +172,7 @@ def test_toxicity_folds_and_unused_labels(spark, tmp_path):
 
 def test_scores_for_every_row_without_labels_and_texts(spark, docs, rows):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, label int")
-    for scored in (score_quality(docs, none), score_toxicity(docs, none), score_texts(docs, docs.limit(0)), score_texts(docs, docs)):
+    for scored in (score_quality(docs, none), score_toxicity(docs, none), score_texts(docs, F.lit(False)), score_texts(docs, F.lit(True))):
         scores = [r.score for r in scored.collect()]
         assert len(scores) == len(rows) and np.isfinite(scores).all()
 
