@@ -138,6 +138,12 @@ def _summed(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(parents), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"])
 
 
+def _arrays(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of bounded size, sorted by the first; no row becomes a Python object."""
+    table = df.toArrow()
+    return [column.to_numpy() for column in table.sort_by(table.column_names[0]).columns]
+
+
 def gram_chances(grams: DataFrame) -> DataFrame:
     """(``gram``, ``log10``): the chance of each gram's last byte after its context.
 
@@ -146,10 +152,9 @@ def gram_chances(grams: DataFrame) -> DataFrame:
     """
     keyed = grams.select(F.shiftright("gram", 8 * (DEPTH - TOP)).alias("subtree"), "gram", "n")
     sums = map_groups(keyed, "subtree", _summed, "node long, zeros double, ones double, below double")
-    top = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas().sort_values("node")
-    node = top["node"].to_numpy(np.int64)
+    node, *bits = _arrays(sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))))
     names = [node >> 8 * (TOP - d + 1) << 8 | node & 255 for d in range(TOP + 1)]
-    depths = weigh(names, *(top[c].to_numpy(float) for c in ("zeros", "ones", "below")))
+    depths = weigh(names, *bits)
     start = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), 0.5)
     model = grams.sparkSession.sparkContext.broadcast((node, *follow(depths, *start)))
 
@@ -248,11 +253,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     unit = float(np.log10(tokens + distinct + 1))
     chances = stored(gram_chances(grams), "context-trees")
 
-    often = most_frequent(words, FREQUENT_WORDS).toPandas().sort_values("word")
-    usual = most_frequent(grams, FREQUENT_GRAMS).select("gram").join(chances, "gram").toPandas().sort_values("gram")
-    model = docs.sparkSession.sparkContext.broadcast(
-        (often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64), usual["gram"].to_numpy(np.int64), usual["log10"].to_numpy(float))
-    )
+    often = _arrays(most_frequent(words, FREQUENT_WORDS).select("word", "n"))
+    usual = _arrays(most_frequent(grams, FREQUENT_GRAMS).select("gram").join(chances, "gram"))
+    model = docs.sparkSession.sparkContext.broadcast((*often, *usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, known_grams, logs = model.value
