@@ -1,9 +1,11 @@
 """Stream restarts, retries and bad lines on small landing folders."""
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.session import run_folder
@@ -186,3 +188,31 @@ def test_high_risk_arrivals_alert_once(spark):
     run_to_end(upsert_table(high_risk_arrivals(stream, alerts), f"{out}/alerts", f"{out}/_ck", keys))
     got = read_latest(spark, f"{out}/alerts", keys, [*keys, "received_at", "risk_score", "alert"]).collect()
     assert sorted(map(tuple, got), key=str) == [("M1", "P1", "H1", at(3), 90, "call"), ("M1", "P1", None, at(9), 90, "call")]
+
+
+def _batches(checkpoint):
+    return len(glob.glob(f"{_local(checkpoint)}/sources/0/[0-9]*"))
+
+
+@pytest.mark.parametrize("ingest", ["events"])
+def test_small_landing_files_share_a_batch(spark, ingest):
+    out = run_folder(spark, "test_stream_small_landing")
+    for i in range(6):
+        # The last line is deliberately cut, made up for the test.
+        _write(_local(f"{out}/landing"), f"{i}.json", [_msg(i)] + ['{"message_id":"MSG00'] * (ingest == "quarantine" and i == 5))
+    if ingest == "events":
+        got = ingest_landing(spark, f"{out}/landing", f"{out}/in/events", f"{out}/in/_checkpoint")
+    else:
+        got = ingest_with_quarantine(spark, f"{out}/landing", f"{out}/in")
+    assert got.filter("message_id is not null").count() == 6
+    assert _batches(f"{out}/in/_checkpoint") == 1
+
+
+def test_batches_are_limited_by_bytes(spark):
+    out = run_folder(spark, "test_stream_bytes")
+    for i in range(4):
+        _write(_local(f"{out}/landing"), f"{i}.json", [_msg(i)])
+    size = os.path.getsize(_local(f"{out}/landing/0.json"))
+    stream = message_stream(spark, f"{out}/landing", MESSAGE_PAYLOAD_SCHEMA, max_bytes_per_trigger=2 * size)
+    run_to_end(per_batch_table(stream, f"{out}/metrics", f"{out}/_checkpoint", batch_type_counts))
+    assert _batches(f"{out}/_checkpoint") == 2
