@@ -20,7 +20,7 @@ from carelake.session import run_folder, use_utc
 from carelake.sources.schemas import MESSAGE_PAYLOAD_SCHEMA, MESSAGE_SCHEMA
 from carelake.streaming import operators as ops
 from carelake.streaming.sinks import append_files, per_batch_table, read_latest, run_to_end, upsert_table
-from carelake.streaming.sources import message_stream
+from carelake.streaming.sources import BATCH_INPUT_BYTES, message_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGES_FILE = "hl7_messages.parquet"
@@ -34,16 +34,16 @@ def _prepare(spark: SparkSession, job: str) -> str:
     return run_folder(spark, job)
 
 
-def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The message landing table as a stream, at most one file per batch by default."""
+def messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message landing table as a stream, in batches of bounded size."""
     # The braces make the name a pattern, which matches a single file and a folder of part files alike.
     path = f"{root}/{{{MESSAGES_FILE}}}"
     return message_stream(spark, path, MESSAGE_SCHEMA, fmt="parquet", max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_hl7_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_hl7_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every delivered message, stamped with its batch time, to the raw
-    events table; ``max_files_per_trigger`` is the rate limit per batch."""
+    events table; ``max_files_per_trigger`` limits a batch to that many files."""
     out = _prepare(spark, "stream_hl7_ingest")
     stream = messages(spark, root, max_files_per_trigger)
     run_to_end(append_files(ops.stamp_ingestion(stream), f"{out}/bronze/hl7_events", f"{out}/_checkpoint"))
@@ -111,7 +111,7 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _prepare(spark, "stream_risk_alerts")
     view = jobs.view(spark, root)
     stored = publish_table(view, f"{out}/gold/patient_360")
-    features = spark.readStream.schema(view.schema).option("maxFilesPerTrigger", 2).parquet(stored)
+    features = spark.readStream.schema(view.schema).option("maxBytesPerTrigger", BATCH_INPUT_BYTES).parquet(stored)
     run_to_end(append_files(ops.risk_alert_stream(features.select(*PATIENT_VIEW_COLUMNS)), f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts")
 

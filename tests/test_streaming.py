@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.session import run_folder
+from carelake.session import run_folder, workspace
 from carelake.streaming import jobs as stream_jobs
 from carelake.streaming.jobs import ingest_landing, ingest_with_quarantine
 from carelake.streaming.operators import batch_type_counts, high_risk_arrivals
@@ -194,6 +194,22 @@ def _batches(checkpoint):
     return len(glob.glob(f"{_local(checkpoint)}/sources/0/[0-9]*"))
 
 
+@pytest.mark.parametrize("job", [
+    "stream_messages_per_minute",
+])
+def test_small_files_share_a_batch(spark, sf001, job):
+    root = _local(run_folder(spark, "test_stream_small_files"))
+    os.makedirs(root)
+    for name in os.listdir(sf001):
+        if name != "hl7_messages.parquet":
+            os.symlink(f"{sf001}/{name}", f"{root}/{name}")
+    spark.read.parquet(f"{sf001}/hl7_messages.parquet").limit(60).repartition(6).write.parquet(f"{root}/hl7_messages.parquet")
+    before = set(glob.glob(f"{_local(workspace(spark))}/{job}/*"))
+    getattr(stream_jobs, job)(spark, root)
+    (run,) = set(glob.glob(f"{_local(workspace(spark))}/{job}/*")) - before
+    assert _batches(f"{run}/_checkpoint") == 1
+
+
 @pytest.mark.parametrize("ingest", ["events"])
 def test_small_landing_files_share_a_batch(spark, ingest):
     out = run_folder(spark, "test_stream_small_landing")
