@@ -119,7 +119,10 @@ def stream_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_high_risk_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for admission messages that name a HIGH-risk patient, raised as the messages arrive."""
     out = _prepare(spark, "stream_high_risk_arrivals")
-    arrivals = ops.high_risk_arrivals(messages(spark, root), jobs.high_risk_alerts(spark, root))
+    # Stored once: every batch joins the scored patients, none works them out again.
+    scored = jobs.high_risk_alerts(spark, root)
+    alerts = spark.read.schema(scored.schema).parquet(publish_table(scored, f"{out}/high_risk_patients"))
+    arrivals = ops.high_risk_arrivals(messages(spark, root), alerts)
     keys = list(ops.ARRIVAL_KEYS)
     run_to_end(upsert_table(arrivals, f"{out}/alerts", f"{out}/_checkpoint", keys, fold_every=FOLD_EVERY))
     return read_latest(spark, f"{out}/alerts", keys, [*keys, "received_at", "risk_score", "alert"])

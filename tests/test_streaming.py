@@ -197,6 +197,7 @@ def _batches(checkpoint):
 @pytest.mark.parametrize("job", [
     "stream_messages_per_minute",
     "stream_latency_per_hour",
+    "stream_high_risk_arrivals",
 ])
 def test_small_files_share_a_batch(spark, sf001, job):
     root = _local(run_folder(spark, "test_stream_small_files"))
