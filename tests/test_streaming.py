@@ -200,6 +200,7 @@ def _batches(checkpoint):
     "stream_high_risk_arrivals",
     "stream_patient_last_seen",
     "stream_dedup_messages",
+    "stream_silent_facilities",
 ])
 def test_small_files_share_a_batch(spark, sf001, job):
     root = _local(run_folder(spark, "test_stream_small_files"))
