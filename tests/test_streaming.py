@@ -201,6 +201,7 @@ def _batches(checkpoint):
     "stream_patient_last_seen",
     "stream_dedup_messages",
     "stream_silent_facilities",
+    "stream_late_message_drop",
 ])
 def test_small_files_share_a_batch(spark, sf001, job):
     root = _local(run_folder(spark, "test_stream_small_files"))
