@@ -193,7 +193,7 @@ def ingest_landing(
 
 
 def ingest_with_quarantine(
-    spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = 1, bad_record_column: str = "bad_line"
+    spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None, bad_record_column: str = "bad_line"
 ) -> DataFrame:
     """Ingest JSON-lines files that may hold malformed lines.
 

@@ -216,7 +216,7 @@ def test_small_files_share_a_batch(spark, sf001, job):
     assert _batches(f"{run}/_checkpoint") == 1
 
 
-@pytest.mark.parametrize("ingest", ["events"])
+@pytest.mark.parametrize("ingest", ["events", "quarantine"])
 def test_small_landing_files_share_a_batch(spark, ingest):
     out = run_folder(spark, "test_stream_small_landing")
     for i in range(6):
